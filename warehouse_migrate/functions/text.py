@@ -15,7 +15,7 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 RESERVED_IDENTIFIERS = ("select", "order", "date", "user")
 
 # A plain identifier: lower-case letters, digits and underscores, not starting with a digit.
-PLAIN_IDENTIFIER = r"^[a-z_][a-z0-9_]*$"
+PLAIN_IDENTIFIER = r"^[a-z_][a-z0-9_]*\z"
 
 
 def col_(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BLOCK_LINES = 100_000
 
 # A line of only white space (or nothing).
-BLANK_LINE = r"^\s*$"
+BLANK_LINE = r"^\s*\z"
 
 
 def assign_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

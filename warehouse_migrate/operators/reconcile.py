@@ -28,7 +28,7 @@ REPORT_FILE_SUFFIXES = ("count_part.txt", "count_non_part.txt")
 # Text a report prints for a null key value.
 NULL_TEXT = "NULL"
 # The count field: digits only, short enough to fit a 64-bit integer.
-COUNT_FIELD = r"^[0-9]{1,18}$"
+COUNT_FIELD = r"^[0-9]{1,18}\z"
 
 
 def catalog_key_lists(catalog: Catalog) -> DataFrame:
@@ -54,8 +54,8 @@ def split_count_lines(lines: DataFrame, key_lists: DataFrame, settings: Migratio
         "side", "file_name", "line_no", "line", fields.alias("_f")
     ).select(
         "*",
-        F.col("_f")[0].alias("db"),
-        F.col("_f")[1].alias("tbl"),
+        F.get("_f", 0).alias("db"),
+        F.get("_f", 1).alias("tbl"),
         F.element_at("_f", -1).alias("_count"),
         F.when(n >= 3, F.slice("_f", 3, n - 3)).alias("_values"),
     )

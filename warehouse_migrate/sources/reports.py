@@ -14,17 +14,18 @@ from pyspark.sql.types import StructType
 
 from warehouse_migrate.functions.ordering import with_position
 
-COUNT_REPORT_SCHEMA = StructType.fromDDL("db string, tbl string, part_spec string, row_count bigint")
-PARSED_REPORT_SCHEMA = StructType.fromDDL("side string, db string, tbl string, part_spec string, row_count bigint")
+COUNT_REPORT_SCHEMA = "db string, tbl string, part_spec string, row_count bigint"
+PARSED_REPORT_SCHEMA = "side string, db string, tbl string, part_spec string, row_count bigint"
 SCRIPT_ORDER = ["stage", "db", "tbl", "part_spec", "statement"]
 
 
-def write_count_report(counts: DataFrame, path: str, schema: StructType = COUNT_REPORT_SCHEMA) -> None:
+def write_count_report(counts: DataFrame, path: str, schema: str = COUNT_REPORT_SCHEMA) -> None:
     """Write one side's counts; fails if the report already exists."""
-    counts.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(path)
+    fields = StructType.fromDDL(schema).fields
+    counts.select(*[F.col(f.name).cast(f.dataType) for f in fields]).write.mode("errorifexists").parquet(path)
 
 
-def read_count_report(spark: SparkSession, path: str, schema: StructType = COUNT_REPORT_SCHEMA) -> DataFrame:
+def read_count_report(spark: SparkSession, path: str, schema: str = COUNT_REPORT_SCHEMA) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
