@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_migrate.operators import ddl_text, inventory, rewrite, statements
+from warehouse_migrate.operators import catalog_checks, ddl_text, inventory, rewrite, statements
+from warehouse_migrate.session import run_folder
 from warehouse_migrate.settings import MigrationSettings
-from warehouse_migrate.sources.catalog import read_catalog
+from warehouse_migrate.sources.catalog import read_catalog, write_snapshot
 
 DEFAULT = MigrationSettings()
 
@@ -152,3 +153,65 @@ def relocate_table_params(spark: SparkSession, snapshot_dir: str, settings: Migr
     return rewrite.relocate_table_params(
         cat.ms_table_params, inventory.kept_tables(cat, settings), settings.old_uri, settings.new_uri
     )
+
+
+def metastore_integrity_check(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Broken references and partition arities over the whole catalog.
+
+    The relations are first kept as a snapshot copy below the checkpoint folder, so later
+    jobs of the same migration read the state that was checked.
+    """
+    snapshot = write_snapshot(
+        read_catalog(spark, snapshot_dir),
+        run_folder(spark, "catalog-snapshot"),
+        ["ms_dbs", "ms_tbls", "ms_partition_keys", "ms_partitions", "ms_partition_key_vals", "ms_sds"],
+    )
+    return catalog_checks.metastore_integrity_check(snapshot, settings.broadcast_max_rows)
+
+
+def custom_partition_locations(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Kept-table partitions stored outside the standard key=value folder of their table."""
+    cat = read_catalog(spark, snapshot_dir)
+    return catalog_checks.custom_partition_locations(cat, inventory.kept_tables(cat, settings), settings.broadcast_max_rows)
+
+
+def unrelocated_locations(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Table and partition locations of the migration that the URI rewrite will not move."""
+    cat = read_catalog(spark, snapshot_dir)
+    return catalog_checks.unrelocated_locations(
+        cat, inventory.kept_tables(cat, settings), settings.old_uri, settings.broadcast_max_rows
+    )
+
+
+def shared_partition_locations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Partitions sharing a folder or nested in another partition's folder, all databases."""
+    return catalog_checks.shared_partition_locations(read_catalog(spark, snapshot_dir))
+
+
+def rename_conflicts(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Renames that would map two source databases or tables onto one target name."""
+    return catalog_checks.rename_conflicts(read_catalog(spark, snapshot_dir), settings)
+
+
+def partition_stats_per_table(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Per selected table with partitions: partition and folder counts, first and last created."""
+    cat = read_catalog(spark, snapshot_dir)
+    return catalog_checks.partition_stats_per_table(
+        cat, inventory.table_inventory(cat, settings), settings.broadcast_max_rows
+    )
+
+
+def database_summary(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Per selected database: tables by kind and registered partitions."""
+    return catalog_checks.database_summary(read_catalog(spark, snapshot_dir), settings)
+
+
+def approx_distinct_partition_values(
+    spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT
+) -> DataFrame:
+    """Approximate distinct values per partition key of each selected table (HyperLogLog++)."""
+    cat = read_catalog(spark, snapshot_dir)
+    rows = inventory.partition_inventory(inventory.table_inventory(cat, settings), cat, settings)
+    return rows.groupBy("tbl_id", "db", "tbl", "key").agg(
+        F.approx_count_distinct("value", 0.01).cast("double").alias("est_distinct")
+    )
