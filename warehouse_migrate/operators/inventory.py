@@ -69,11 +69,14 @@ def partitionless_tables(tables: DataFrame, catalog: Catalog) -> DataFrame:
     return tables.join(partitioned_table_ids(catalog), "tbl_id", "left_anti")
 
 
-def partition_inventory(tables: DataFrame, catalog: Catalog, settings: MigrationSettings) -> DataFrame:
+def partition_inventory(
+    tables: DataFrame, catalog: Catalog, settings: MigrationSettings, partitions: DataFrame | None = None
+) -> DataFrame:
     """One row per (partition, key ordinal) with key name, value and the partition's location.
 
     Inner joins throughout: a partition without a storage descriptor, a key without a value
-    and a value without a key give no row.
+    and a value without a key give no row. ``partitions`` restricts the partitions considered
+    (default: all of them).
     """
     table_keys = tables.join(
         catalog.ms_partition_keys.select(
@@ -82,7 +85,8 @@ def partition_inventory(tables: DataFrame, catalog: Catalog, settings: Migration
         "tbl_id",
     ).select("tbl_id", "db", "tbl", "tbl_type", "idx", "key")
     table_ids = bounded_broadcast(tables.select("tbl_id"), settings.broadcast_max_rows)
-    parts = catalog.ms_partitions.select("part_id", "tbl_id", "sd_id").join(table_ids, "tbl_id", "left_semi")
+    source = catalog.ms_partitions if partitions is None else partitions
+    parts = source.select("part_id", "tbl_id", "sd_id").join(table_ids, "tbl_id", "left_semi")
     located = parts.join(catalog.ms_sds.select("sd_id", "location"), "sd_id")
     vals = catalog.ms_partition_key_vals.select(
         "part_id", F.col("integer_idx").alias("idx"), F.col("part_key_val").alias("value")
