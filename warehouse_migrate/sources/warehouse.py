@@ -97,19 +97,25 @@ def ancestor_folders(path_col: str) -> F.Column:
 def match_files_to_locations(files: DataFrame, locations: DataFrame, max_rows: int) -> DataFrame:
     """Assign each file to the partitions whose location is its deepest enclosing folder.
 
-    ``files`` has ``file_path`` (decoded); ``locations`` has ``part_id`` and ``location``.
-    Each file expands to its ancestor folders (a few per file), which equi-join the
-    locations; no range or cross join is needed. The deepest match wins, and partitions
-    sharing that folder all match.
+    ``files`` has ``file_path`` as a file listing prints it (%-encoded once); ``locations``
+    has ``part_id`` and ``location``. Each path is decoded once and expands to its ancestor
+    folders (a few per file), which equi-join the locations with one trailing '/' removed;
+    no range or cross join is needed, and ``.../k=1`` never holds ``.../k=10/x``. The deepest
+    match wins; partitions sharing that folder all match. Returns distinct
+    ``(file_path, part_id)`` with the path as listed.
     """
     locs = locations.select("part_id", strip_one_trailing_slash("location").alias("folder")).filter(
         F.col("folder").isNotNull()
     )
-    candidates = files.select("file_path", F.explode(ancestor_folders("file_path")).alias("folder"))
+    decoded = files.select("file_path").distinct().withColumn("_decoded", decode_listed_path(F.col("file_path")))
+    candidates = decoded.select("file_path", F.explode(ancestor_folders("_decoded")).alias("folder"))
     hits = candidates.join(bounded_broadcast(locs, max_rows), "folder")
     deepest = hits.groupBy("file_path").agg(F.max(F.length("folder")).alias("_depth"))
-    return hits.join(deepest, "file_path").filter(F.length("folder") == F.col("_depth")).select(
-        "file_path", "part_id", "folder"
+    return (
+        hits.join(deepest, "file_path")
+        .filter(F.length("folder") == F.col("_depth"))
+        .select("file_path", "part_id")
+        .distinct()
     )
 
 
@@ -145,14 +151,16 @@ def partition_location_scan(
     """Read a table from its registered partition folders, with key values from the catalog.
 
     ``parts`` has ``part_id``, ``location`` and one column per key holding the catalog value.
-    Files are read recursively below every location with the row schema (``schema`` minus
-    the keys); each file is matched to the partition whose folder holds it, on whole folder
-    names, and takes that partition's key values. Partition lists are catalog-sized and are
-    only collected here to name the folders to read.
+    Files are read recursively below every outermost existing location with the row schema
+    (``schema`` minus the keys); each file is matched to the partition whose folder holds it,
+    on whole folder names, and takes that partition's key values. The folder list of one
+    table is catalog-sized; it is collected only to name the folders to read, and each
+    folder's existence is checked on the driver (registered but never written partitions
+    have no folder).
     """
     schema = as_struct(schema)
     row_schema = StructType([f for f in schema.fields if f.name not in keys])
-    folders = [r[0] for r in top_level_folders(parts, max_rows).collect()]
+    folders = [f for f in (r[0] for r in top_level_folders(parts, max_rows).collect()) if path_exists(spark, f)]
     if not folders:
         return spark.createDataFrame([], schema)
     data = (
@@ -162,9 +170,8 @@ def partition_location_scan(
         .load(folders)
         .withColumn("_raw_path", F.col("_metadata.file_path"))
     )
-    data = data.withColumn("file_path", decode_listed_path(F.regexp_replace("_raw_path", "^file:(//)?(?=/)", "")))
-    files = data.select("file_path").distinct()
-    matched = match_files_to_locations(files, parts.select("part_id", "location"), max_rows)
+    data = data.withColumn("file_path", F.regexp_replace("_raw_path", "^file:(//)?(?=/)", ""))
+    matched = match_files_to_locations(data.select("file_path"), parts.select("part_id", "location"), max_rows)
     values = parts.select("part_id", *keys)
     file_keys = matched.join(bounded_broadcast(values, max_rows), "part_id").select("file_path", *keys)
     joined = data.join(bounded_broadcast(file_keys, max_rows), "file_path")
