@@ -83,16 +83,11 @@ def split_count_lines(lines: DataFrame, key_lists: DataFrame, settings: Migratio
     )
 
 
-def parse_count_reports(lines: DataFrame, key_lists: DataFrame, settings: MigrationSettings) -> tuple[DataFrame, DataFrame]:
-    """Typed counts ``(side, db, tbl, part_spec, row_count)`` and the quarantined lines.
+def render_parsed(good: DataFrame) -> DataFrame:
+    """``side, db, tbl, part_spec, row_count`` of well-formed split lines, one row per line.
 
-    A value printed as NULL stands for the default partition. One row per distinct key per
-    side; repeated identical lines count once, and differing counts for one key keep the
-    largest.
+    A value printed as NULL stands for the default partition.
     """
-    split = split_count_lines(lines, key_lists, settings)
-    good = split.filter(F.col("reason").isNull())
-    bad = split.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     pairs = F.arrays_zip(F.col("keys").alias("key"), F.col("_values").alias("value"))
     rendered = F.array_join(
         F.transform(
@@ -107,11 +102,21 @@ def parse_count_reports(lines: DataFrame, key_lists: DataFrame, settings: Migrat
         ",",
     )
     part_spec = F.when(F.size("keys") == 0, F.lit(None).cast("string")).otherwise(rendered)
-    counts = (
-        good.select("side", "db", "tbl", part_spec.alias("part_spec"), F.col("_count").cast("long").alias("row_count"))
-        .groupBy("side", "db", "tbl", "part_spec")
-        .agg(F.max("row_count").alias("row_count"))
+    return good.select(
+        "side", "db", "tbl", part_spec.alias("part_spec"), F.col("_count").cast("long").alias("row_count")
     )
+
+
+def parse_count_reports(lines: DataFrame, key_lists: DataFrame, settings: MigrationSettings) -> tuple[DataFrame, DataFrame]:
+    """Typed counts ``(side, db, tbl, part_spec, row_count)`` and the quarantined lines.
+
+    One row per distinct key per side; repeated identical lines count once, and differing
+    counts for one key keep the largest.
+    """
+    split = split_count_lines(lines, key_lists, settings)
+    good = split.filter(F.col("reason").isNull())
+    bad = split.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    counts = render_parsed(good).groupBy("side", "db", "tbl", "part_spec").agg(F.max("row_count").alias("row_count"))
     return counts.select(*PARSED_COLUMNS), bad
 
 
