@@ -16,8 +16,13 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else ``df``."""
-    if max_rows > 0 and row_count_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
+def bounded_broadcast(df: DataFrame, max_rows: int, bound: int | None = None) -> DataFrame:
+    """Return ``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else ``df``.
+
+    ``bound`` is a known upper bound on the rows of ``df`` (for example the row count of the
+    relation it is a filtered projection of); with it no job is needed to prove the size.
+    """
+    if max_rows <= 0:
+        return df
+    fits = bound <= max_rows if bound is not None else row_count_at_most(df, max_rows)
+    return F.broadcast(df) if fits else df

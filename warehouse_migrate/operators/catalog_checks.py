@@ -37,14 +37,14 @@ def arity_mismatches(catalog: Catalog, max_rows: int) -> DataFrame:
     parts = catalog.ms_partitions.select("part_id", "tbl_id")
     vals = catalog.ms_partition_key_vals.select("part_id", F.col("integer_idx").alias("idx")).distinct()
     per_val = vals.join(parts, "part_id").join(
-        bounded_broadcast(keys.withColumn("_in_keys", F.lit(1)), max_rows), ["tbl_id", "idx"], "left"
+        bounded_broadcast(keys.withColumn("_in_keys", F.lit(1)), max_rows, catalog.row_count("ms_partition_keys")), ["tbl_id", "idx"], "left"
     )
     val_counts = per_val.groupBy("part_id").agg(
         F.count(F.lit(1)).alias("nv"), F.count("_in_keys").alias("nboth")
     )
     full = (
         parts.join(val_counts, "part_id", "left")
-        .join(bounded_broadcast(key_counts, max_rows), "tbl_id", "left")
+        .join(bounded_broadcast(key_counts, max_rows, catalog.row_count("ms_partition_keys")), "tbl_id", "left")
         .fillna(0, subset=["nv", "nboth", "nk"])
     )
     bad = full.filter((F.col("nv") != F.col("nk")) | (F.col("nboth") != F.col("nk")))
@@ -80,7 +80,7 @@ def metastore_integrity_check(catalog: Catalog, max_rows: int = 1_000_000) -> Da
 def kept_partitions(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame:
     """Partitions of the given tables, with their table's names."""
     return catalog.ms_partitions.join(
-        bounded_broadcast(tables.select("tbl_id", "db", "tbl"), max_rows), "tbl_id"
+        bounded_broadcast(tables.select("tbl_id", "db", "tbl"), max_rows, catalog.row_count("ms_tbls")), "tbl_id"
     )
 
 
@@ -91,7 +91,7 @@ def custom_partition_locations(catalog: Catalog, tables: DataFrame, max_rows: in
         sds.withColumnRenamed("location", "table_location"), "sd_id", "left"
     ).drop("sd_id")
     parts = catalog.ms_partitions.select("part_id", "tbl_id", "sd_id", "part_name").join(
-        bounded_broadcast(table_locs, max_rows), "tbl_id"
+        bounded_broadcast(table_locs, max_rows, catalog.row_count("ms_tbls")), "tbl_id"
     )
     located = parts.join(sds, "sd_id").filter(F.col("location").isNotNull())
     standard = F.concat(F.col("table_location"), F.lit("/"), F.col("part_name"))
@@ -193,7 +193,7 @@ def database_summary(catalog: Catalog, settings: MigrationSettings) -> DataFrame
     t = F.col("tbl_type")
     part_counts = catalog.ms_partitions.groupBy("tbl_id").agg(F.count(F.lit(1)).alias("_parts"))
     tbls = catalog.ms_tbls.select("tbl_id", "db_id", "tbl_type").join(
-        bounded_broadcast(dbs.select("db_id"), settings.broadcast_max_rows), "db_id", "left_semi"
+        bounded_broadcast(dbs.select("db_id"), settings.broadcast_max_rows, catalog.row_count("ms_dbs")), "db_id", "left_semi"
     ).join(part_counts, "tbl_id", "left")
     per_db = tbls.groupBy("db_id").agg(
         F.count(F.when(t.isin(*TABLE_TYPES), 1)).alias("n_tables"),
@@ -246,11 +246,14 @@ def catalog_objects(tables: DataFrame, specs: DataFrame, settings: MigrationSett
 def catalog_diff(source_objects: DataFrame, target_objects: DataFrame) -> DataFrame:
     """Source objects with no match in the target (``part_spec`` null-safe), each once."""
     s = source_objects.distinct()
-    t = target_objects.distinct()
-    cond = [
-        s["kind"] == t["kind"],
-        s["db"] == t["db"],
-        s["tbl"] == t["tbl"],
-        s["part_spec"].eqNullSafe(t["part_spec"]),
-    ]
+    t = target_objects.select(
+        F.col("kind").alias("t_kind"), F.col("db").alias("t_db"), F.col("tbl").alias("t_tbl"),
+        F.col("part_spec").alias("t_spec"),
+    ).distinct()
+    cond = (
+        (F.col("kind") == F.col("t_kind"))
+        & (F.col("db") == F.col("t_db"))
+        & (F.col("tbl") == F.col("t_tbl"))
+        & F.col("part_spec").eqNullSafe(F.col("t_spec"))
+    )
     return s.join(t, cond, "left_anti")

@@ -32,7 +32,8 @@ def table_inventory(catalog: Catalog, settings: MigrationSettings) -> DataFrame:
     """Every table, view and index of the selected databases, with database name and type."""
     dbs = filter_databases(catalog.ms_dbs, settings.pattern, settings.case_sensitive)
     tbls = catalog.ms_tbls.select("tbl_id", "db_id", "sd_id", "tbl_name", "tbl_type")
-    return tbls.join(bounded_broadcast(dbs, settings.broadcast_max_rows), "db_id").select(
+    dbs = bounded_broadcast(dbs, settings.broadcast_max_rows, catalog.row_count("ms_dbs"))
+    return tbls.join(dbs, "db_id").select(
         "tbl_id",
         F.col("name").alias("db"),
         F.col("tbl_name").alias("tbl"),
@@ -84,7 +85,7 @@ def partition_inventory(
         ),
         "tbl_id",
     ).select("tbl_id", "db", "tbl", "tbl_type", "idx", "key")
-    table_ids = bounded_broadcast(tables.select("tbl_id"), settings.broadcast_max_rows)
+    table_ids = bounded_broadcast(tables.select("tbl_id"), settings.broadcast_max_rows, catalog.row_count("ms_tbls"))
     source = catalog.ms_partitions if partitions is None else partitions
     parts = source.select("part_id", "tbl_id", "sd_id").join(table_ids, "tbl_id", "left_semi")
     located = parts.join(catalog.ms_sds.select("sd_id", "location"), "sd_id")
@@ -92,7 +93,8 @@ def partition_inventory(
         "part_id", F.col("integer_idx").alias("idx"), F.col("part_key_val").alias("value")
     )
     with_vals = located.join(vals, "part_id")
-    return with_vals.join(bounded_broadcast(table_keys, settings.broadcast_max_rows), ["tbl_id", "idx"]).select(
+    table_keys = bounded_broadcast(table_keys, settings.broadcast_max_rows, catalog.row_count("ms_partition_keys"))
+    return with_vals.join(table_keys, ["tbl_id", "idx"]).select(
         "part_id", "tbl_id", "db", "tbl", "tbl_type", "idx", "key", "value", "location"
     )
 

@@ -43,8 +43,13 @@ def catalog_key_lists(catalog: Catalog) -> DataFrame:
     return partition_key_lists(part_keys).select("db", "tbl", "keys").dropDuplicates(["db", "tbl"])
 
 
-def split_count_lines(lines: DataFrame, key_lists: DataFrame, settings: MigrationSettings) -> DataFrame:
-    """Each report line with its fields, the matched table's keys and the reason it is skipped."""
+def split_count_lines(
+    lines: DataFrame, key_lists: DataFrame, settings: MigrationSettings, key_bound: int | None = None
+) -> DataFrame:
+    """Each report line with its fields, the matched table's keys and the reason it is skipped.
+
+    ``key_bound`` is an upper bound on the rows of ``key_lists`` (the catalog's table count).
+    """
     relevant = lines.filter(
         F.col("file_name").endswith(REPORT_FILE_SUFFIXES[0]) | F.col("file_name").endswith(REPORT_FILE_SUFFIXES[1])
     )
@@ -67,6 +72,7 @@ def split_count_lines(lines: DataFrame, key_lists: DataFrame, settings: Migratio
     lookup = bounded_broadcast(
         key_lists.select(F.col("db").alias("_lookup_db"), F.col("tbl").alias("_ktbl"), "keys"),
         settings.broadcast_max_rows,
+        key_bound,
     )
     joined = keyed.join(
         lookup, (keyed["_lookup_db"] == lookup["_lookup_db"]) & (keyed["tbl"] == lookup["_ktbl"]), "left"
@@ -107,17 +113,28 @@ def render_parsed(good: DataFrame) -> DataFrame:
     )
 
 
-def parse_count_reports(lines: DataFrame, key_lists: DataFrame, settings: MigrationSettings) -> tuple[DataFrame, DataFrame]:
+def parse_count_reports(
+    lines: DataFrame, key_lists: DataFrame, settings: MigrationSettings, key_bound: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Typed counts ``(side, db, tbl, part_spec, row_count)`` and the quarantined lines.
 
     One row per distinct key per side; repeated identical lines count once, and differing
     counts for one key keep the largest.
     """
-    split = split_count_lines(lines, key_lists, settings)
+    split = split_count_lines(lines, key_lists, settings, key_bound)
+    return counts_from_split(split), quarantined(split)
+
+
+def quarantined(split: DataFrame) -> DataFrame:
+    """Split lines that are not counts, with the reason."""
+    return split.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def counts_from_split(split: DataFrame) -> DataFrame:
+    """One count per (side, db, tbl, part_spec) from split lines, the largest when they differ."""
     good = split.filter(F.col("reason").isNull())
-    bad = split.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     counts = render_parsed(good).groupBy("side", "db", "tbl", "part_spec").agg(F.max("row_count").alias("row_count"))
-    return counts.select(*PARSED_COLUMNS), bad
+    return counts.select(*PARSED_COLUMNS)
 
 
 def count_diff(source: DataFrame, target: DataFrame, settings: MigrationSettings | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
         .join(sds, "sd_id", "left")
         .join(serdes, "serde_id", "left")
     )
-    cd_ids = bounded_broadcast(base.select("cd_id").distinct(), max_rows)
+    cd_ids = bounded_broadcast(base.select("cd_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
     columns = (
         catalog.ms_columns.join(cd_ids, "cd_id", "left_semi")
         .groupBy("cd_id")
@@ -90,7 +90,7 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
             ).alias("columns")
         )
     )
-    ids = bounded_broadcast(tables.select("tbl_id"), max_rows)
+    ids = bounded_broadcast(tables.select("tbl_id"), max_rows, catalog.row_count("ms_tbls"))
     keys = (
         catalog.ms_partition_keys.join(ids, "tbl_id", "left_semi")
         .groupBy("tbl_id")

@@ -84,7 +84,7 @@ def migration_plan(spark: SparkSession, snapshot_dir: str, settings: MigrationSe
     The script is written below the checkpoint folder when no row has an error; otherwise
     the rows with errors are written there instead.
     """
-    stmts = plan(read_catalog(spark, snapshot_dir), settings)
+    stmts = checkpointed(plan(read_catalog(spark, snapshot_dir), settings))
     write_plan(stmts, run_folder(spark, "migration-plan"))
     return stmts
 

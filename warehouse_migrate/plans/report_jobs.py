@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_migrate.operators import reconcile
-from warehouse_migrate.session import run_folder
+from warehouse_migrate.session import checkpointed, run_folder
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import read_catalog
 from warehouse_migrate.sources.reports import PARSED_REPORT_SCHEMA, read_count_report, write_count_report
@@ -31,12 +31,14 @@ def parsed_counts(
 ) -> DataFrame:
     """Typed counts of both sides; skipped lines go to ``quarantine_path`` when given."""
     cat = read_catalog(spark, snapshot_dir)
-    counts, bad = reconcile.parse_count_reports(
-        read_count_lines(spark, snapshot_dir), reconcile.catalog_key_lists(cat), settings
+    split = reconcile.split_count_lines(
+        read_count_lines(spark, snapshot_dir), reconcile.catalog_key_lists(cat), settings, cat.row_count("ms_tbls")
     )
     if quarantine_path is not None:
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    return counts
+        # Parse once: the quarantine and the counts both come from the stored split lines.
+        split = checkpointed(split)
+        reconcile.quarantined(split).write.mode("errorifexists").parquet(quarantine_path)
+    return reconcile.counts_from_split(split)
 
 
 def parse_count_reports(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:

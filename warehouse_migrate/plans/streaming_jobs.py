@@ -44,9 +44,15 @@ def streaming_count_reconcile(
     """Source-target count differences, kept current as count-report lines arrive."""
     work = work_dir or run_folder(spark, "stream-reconcile")
     lines = stream_of(spark, snapshot_dir, "count_lines", COUNT_LINES_SCHEMA)
-    key_lists = reconcile.catalog_key_lists(read_catalog(spark, snapshot_dir))
+    cat = read_catalog(spark, snapshot_dir)
     counts_q, bad_q = count_stream.start_count_reconcile(
-        lines, key_lists, settings, f"{work}/state", f"{work}/quarantine", f"{work}/checkpoint"
+        lines,
+        reconcile.catalog_key_lists(cat),
+        settings,
+        f"{work}/state",
+        f"{work}/quarantine",
+        f"{work}/checkpoint",
+        key_bound=cat.row_count("ms_tbls"),
     )
     run_until_caught_up(counts_q)
     run_until_caught_up(bad_q)

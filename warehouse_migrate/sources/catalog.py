@@ -9,7 +9,7 @@ straight from the live metastore database, split on their ids for parallel reads
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +66,25 @@ class Catalog:
 
     spark: SparkSession
     snapshot_dir: str
+    _row_counts: dict[str, int] = field(default_factory=dict)
+    _frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RELATION_SCHEMAS:
-            return read_relation(self.spark, self.snapshot_dir, name)
+            return self.relation(name)
         raise AttributeError(name)
 
     def relation(self, name: str) -> DataFrame:
-        return read_relation(self.spark, self.snapshot_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_relation(self.spark, self.snapshot_dir, name)
+        return self._frames[name]
+
+    def row_count(self, name: str) -> int:
+        """Rows of one relation, counted once per catalog object; an upper bound for its
+        filtered projections when deciding what may be broadcast."""
+        if name not in self._row_counts:
+            self._row_counts[name] = self.relation(name).count()
+        return self._row_counts[name]
 
 
 def read_catalog(spark: SparkSession, snapshot_dir: str) -> Catalog:

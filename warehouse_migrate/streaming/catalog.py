@@ -64,7 +64,9 @@ def start_partitions_per_day(
 ) -> StreamingQuery:
     """Count registered partitions per selected table and UTC day of creation."""
     tables = bounded_broadcast(
-        inventory.table_inventory(catalog, settings).select("tbl_id", "db", "tbl"), settings.broadcast_max_rows
+        inventory.table_inventory(catalog, settings).select("tbl_id", "db", "tbl"),
+        settings.broadcast_max_rows,
+        catalog.row_count("ms_tbls"),
     )
     stamped = partitions.select("tbl_id", F.timestamp_seconds("create_time").alias("created")).join(tables, "tbl_id")
     counts = stamped.groupBy(F.window("created", "1 day"), "tbl_id", "db", "tbl").agg(

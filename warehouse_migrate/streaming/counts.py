@@ -52,6 +52,7 @@ def start_count_reconcile(
     quarantine_dir: str,
     checkpoint: str,
     available_now: bool = True,
+    key_bound: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start reconciling streamed count-report lines; returns the count and quarantine queries.
 
@@ -59,7 +60,7 @@ def start_count_reconcile(
     keeps, per target key, the largest count seen on each side; the quarantine query appends
     skipped lines as they arrive.
     """
-    split = reconcile.split_count_lines(lines, key_lists, settings)
+    split = reconcile.split_count_lines(lines, key_lists, settings, key_bound)
     bad = split.filter(F.col("reason").isNotNull()).select(*reconcile.QUARANTINE_COLUMNS)
     good = split.filter(F.col("reason").isNull())
     keyed = reconcile.render_parsed(good).withColumn(
