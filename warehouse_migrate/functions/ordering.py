@@ -33,3 +33,31 @@ def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> Data
         name, (F.col("_off") + local + 1).cast("int")
     )
     return out.select(name, *df.columns)
+
+
+def with_running_sum(df: DataFrame, order: list[Column], value: str, pos: str = "pos", total: str = "running") -> DataFrame:
+    """Sort ``df`` and add its 1-based position and the inclusive running sum of ``value``.
+
+    Same scheme as ``with_position``: each range partition sums its own rows, one row per
+    partition gives the offsets, and a window per partition finishes the sums.
+    """
+    tagged = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mono"),
+    )
+    tagged = checkpointed(tagged)
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"),
+    )
+    local = Window.partitionBy("_pid").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), "_pid").select(
+        *df.columns,
+        (F.col("_off_n") + F.row_number().over(Window.partitionBy("_pid").orderBy("_mono"))).cast("long").alias(pos),
+        (F.col("_off_s") + F.sum(value).over(local)).alias(total),
+    )
+    return out

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_migrate.operators import catalog_checks, ddl_text, inventory, rewrite, statements
+from warehouse_migrate.operators import batching, catalog_checks, ddl_text, inventory, rewrite, statements
 from warehouse_migrate.session import run_folder
 from warehouse_migrate.settings import MigrationSettings
-from warehouse_migrate.sources.catalog import read_catalog, write_snapshot
+from warehouse_migrate.sources.catalog import extract_relations, read_catalog, read_relation, write_snapshot
 
 DEFAULT = MigrationSettings()
 
@@ -215,3 +215,27 @@ def approx_distinct_partition_values(
     return rows.groupBy("tbl_id", "db", "tbl", "key").agg(
         F.approx_count_distinct("value", 0.01).cast("double").alias("est_distinct")
     )
+
+
+def count_batches(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Kept tables split, in name order, into count batches of at most 20000 partitions each.
+
+    A table weighs its registered partitions, or 1 without any.
+    """
+    cat = read_catalog(spark, snapshot_dir)
+    parts = cat.ms_partitions.groupBy("tbl_id").agg(F.count(F.lit(1)).alias("_n"))
+    tables = inventory.kept_tables(cat, settings).join(parts, "tbl_id", "left").select(
+        "tbl_id", "db", "tbl", F.coalesce(F.col("_n"), F.lit(1)).cast("long").alias("weight")
+    )
+    return batching.next_fit_batches(tables, ["db", "tbl", "tbl_id"], "weight", batching.BATCH_LIMIT)
+
+
+def metastore_extract(spark: SparkSession, snapshot_dir: str, splits: int = 16) -> DataFrame:
+    """Extract every metastore relation into a new snapshot, range-split on its ids.
+
+    Reads the given snapshot; pointed at the live metastore, pass ``read_metastore_jdbc`` as
+    the reader of ``sources.catalog.extract_relations`` instead.
+    """
+    return extract_relations(
+        lambda name: read_relation(spark, snapshot_dir, name), run_folder(spark, "metastore-extract"), splits=splits
+    )

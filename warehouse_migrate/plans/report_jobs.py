@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_migrate.operators import reconcile
+from warehouse_migrate.operators import drift, reconcile
 from warehouse_migrate.session import checkpointed, run_folder
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import read_catalog
@@ -124,3 +124,9 @@ def partition_size_quantiles(spark: SparkSession, snapshot_dir: str, settings: M
         F.col("_q")[2].cast("long").alias("p99"),
         F.col("max_rows").cast("long"),
     )
+
+
+def count_drift_anomalies(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Partitions and tables whose source-target count gap is anomalous for their table."""
+    counts = parsed_counts(spark, snapshot_dir, settings)
+    return drift.count_drift_anomalies(reconcile.side(counts, "source"), reconcile.side(counts, "target"), settings)

@@ -9,6 +9,7 @@ straight from the live metastore database, split on their ids for parallel reads
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,44 @@ def write_snapshot(catalog: Catalog, target_dir: str, names: list[str] | None =
     return Catalog(catalog.spark, target_dir)
 
 
+# Id column each relation is split on when it is extracted.
+SPLIT_COLUMNS: dict[str, str] = {name: id_col.lower() for name, (_, id_col) in JDBC_SOURCES.items()}
+
+
+def extract_relations(
+    reader: Callable[[str], DataFrame], target_dir: str, names: list[str] | None = None, splits: int = 64
+) -> DataFrame:
+    """Copy metastore relations into a snapshot folder, each range-split on its id column.
+
+    ``reader(name)`` returns one relation (``read_metastore_jdbc`` for the live database, or
+    a snapshot reader). Each relation is written once, ``splits`` files cut on id ranges, so
+    later jobs read and join it in parallel. Returns a manifest with the rows and id range of
+    every written relation, read back from the snapshot.
+    """
+    names = names or list(RELATION_SCHEMAS)
+    spark: SparkSession | None = None
+    manifests = []
+    for name in names:
+        df = reader(name)
+        spark = df.sparkSession
+        id_col = SPLIT_COLUMNS[name]
+        path = os.path.join(target_dir, f"{name}.parquet")
+        df.repartitionByRange(splits, id_col).write.mode("errorifexists").parquet(path)
+        written = read_relation(spark, target_dir, name)
+        manifests.append(
+            written.agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.min(id_col).alias("min_id"),
+                F.max(id_col).alias("max_id"),
+                F.count_distinct(F.col("_metadata.file_path")).alias("files"),
+            ).select(F.lit(name).alias("relation"), "row_count", "min_id", "max_id", "files")
+        )
+    out = manifests[0]
+    for m in manifests[1:]:
+        out = out.unionByName(m)
+    return out
+
+
 def read_metastore_jdbc(
     spark: SparkSession,
     url: str,
