@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import like, replace_literal, strip_one_trailing_slash
 from warehouse_migrate.operators.inventory import INDEX_TABLE, TABLE_TYPES, VIEW_TYPES, filter_databases
+from warehouse_migrate.session import checkpointed
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import Catalog
 
@@ -128,7 +129,8 @@ def shared_partition_locations(catalog: Catalog) -> DataFrame:
     located = catalog.ms_partitions.select("part_id", "sd_id").join(
         catalog.ms_sds.select("sd_id", "location"), "sd_id"
     ).filter(F.col("location").isNotNull())
-    locs = located.select("part_id", "location", strip_one_trailing_slash("location").alias("folder"))
+    # Materialised once: the pair searches below read it three times.
+    locs = checkpointed(located.select("part_id", "location", strip_one_trailing_slash("location").alias("folder")))
     shared = locs.groupBy("folder").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("folder")
     in_shared = locs.join(shared, "folder", "left_semi")
     a = in_shared.select("folder", "part_id", "location")

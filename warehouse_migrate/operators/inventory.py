@@ -101,8 +101,11 @@ def partition_inventory(
 
 def partition_specs(part_values: DataFrame) -> DataFrame:
     """One row per partition: its (idx, key, value) pairs in ordinal order and the rendered spec."""
-    grouped = part_values.groupBy("part_id", "tbl_id", "db", "tbl", "tbl_type", "location").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "key", "value"))).alias("pairs")
+    # Grouped on part_id alone (the other columns depend on it), so the shuffle that the
+    # key-value join already did on part_id is reused.
+    grouped = part_values.groupBy("part_id").agg(
+        *[F.first(c).alias(c) for c in ("tbl_id", "db", "tbl", "tbl_type", "location")],
+        F.array_sort(F.collect_list(F.struct("idx", "key", "value"))).alias("pairs"),
     )
     return grouped.withColumn("part_spec", spec_from_pairs("pairs"))
 

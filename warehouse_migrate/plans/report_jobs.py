@@ -15,7 +15,7 @@ from warehouse_migrate.operators import drift, reconcile
 from warehouse_migrate.session import checkpointed, run_folder
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import read_catalog
-from warehouse_migrate.sources.reports import PARSED_REPORT_SCHEMA, read_count_report, write_count_report
+from warehouse_migrate.sources.reports import COUNT_REPORT_SCHEMA, read_count_report
 
 DEFAULT = MigrationSettings()
 
@@ -53,9 +53,19 @@ def _stored_sides(spark: SparkSession, snapshot_dir: str, settings: MigrationSet
     """Parse, quarantine, write each side's counts as a report, and read both reports back."""
     folder = run_folder(spark, "count-reports")
     counts = parsed_counts(spark, snapshot_dir, settings, f"{folder}/quarantine")
-    for name in ("source", "target"):
-        write_count_report(reconcile.side(counts, name), f"{folder}/{name}")
-    return read_count_report(spark, f"{folder}/source"), read_count_report(spark, f"{folder}/target")
+    # One job writes both reports, one folder per side.
+    write_side_reports(counts, f"{folder}/reports")
+    return (
+        read_count_report(spark, f"{folder}/reports/side=source"),
+        read_count_report(spark, f"{folder}/reports/side=target"),
+    )
+
+
+def write_side_reports(counts: DataFrame, path: str) -> None:
+    """Write parsed counts as one report folder per side (``side=source``, ``side=target``)."""
+    counts.select("side", "db", "tbl", "part_spec", "row_count").write.mode("errorifexists").partitionBy(
+        "side"
+    ).parquet(path)
 
 
 def table_count_diff(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
@@ -80,10 +90,11 @@ def count_report_roundtrip(spark: SparkSession, snapshot_dir: str, settings: Mig
     """Parsed counts written as one report per side and read back with the declared schema."""
     folder = run_folder(spark, "count-roundtrip")
     counts = parsed_counts(spark, snapshot_dir, settings)
-    for name in ("source", "target"):
-        write_count_report(counts.filter(F.col("side") == name), f"{folder}/{name}", PARSED_REPORT_SCHEMA)
-    return read_count_report(spark, f"{folder}/source", PARSED_REPORT_SCHEMA).unionByName(
-        read_count_report(spark, f"{folder}/target", PARSED_REPORT_SCHEMA)
+    write_side_reports(counts, folder)
+    return read_count_report(spark, f"{folder}/side=source", COUNT_REPORT_SCHEMA).select(
+        F.lit("source").alias("side"), "*"
+    ).unionByName(
+        read_count_report(spark, f"{folder}/side=target", COUNT_REPORT_SCHEMA).select(F.lit("target").alias("side"), "*")
     )
 
 

@@ -29,6 +29,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes ``df`` once (an RDD checkpoint
+    computes it a second time unless cached) and stores it column-wise. The table survives
+    the loss of any executor, as it lives on the shared file system.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -61,13 +61,16 @@ def read_relation(spark: SparkSession, snapshot_dir: str, name: str) -> DataFram
     return spark.read.schema(relation_schema(name)).parquet(path)
 
 
+# Row counts of snapshot relations, by (snapshot folder, relation).
+_SNAPSHOT_ROW_COUNTS: dict[tuple[str, str], int] = {}
+
+
 @dataclass
 class Catalog:
     """Lazily read metastore relations; attribute access returns a DataFrame."""
 
     spark: SparkSession
     snapshot_dir: str
-    _row_counts: dict[str, int] = field(default_factory=dict)
     _frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -81,11 +84,13 @@ class Catalog:
         return self._frames[name]
 
     def row_count(self, name: str) -> int:
-        """Rows of one relation, counted once per catalog object; an upper bound for its
-        filtered projections when deciding what may be broadcast."""
-        if name not in self._row_counts:
-            self._row_counts[name] = self.relation(name).count()
-        return self._row_counts[name]
+        """Rows of one relation; an upper bound for its filtered projections when deciding
+        what may be broadcast. Snapshots are written once and never changed, so each
+        relation of a snapshot is counted once per process."""
+        key = (self.snapshot_dir, name)
+        if key not in _SNAPSHOT_ROW_COUNTS:
+            _SNAPSHOT_ROW_COUNTS[key] = self.relation(name).count()
+        return _SNAPSHOT_ROW_COUNTS[key]
 
 
 def read_catalog(spark: SparkSession, snapshot_dir: str) -> Catalog:
