@@ -47,6 +47,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def existing_paths(spark: SparkSession, paths: list[str], threads: int = 32) -> list[str]:
+    """The given paths that exist, checked from a pool of driver threads (as Spark itself
+    checks the paths given to a reader)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        found = list(pool.map(lambda p: path_exists(spark, p), paths))
+    return [p for p, ok in zip(paths, found) if ok]
+
+
 def copy_table(df: DataFrame, keys: list[str], location: str, fmt: str = "parquet", resume: bool = False) -> None:
     """Write ``df`` under ``location`` partitioned by ``keys`` (one folder level per key).
 
@@ -154,13 +164,13 @@ def partition_location_scan(
     Files are read recursively below every outermost existing location with the row schema
     (``schema`` minus the keys); each file is matched to the partition whose folder holds it,
     on whole folder names, and takes that partition's key values. The folder list of one
-    table is catalog-sized; it is collected only to name the folders to read, and each
-    folder's existence is checked on the driver (registered but never written partitions
-    have no folder).
+    table is catalog-sized; it is collected only to name the folders to read, and the
+    folders' existence is checked from a pool of driver threads (registered but never
+    written partitions have no folder).
     """
     schema = as_struct(schema)
     row_schema = StructType([f for f in schema.fields if f.name not in keys])
-    folders = [f for f in (r[0] for r in top_level_folders(parts, max_rows).collect()) if path_exists(spark, f)]
+    folders = existing_paths(spark, [r[0] for r in top_level_folders(parts, max_rows).collect()])
     if not folders:
         return spark.createDataFrame([], schema)
     data = (
