@@ -126,3 +126,15 @@ def test_rerun_of_a_copy_leaves_each_partition_once(spark, scratch_dir):
     copy_table(df, ["ds"], target, resume=True)
     copy_table(df, ["ds"], target, resume=True)
     assert sorted(r.id for r in read_copy(spark, target, df.schema).collect()) == list(range(30))
+
+
+def test_counting_in_batches_equals_counting_at_once(spark, scratch_dir):
+    from warehouse_migrate.plans.validation import count_in_batches
+
+    tables = [
+        WarehouseTable("d", f"t{i}", spark.createDataFrame([(j % 3,) for j in range(i * 5)], "k long"), ["k"] if i % 2 else [])
+        for i in range(1, 6)
+    ]
+    batched = count_in_batches(tables, {("d", "t1"): 1, ("d", "t2"): 1, ("d", "t3"): 2}, os.path.join(scratch_dir, "r"))
+    at_once = counts.warehouse_counts(tables)
+    assert sorted(map(tuple, batched.collect())) == sorted(map(tuple, at_once.collect()))

@@ -71,13 +71,20 @@ def partitionless_tables(tables: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def partition_inventory(
-    tables: DataFrame, catalog: Catalog, settings: MigrationSettings, partitions: DataFrame | None = None
+    tables: DataFrame,
+    catalog: Catalog,
+    settings: MigrationSettings,
+    partitions: DataFrame | None = None,
+    partitions_bound: int | None = None,
 ) -> DataFrame:
     """One row per (partition, key ordinal) with key name, value and the partition's location.
 
     Inner joins throughout: a partition without a storage descriptor, a key without a value
     and a value without a key give no row. ``partitions`` restricts the partitions considered
-    (default: all of them).
+    (default: all of them); with ``partitions_bound``, a proven row bound of ``partitions``
+    (a micro-batch of new partitions, say), they are broadcast into the joins with the storage
+    descriptors and key values when small enough, so those large relations are scanned but
+    not shuffled.
     """
     table_keys = tables.join(
         catalog.ms_partition_keys.select(
@@ -88,7 +95,11 @@ def partition_inventory(
     table_ids = bounded_broadcast(tables.select("tbl_id"), settings.broadcast_max_rows, catalog.row_count("ms_tbls"))
     source = catalog.ms_partitions if partitions is None else partitions
     parts = source.select("part_id", "tbl_id", "sd_id").join(table_ids, "tbl_id", "left_semi")
+    if partitions_bound is not None:
+        parts = bounded_broadcast(parts, settings.broadcast_max_rows, partitions_bound)
     located = parts.join(catalog.ms_sds.select("sd_id", "location"), "sd_id")
+    if partitions_bound is not None:
+        located = bounded_broadcast(located, settings.broadcast_max_rows, partitions_bound)
     vals = catalog.ms_partition_key_vals.select(
         "part_id", F.col("integer_idx").alias("idx"), F.col("part_key_val").alias("value")
     )

@@ -35,14 +35,19 @@ def target_databases(catalog: Catalog, settings: MigrationSettings) -> DataFrame
 
 
 def target_partitions(
-    catalog: Catalog, settings: MigrationSettings, partitions: DataFrame | None = None
+    catalog: Catalog,
+    settings: MigrationSettings,
+    partitions: DataFrame | None = None,
+    partitions_bound: int | None = None,
 ) -> DataFrame:
     """Stage 4 rows with ``part_id``: ADD PARTITION per kept partition, relocated and renamed.
 
     ``part_spec`` (keys and values) is never renamed.
     """
     tables = inventory.kept_tables(catalog, settings)
-    specs = inventory.partition_specs(inventory.partition_inventory(tables, catalog, settings, partitions))
+    specs = inventory.partition_specs(
+        inventory.partition_inventory(tables, catalog, settings, partitions, partitions_bound)
+    )
     return statements.add_partition_ddl(_relocated_renamed(specs, settings, ["db", "tbl"], ["location"]))
 
 

@@ -37,6 +37,25 @@ def validate_warehouse(
     )
 
 
+def count_in_batches(
+    tables: list[WarehouseTable], batch_of: dict[tuple[str, str], int], report_dir: str
+) -> DataFrame:
+    """Count tables batch by batch and store one report per batch, then read them all back.
+
+    ``batch_of`` maps ``(db, tbl)`` to a batch number, as ``count_batches`` assigns them, so
+    no single job plans or scans more than one batch of partitions. Tables without a batch
+    number go into batch 0. A failed run can be resumed by counting only the batches whose
+    report folder is missing.
+    """
+    spark = tables[0].df.sparkSession
+    groups: dict[int, list[WarehouseTable]] = {}
+    for t in tables:
+        groups.setdefault(batch_of.get((t.db, t.tbl), 0), []).append(t)
+    for batch, members in sorted(groups.items()):
+        write_count_report(counts.warehouse_counts(members), f"{report_dir}/batch={batch}")
+    return read_count_report(spark, report_dir).select(*counts.COUNT_COLUMNS)
+
+
 def incomplete_partitions(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Source partitions whose target row count differs; ``target_count`` is 0 when absent."""
     s = partition_sizes(source, keys).withColumnRenamed("row_count", "source_count")

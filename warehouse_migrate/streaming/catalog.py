@@ -41,7 +41,8 @@ def start_add_partition_ddl(
     from warehouse_migrate.plans.migration import target_partitions
 
     def rows_for(batch: DataFrame) -> DataFrame:
-        return target_partitions(catalog, settings, batch).select("part_id", *STATEMENT_COLUMNS)
+        # A micro-batch is small next to the catalog: counted, it is broadcast into the joins.
+        return target_partitions(catalog, settings, batch, batch.count()).select("part_id", *STATEMENT_COLUMNS)
 
     writer = partitions.writeStream.foreachBatch(batch_upsert(out_dir, rows_for)).option(
         "checkpointLocation", checkpoint
