@@ -2,7 +2,6 @@
 custom locations, keys without partitions, renames inside values)."""
 
 import copy
-import os
 
 import pytest
 from small_metastore import ROWS, SETTINGS, write_snapshot

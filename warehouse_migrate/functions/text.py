@@ -98,6 +98,20 @@ def partition_value(c: Column | str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(DEFAULT_PARTITION)).otherwise(c)
 
 
+# Characters that a Hive partition folder name writes as %XX (upper-case hex): the control
+# characters 0x00-0x1F, then " # % ' * / : = ? \ 0x7F { [ ] ^ in this order.
+PATH_ESCAPED_CHARS = [chr(c) for c in range(0x20)] + ['"', "#", "%", "'", "*", "/", ":", "=", "?", "\\", "\x7f", "{", "[", "]", "^"]
+
+
+def escape_path_name(c: Column | str) -> Column:
+    """A key or value as a partition folder name writes it ('%' first, then the others)."""
+    out = col_(c)
+    ordered = ["%"] + [ch for ch in PATH_ESCAPED_CHARS if ch != "%"]
+    for ch in ordered:
+        out = F.replace(out, F.lit(ch), F.lit(f"%{ord(ch):02X}"))
+    return out
+
+
 def strip_one_trailing_slash(c: Column | str) -> Column:
     """Remove one trailing '/' so that folder paths compare equal with or without it."""
     c = col_(c)

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
-from warehouse_migrate.functions.text import like, replace_literal, strip_one_trailing_slash
+from warehouse_migrate.functions.text import (
+    DEFAULT_PARTITION,
+    escape_path_name,
+    like,
+    replace_literal,
+    strip_one_trailing_slash,
+)
 from warehouse_migrate.operators.inventory import INDEX_TABLE, TABLE_TYPES, VIEW_TYPES, filter_databases
 from warehouse_migrate.session import checkpointed
 from warehouse_migrate.settings import MigrationSettings
@@ -259,3 +265,37 @@ def catalog_diff(source_objects: DataFrame, target_objects: DataFrame) -> DataFr
         & F.col("part_spec").eqNullSafe(F.col("t_spec"))
     )
     return s.join(t, cond, "left_anti")
+
+
+def partition_name_mismatch(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame:
+    """Partitions whose registered ``part_name`` disagrees with their key values.
+
+    The expected name is ``k1=v1/k2=v2`` in key order, keys and values escaped as a partition
+    folder name is, a null or empty value written as the default-partition token. A key
+    without a value gives no expected name. On the target, folder discovery and tools that
+    read ``part_name`` would see other values than the catalog holds.
+    """
+    table_keys = tables.select("tbl_id", "db", "tbl").join(
+        catalog.ms_partition_keys.select("tbl_id", F.col("integer_idx").alias("idx"), F.col("pkey_name").alias("key")),
+        "tbl_id",
+    )
+    parts = catalog.ms_partitions.select("part_id", "tbl_id", "part_name").join(
+        bounded_broadcast(tables.select("tbl_id"), max_rows, catalog.row_count("ms_tbls")), "tbl_id", "left_semi"
+    )
+    per_key = parts.join(bounded_broadcast(table_keys, max_rows, catalog.row_count("ms_partition_keys")), "tbl_id")
+    vals = catalog.ms_partition_key_vals.select(
+        "part_id", F.col("integer_idx").alias("idx"), F.col("part_key_val").alias("value"), F.lit(True).alias("_has")
+    )
+    joined = per_key.join(vals, ["part_id", "idx"], "left")
+    value_text = F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit(DEFAULT_PARTITION)).otherwise(
+        escape_path_name("value")
+    )
+    piece = F.when(F.col("_has").isNotNull(), F.concat(escape_path_name("key"), F.lit("="), value_text))
+    grouped = joined.groupBy("part_id").agg(
+        *[F.first(c).alias(c) for c in ("db", "tbl", "part_name")],
+        F.array_sort(F.collect_list(F.struct("idx", piece.alias("piece")))).alias("_pieces"),
+    )
+    complete = ~F.exists("_pieces", lambda p: p["piece"].isNull())
+    expected = F.when(complete, F.array_join(F.transform("_pieces", lambda p: p["piece"]), "/"))
+    out = grouped.select("part_id", "db", "tbl", "part_name", expected.alias("expected_name"))
+    return out.filter(~F.col("part_name").eqNullSafe(F.col("expected_name")))

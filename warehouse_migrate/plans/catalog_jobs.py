@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from warehouse_migrate.operators import batching, catalog_checks, ddl_text, inventory, rewrite, statements
 from warehouse_migrate.session import run_folder
+from warehouse_migrate.functions.text import replace_literal
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import extract_relations, read_catalog, read_relation, write_snapshot
 
@@ -239,3 +240,63 @@ def metastore_extract(spark: SparkSession, snapshot_dir: str, splits: int = 16)
     return extract_relations(
         lambda name: read_relation(spark, snapshot_dir, name), run_folder(spark, "metastore-extract"), splits=splits
     )
+
+
+def partition_name_mismatch(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Kept-table partitions whose registered folder name disagrees with their key values."""
+    cat = read_catalog(spark, snapshot_dir)
+    return catalog_checks.partition_name_mismatch(cat, inventory.kept_tables(cat, settings), settings.broadcast_max_rows)
+
+
+# Issues that stop a migration until they are fixed, and issues to review.
+BLOCKING_ISSUES = ("spec_errors", "rename_conflicts")
+REVIEW_ISSUES = ("custom_locations", "unrelocated_locations", "shared_locations", "name_mismatches")
+
+
+def migration_readiness(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """One row per selected database: its size and the number of issues of each kind.
+
+    ``ready`` is true when no blocking issue (a partition statement that cannot be built, or
+    a rename onto an existing name) remains. Each issue list is one of the checks of this
+    module, so the report is a small aggregation over their results.
+    """
+    cat = read_catalog(spark, snapshot_dir)
+    kept = inventory.kept_tables(cat, settings)
+    max_rows = settings.broadcast_max_rows
+    rename = catalog_checks.rename_conflicts(cat, settings)
+    db_of_target = inventory.filter_databases(cat.ms_dbs, settings.pattern, settings.case_sensitive).select(
+        F.col("name").alias("db"), replace_literal("name", settings.old_name, settings.new_name).alias("_target")
+    )
+    pairs = catalog_checks.shared_partition_locations(cat)
+    shared = pairs.select("part_id").unionByName(pairs.select(F.col("other_part_id").alias("part_id"))).distinct()
+    part_db = cat.ms_partitions.select("part_id", "tbl_id").join(kept.select("tbl_id", "db"), "tbl_id")
+    issues = (
+        add_partition_rows(spark, snapshot_dir, settings)
+        .filter(F.col("error").isNotNull())
+        .select("db", F.lit("spec_errors").alias("issue"))
+        .unionByName(rename.join(db_of_target, rename["db"] == db_of_target["_target"]).select(
+            db_of_target["db"], F.lit("rename_conflicts").alias("issue")))
+        .unionByName(catalog_checks.custom_partition_locations(cat, kept, max_rows).select(
+            "db", F.lit("custom_locations").alias("issue")))
+        .unionByName(catalog_checks.unrelocated_locations(cat, kept, settings.old_uri, max_rows).select(
+            "db", F.lit("unrelocated_locations").alias("issue")))
+        .unionByName(part_db.join(shared, "part_id", "left_semi").select("db", F.lit("shared_locations").alias("issue")))
+        .unionByName(catalog_checks.partition_name_mismatch(cat, kept, max_rows).select(
+            "db", F.lit("name_mismatches").alias("issue")))
+    )
+    per_db = issues.groupBy("db").agg(
+        *[F.count(F.when(F.col("issue") == k, 1)).alias(k) for k in BLOCKING_ISSUES + REVIEW_ISSUES]
+    )
+    sizes = kept.groupBy("db").agg(F.count(F.lit(1)).alias("n_tables")).join(
+        part_db.groupBy("db").agg(F.count(F.lit(1)).alias("n_partitions")), "db", "left"
+    )
+    dbs = inventory.filter_databases(cat.ms_dbs, settings.pattern, settings.case_sensitive).select(
+        F.col("name").alias("db")
+    )
+    counted = dbs.join(sizes, "db", "left").join(per_db, "db", "left")
+    cols = ["n_tables", "n_partitions", *BLOCKING_ISSUES, *REVIEW_ISSUES]
+    filled = counted.select("db", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    ready = F.lit(True)
+    for k in BLOCKING_ISSUES:
+        ready = ready & (F.col(k) == 0)
+    return filled.withColumn("ready", ready)
