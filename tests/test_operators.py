@@ -138,3 +138,15 @@ def test_counting_in_batches_equals_counting_at_once(spark, scratch_dir):
     batched = count_in_batches(tables, {("d", "t1"): 1, ("d", "t2"): 1, ("d", "t3"): 2}, os.path.join(scratch_dir, "r"))
     at_once = counts.warehouse_counts(tables)
     assert sorted(map(tuple, batched.collect())) == sorted(map(tuple, at_once.collect()))
+
+
+def test_row_diff_limited_to_changed_partitions_equals_the_full_diff(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from warehouse_migrate.operators.content import row_level_diff
+
+    src = spark.read.parquet(os.path.join(sf001, "transfers_raw.parquet"))
+    tgt = src.filter(~F.coalesce((F.col("region") == "emea") & (F.col("transfer_id") % 7 == 0), F.lit(False)))
+    full = sorted(repr(tuple(r)) for r in row_level_diff(src, tgt).collect())
+    pruned = sorted(repr(tuple(r)) for r in row_level_diff(src, tgt, ["ds", "region"]).collect())
+    assert full == pruned and full

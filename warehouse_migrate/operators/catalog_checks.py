@@ -130,13 +130,27 @@ def proper_ancestors(folder: Column) -> Column:
     return F.filter(prefixes, lambda p: F.length(p) < F.length(folder))
 
 
-def shared_partition_locations(catalog: Catalog) -> DataFrame:
-    """Pairs of partitions with the same folder, or one inside the other's folder."""
+def shared_partition_locations(catalog: Catalog, max_rows: int = 1_000_000) -> DataFrame:
+    """Pairs of partitions with the same folder, or one inside the other's folder.
+
+    Same folder: a self-join on the folder, limited to folders held more than once. Inside:
+    each folder expands to its ancestor folders, which equi-join the folders themselves.
+    Ancestors shallower than the shallowest folder cannot match and are dropped first (the
+    scheme and host prefixes every path shares). The folder side is broadcast when the
+    partition count is within ``max_rows``; otherwise it is a shuffle join where adaptive
+    execution splits ancestors shared by many partitions (a big table's root folder).
+    """
     located = catalog.ms_partitions.select("part_id", "sd_id").join(
         catalog.ms_sds.select("sd_id", "location"), "sd_id"
     ).filter(F.col("location").isNotNull())
-    # Materialised once: the pair searches below read it three times.
-    locs = checkpointed(located.select("part_id", "location", strip_one_trailing_slash("location").alias("folder")))
+    # Materialised once: the pair searches below read it several times.
+    locs = checkpointed(
+        located.select(
+            "part_id",
+            "location",
+            strip_one_trailing_slash("location").alias("folder"),
+        ).withColumn("_depth", F.size(F.split("folder", "/")))
+    )
     shared = locs.groupBy("folder").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("folder")
     in_shared = locs.join(shared, "folder", "left_semi")
     a = in_shared.select("folder", "part_id", "location")
@@ -144,12 +158,14 @@ def shared_partition_locations(catalog: Catalog) -> DataFrame:
     same = a.join(b, "folder").filter(F.col("part_id") < F.col("other_part_id")).select(
         "part_id", "other_part_id", F.lit("same").alias("relation"), "location", "other_location"
     )
+    min_depth = locs.agg(F.min("_depth")).collect()[0][0] or 0
     ancestors = locs.select(
         "part_id", "location", F.explode(F.array_distinct(proper_ancestors(F.col("folder")))).alias("above")
-    )
+    ).filter(F.size(F.split("above", "/")) >= min_depth)
     others = locs.select(
         F.col("folder").alias("above"), F.col("part_id").alias("other_part_id"), F.col("location").alias("other_location")
     )
+    others = bounded_broadcast(others, max_rows, catalog.row_count("ms_partitions"))
     inside = ancestors.join(others, "above").filter(F.col("part_id") != F.col("other_part_id")).select(
         "part_id", "other_part_id", F.lit("inside").alias("relation"), "location", "other_location"
     )

@@ -11,14 +11,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import partition_value
 
 
-def row_level_diff(source: DataFrame, target: DataFrame) -> DataFrame:
+def row_level_diff(
+    source: DataFrame, target: DataFrame, changed_partitions_of: list[str] | None = None, max_rows: int = 1_000_000
+) -> DataFrame:
     """Distinct rows with more copies on one side: ``side`` and the surplus ``n``.
 
     Both sides are tagged and unioned, then grouped on every column once: one shuffle, no join.
+
+    With ``changed_partitions_of`` (the partition keys), only partitions whose fingerprints
+    differ (see ``partition_checksum_diff``) are compared row by row, so a migration where
+    few partitions changed shuffles only those. This trades exactness for the 2^-128 chance
+    that a changed partition keeps its fingerprint; without it the comparison is exact.
     """
+    if changed_partitions_of:
+        keys = changed_partitions_of
+        changed = partition_checksum_diff(source, target, keys).select(*[F.col(k).alias(f"_c_{k}") for k in keys])
+        changed = bounded_broadcast(changed, max_rows)
+
+        def only_changed(df: DataFrame) -> DataFrame:
+            tagged = df.select("*", *[partition_value(k).alias(f"_c_{k}") for k in keys])
+            return tagged.join(changed, [f"_c_{k}" for k in keys], "left_semi").select(*df.columns)
+
+        source, target = only_changed(source), only_changed(target)
     cols = source.columns
     tagged = source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
         target.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_t"))

@@ -186,7 +186,7 @@ def unrelocated_locations(spark: SparkSession, snapshot_dir: str, settings: Migr
 
 def shared_partition_locations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Partitions sharing a folder or nested in another partition's folder, all databases."""
-    return catalog_checks.shared_partition_locations(read_catalog(spark, snapshot_dir))
+    return catalog_checks.shared_partition_locations(read_catalog(spark, snapshot_dir), DEFAULT.broadcast_max_rows)
 
 
 def rename_conflicts(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
