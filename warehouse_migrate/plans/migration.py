@@ -179,7 +179,13 @@ def incremental_partition_sync(
     cat = read_catalog(spark, snapshot_dir)
     recent = cat.ms_partitions.filter(F.col("create_time") >= cutoff)
     rows = target_partitions(cat, settings, recent)
-    return append_new_statements(rows, f"{run_folder(spark, 'incremental-sync')}/statements")
+    folder = run_folder(spark, "incremental-sync")
+    new = append_new_statements(rows, f"{folder}/statements")
+    # The target script grows by the new, error-free statements only.
+    new.filter(F.col("error").isNull()).orderBy("db", "tbl", "part_spec").select("statement").write.mode(
+        "append"
+    ).text(f"{folder}/script")
+    return new
 
 
 def view_dependency_order(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:

@@ -14,6 +14,7 @@ from warehouse_migrate.operators import content, counts, profiling, reconcile
 from warehouse_migrate.operators.counts import WarehouseTable
 from warehouse_migrate.session import run_folder
 from warehouse_migrate.settings import MigrationSettings
+from warehouse_migrate.functions.text import replace_literal
 from warehouse_migrate.sources.catalog import read_catalog
 from warehouse_migrate.sources.reports import read_count_report, write_count_report
 from warehouse_migrate.sources.warehouse import (
@@ -105,9 +106,39 @@ def approx_distinct_accounts_per_day(spark: SparkSession, warehouse_dir: str) ->
     return profiling.approx_distinct_per_group(df, ["ds"], "account_id", "est_accounts")
 
 
-def copy_table_data(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Copy the transfers table to a new folder partitioned by ds and region; read it back."""
-    location = run_folder(spark, "transfers-copy")
+def planned_location(
+    spark: SparkSession, snapshot_dir: str, db: str, tbl: str, settings: MigrationSettings = DEFAULT
+) -> str | None:
+    """The target location the migration plan gives a table: its source location relocated
+    and renamed."""
+    cat = read_catalog(spark, snapshot_dir)
+    row = (
+        cat.ms_tbls.filter(F.col("tbl_name") == tbl)
+        .join(cat.ms_dbs.filter(F.col("name") == db).select("db_id"), "db_id")
+        .join(cat.ms_sds.select("sd_id", "location"), "sd_id")
+        .select(
+            replace_literal(replace_literal("location", settings.old_uri, settings.new_uri), settings.old_name, settings.new_name)
+        )
+        .limit(1)
+        .collect()
+    )
+    return row[0][0] if row else None
+
+
+def local_root_for(location: str | None, root: str) -> str:
+    """``location`` laid out below ``root`` (scheme dropped, host kept as a folder), for
+    copies that must not write to the real target cluster."""
+    if not location:
+        return f"{root}/data"
+    rest = location.split("://", 1)[-1]
+    return f"{root}/" + rest.replace(":", "_")
+
+
+def copy_table_data(spark: SparkSession, warehouse_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Copy the transfers table, partitioned by ds and region, to its planned target location
+    (laid out below a new folder of the checkpoint folder), and read the copy back."""
+    target = planned_location(spark, warehouse_dir, TRANSFERS_DB, TRANSFERS_TBL, settings)
+    location = local_root_for(target, run_folder(spark, "transfers-copy"))
     copy_table(transfers(spark, warehouse_dir), TRANSFERS_KEYS, location)
     return read_copy(spark, location, TRANSFERS_SCHEMA)
 
