@@ -1,4 +1,4 @@
-"""Next-fit count batches against the reference SQL and a brute-force sequential packer."""
+"""Next-fit count batches against the expected-result SQL and a brute-force sequential packer."""
 
 import random
 
@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same
 
 from warehouse_migrate.operators.batching import next_fit_batches
-from warehouse_migrate.plans import catalog_jobs, reference_sql
+from warehouse_migrate.plans import catalog_jobs, expected_sql
 
 
 def sequential(weights, limit):
@@ -20,11 +20,11 @@ def sequential(weights, limit):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
-def test_count_batches_matches_reference_sql(spark, data_root, sf):
+def test_count_batches_matches_expected_sql(spark, data_root, sf):
     import os
 
     folder = os.path.join(data_root, sf)
-    assert_same(catalog_jobs.count_batches(spark, folder), folder, reference_sql("count_batches"))
+    assert_same(catalog_jobs.count_batches(spark, folder), folder, expected_sql("count_batches"))
 
 
 @pytest.mark.parametrize("seed,limit", [(1, 50), (2, 7), (3, 1000), (4, 1)])

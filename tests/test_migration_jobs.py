@@ -1,9 +1,9 @@
-"""Migration plan jobs: reference SQL where the text is fixed, structure where it is not."""
+"""Migration plan jobs: expected-result SQL where the text is fixed, structure where it is not."""
 
 import pytest
 from compare import assert_same, duck_rows, spark_rows
 
-from warehouse_migrate.plans import migration, reference_sql
+from warehouse_migrate.plans import migration, expected_sql
 
 NAMES = [
     "order_statements",
@@ -15,20 +15,20 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(getattr(migration, name)(spark, sf001), sf001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, name):
+    assert_same(getattr(migration, name)(spark, sf001), sf001, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(migration, name)(spark, odd), odd, reference_sql(name))
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
+    assert_same(getattr(migration, name)(spark, odd), odd, expected_sql(name))
 
 
 def test_view_depths_at_larger_scale(spark, data_root):
     import os
 
     sf = os.path.join(data_root, "sf0.1")
-    assert_same(migration.view_dependency_order(spark, sf), sf, reference_sql("view_dependency_order"))
+    assert_same(migration.view_dependency_order(spark, sf), sf, expected_sql("view_dependency_order"))
 
 
 def test_migration_plan_database_and_partition_rows_are_fixed(spark, sf001):
@@ -36,7 +36,7 @@ def test_migration_plan_database_and_partition_rows_are_fixed(spark, sf001):
     fixed = plan.filter("stage in (1, 4)")
     _, expected = duck_rows(
         sf001,
-        reference_sql("order_statements").replace(
+        expected_sql("order_statements").replace(
             "FROM run_rows WHERE error IS NULL", "FROM run_rows"
         ),
     )

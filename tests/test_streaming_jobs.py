@@ -6,7 +6,7 @@ import os
 import pytest
 from compare import assert_same
 
-from warehouse_migrate.plans import reference_sql, streaming_jobs
+from warehouse_migrate.plans import expected_sql, streaming_jobs
 
 NAMES = [
     "streaming_partition_counts",
@@ -17,8 +17,8 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(getattr(streaming_jobs, name)(spark, sf001), sf001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, name):
+    assert_same(getattr(streaming_jobs, name)(spark, sf001), sf001, expected_sql(name))
 
 
 def _split_copy(spark, src_dir, name, dest, parts):
@@ -38,7 +38,7 @@ def test_partition_counts_resume_after_stop(spark, sf001, scratch_dir):
     streaming_jobs.streaming_partition_counts(spark, landing, work)
     second.write.parquet(os.path.join(landing, "transfers_raw.parquet.b"))
     resumed = streaming_jobs.streaming_partition_counts(spark, landing, work)
-    assert_same(resumed, sf001, reference_sql("streaming_partition_counts"))
+    assert_same(resumed, sf001, expected_sql("streaming_partition_counts"))
 
 
 def test_count_reconcile_resume_after_stop(spark, sf001, scratch_dir):
@@ -52,4 +52,4 @@ def test_count_reconcile_resume_after_stop(spark, sf001, scratch_dir):
     streaming_jobs.streaming_count_reconcile(spark, landing, work_dir=work)
     second.write.parquet(os.path.join(landing, "count_lines.parquet.b"))
     resumed = streaming_jobs.streaming_count_reconcile(spark, landing, work_dir=work)
-    assert_same(resumed, sf001, reference_sql("streaming_count_reconcile"))
+    assert_same(resumed, sf001, expected_sql("streaming_count_reconcile"))

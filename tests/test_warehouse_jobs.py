@@ -1,9 +1,9 @@
-"""Warehouse data jobs against their reference SQL, on sf0.01 and on the odd copy."""
+"""Warehouse data jobs against their expected-result SQL, on sf0.01 and on the odd copy."""
 
 import pytest
 from compare import assert_same
 
-from warehouse_migrate.plans import reference_sql, warehouse_jobs
+from warehouse_migrate.plans import expected_sql, warehouse_jobs
 
 NAMES = [
     "table_row_counts",
@@ -20,10 +20,10 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(getattr(warehouse_jobs, name)(spark, sf001), sf001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, name):
+    assert_same(getattr(warehouse_jobs, name)(spark, sf001), sf001, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(warehouse_jobs, name)(spark, odd), odd, reference_sql(name))
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
+    assert_same(getattr(warehouse_jobs, name)(spark, odd), odd, expected_sql(name))
