@@ -30,13 +30,23 @@ def validate_warehouse(
     they are compared; source database names are renamed to target names for the match.
     """
     spark = source[0].df.sparkSession
-    write_count_report(counts.warehouse_counts(source), f"{report_dir}/source")
-    write_count_report(counts.warehouse_counts(target), f"{report_dir}/target")
+    write_side_reports(counts.warehouse_counts(source), counts.warehouse_counts(target), report_dir)
     return reconcile.count_diff(
-        read_count_report(spark, f"{report_dir}/source"), read_count_report(spark, f"{report_dir}/target"), settings
+        read_count_report(spark, f"{report_dir}/side=source"),
+        read_count_report(spark, f"{report_dir}/side=target"),
+        settings,
     )
 
 
+def write_side_reports(source_counts: DataFrame, target_counts: DataFrame, report_dir: str) -> None:
+    """Both sides' counts in one job, one report folder per side (``side=source``,
+    ``side=target``); the scans of both sides run in that one job."""
+    both = source_counts.select(F.lit("source").alias("side"), *counts.COUNT_COLUMNS).unionByName(
+        target_counts.select(F.lit("target").alias("side"), *counts.COUNT_COLUMNS)
+    )
+    both.write.mode("errorifexists").partitionBy("side").parquet(report_dir)
+
+
 def count_in_batches(
     tables: list[WarehouseTable], batch_of: dict[tuple[str, str], int], report_dir: str
 ) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_migrate.operators import content, counts, profiling, reconcile
+from warehouse_migrate.operators import content, counts, profiling
 from warehouse_migrate.operators.counts import WarehouseTable
 from warehouse_migrate.session import run_folder
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.functions.text import replace_literal
 from warehouse_migrate.sources.catalog import read_catalog
-from warehouse_migrate.sources.reports import read_count_report, write_count_report
+from warehouse_migrate.plans.validation import validate_warehouse
 from warehouse_migrate.sources.warehouse import (
     TRANSFERS_KEYS,
     TRANSFERS_SCHEMA,
@@ -151,12 +151,7 @@ def verify_copy(
     source: WarehouseTable, target: WarehouseTable, settings: MigrationSettings, report_dir: str
 ) -> DataFrame:
     """Count both sides per partition, store both reports, and return the differing partitions."""
-    write_count_report(counts.partition_row_counts([source]), f"{report_dir}/source")
-    write_count_report(counts.partition_row_counts([target]), f"{report_dir}/target")
-    spark = source.df.sparkSession
-    return reconcile.count_diff(
-        read_count_report(spark, f"{report_dir}/source"), read_count_report(spark, f"{report_dir}/target"), settings
-    )
+    return validate_warehouse([source], [target], settings, report_dir)
 
 
 def copy_and_verify(spark: SparkSession, warehouse_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
