@@ -53,3 +53,35 @@ def test_count_reconcile_resume_after_stop(spark, sf001, scratch_dir):
     second.write.parquet(os.path.join(landing, "count_lines.parquet.b"))
     resumed = streaming_jobs.streaming_count_reconcile(spark, landing, work_dir=work)
     assert_same(resumed, sf001, expected_sql("streaming_count_reconcile"))
+
+
+def _catalog_landing(spark, sf001, landing, split_partitions):
+    for name in ("ms_dbs", "ms_tbls", "ms_partition_keys", "ms_sds", "ms_partition_key_vals", "ms_columns",
+                 "ms_table_params", "ms_serdes"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    parts = spark.read.parquet(os.path.join(sf001, "ms_partitions.parquet"))
+    return parts.randomSplit(split_partitions, seed=9)
+
+
+def test_partition_ddl_stream_emits_each_partition_once_across_restarts(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    first, second = _catalog_landing(spark, sf001, landing, [0.5, 0.5])
+    first.write.parquet(os.path.join(landing, "ms_partitions.parquet.a"))
+    work = os.path.join(scratch_dir, "work")
+    streaming_jobs.streaming_add_partition_ddl(spark, landing, work_dir=work)
+    # The second half arrives out of creation order; a rerun picks up only the new files.
+    second.orderBy("create_time", ascending=False).write.parquet(os.path.join(landing, "ms_partitions.parquet.b"))
+    resumed = streaming_jobs.streaming_add_partition_ddl(spark, landing, work_dir=work)
+    assert resumed.count() == resumed.select("part_id").distinct().count()
+    assert_same(resumed, sf001, expected_sql("streaming_add_partition_ddl"))
+
+
+def test_partitions_per_day_count_late_arrivals(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    early, late = _catalog_landing(spark, sf001, landing, [0.7, 0.3])
+    late.write.parquet(os.path.join(landing, "ms_partitions.parquet.a"))
+    work = os.path.join(scratch_dir, "work")
+    streaming_jobs.partitions_created_per_day(spark, landing, work_dir=work)
+    early.write.parquet(os.path.join(landing, "ms_partitions.parquet.b"))
+    resumed = streaming_jobs.partitions_created_per_day(spark, landing, work_dir=work)
+    assert_same(resumed, sf001, expected_sql("partitions_created_per_day"))
