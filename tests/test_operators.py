@@ -150,3 +150,27 @@ def test_row_diff_limited_to_changed_partitions_equals_the_full_diff(spark, sf00
     full = sorted(repr(tuple(r)) for r in row_level_diff(src, tgt).collect())
     pruned = sorted(repr(tuple(r)) for r in row_level_diff(src, tgt, ["ds", "region"]).collect())
     assert full == pruned and full
+
+
+def test_global_positions_and_running_sums_match_a_sequential_scan(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from warehouse_migrate.functions.ordering import with_position, with_running_sum
+
+    rng = random.Random(4)
+    rows = [(rng.randint(0, 50), rng.choice(["a", "b", None]), rng.randint(1, 9)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k int, s string, w long").repartition(7)
+    order = [F.col("k").asc_nulls_first(), F.col("s").asc_nulls_first(), F.col("w").asc()]
+    seq = [(r.seq, r.k, r.s, r.w) for r in with_position(df, order, "seq").collect()]
+    seq.sort()
+    assert [p for p, *_ in seq] == list(range(1, 501))
+    keyed = sorted(rows, key=lambda r: (r[0], (r[1] is not None, r[1] or ""), r[2]))
+    assert [tuple(x[1:]) for x in seq] == keyed
+    run = sorted((r.pos, r.total) for r in with_running_sum(df, order, "w", "pos", "total").collect())
+    expected, acc = [], 0
+    for i, r in enumerate(keyed, 1):
+        acc += r[2]
+        expected.append((i, acc))
+    assert run == expected
