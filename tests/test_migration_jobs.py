@@ -75,3 +75,11 @@ def test_create_table_ddl_keeps_column_names_and_types(spark, sf001):
             assert f"`{c.column_name}` {c.type_name}" in stmt
             checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_view_rename_hazards_matches_expected_sql(spark, data_root, sf):
+    import os
+
+    folder = os.path.join(data_root, sf)
+    assert_same(migration.view_rename_hazards(spark, folder), folder, expected_sql("view_rename_hazards"))

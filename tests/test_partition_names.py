@@ -61,3 +61,49 @@ def test_migration_readiness_adds_up_the_checks(spark, sf001):
     kept = catalog_jobs.exclude_index_tables(spark, sf001).groupBy("db").count().collect()
     for r in kept:
         assert report[r.db].n_tables == r["count"]
+
+
+def test_view_rename_hazards_against_plain_python(spark, data_root):
+    import re
+
+    from warehouse_migrate.plans import migration
+
+    folder = os.path.join(data_root, "sf0.1")
+    con = duckdb.connect()
+    rows = con.sql(
+        f"SELECT t.tbl_id, t.view_expanded_text FROM read_parquet('{folder}/ms_tbls.parquet') t "
+        f"JOIN read_parquet('{folder}/ms_dbs.parquet') d ON t.db_id = d.db_id "
+        "WHERE d.name LIKE '%src%' AND t.tbl_type IN ('VIRTUAL_VIEW', 'MATERIALIZED_VIEW')"
+    ).fetchall()
+    expected = set()
+    for tbl_id, text in rows:
+        text = text or ""
+        hits = text.count("_src_")
+        in_refs = sum(m.group(0).count("_src_") for m in re.finditer(r"`([^`]*)`\.`([^`]*)`", text))
+        if hits > in_refs:
+            expected.add((tbl_id, hits, in_refs))
+    got = {(r.tbl_id, r.hits, r.hits_in_references) for r in migration.view_rename_hazards(spark, folder).collect()}
+    assert got == expected
+
+
+def test_view_rename_hazards_flags_hits_outside_references(spark):
+    from warehouse_migrate.operators.views import view_rename_hazards
+    from warehouse_migrate.sources.catalog import Catalog
+
+    class Small(Catalog):
+        pass
+
+    # Made-up view texts: the second renames a column alias and a literal too.
+    texts = spark.createDataFrame(
+        [
+            (1, "SELECT `t0`.`id` FROM `a_src_db`.`b_src_t` `t0`"),
+            (2, "SELECT `t0`.`id` AS `id_src_x`, 'x_src_y' FROM `a_src_db`.`t` `t0`"),
+            (3, None),
+        ],
+        "tbl_id long, view_expanded_text string",
+    )
+    catalog = Small(spark, "unused")
+    catalog._frames["ms_tbls"] = texts
+    views = spark.createDataFrame([(1, "a_src_db", "v1"), (2, "a_src_db", "v2"), (3, "a_src_db", "v3")], "tbl_id long, db string, tbl string")
+    got = [(r.tbl_id, r.hits, r.hits_in_references) for r in view_rename_hazards(catalog, views, "_src_").collect()]
+    assert got == [(2, 3, 1)]

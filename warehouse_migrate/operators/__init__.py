@@ -1,0 +1 @@
+"""DataFrame transformations: inventories, statements, rewrites, counts, comparisons, checks."""

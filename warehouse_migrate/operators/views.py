@@ -71,3 +71,33 @@ def view_depths(catalog: Catalog, max_rounds: int = 10_000) -> DataFrame:
     return views.select(F.col("view_id").alias("tbl_id")).join(known, "tbl_id", "left").select(
         "tbl_id", F.col("depth").cast("int")
     )
+
+
+def view_rename_hazards(catalog: Catalog, views: DataFrame, old_name: str) -> DataFrame:
+    """Views whose text holds the renamed fragment outside the names it references.
+
+    A migration renames every occurrence of ``old_name`` in view text. Occurrences inside the
+    backticked `db`.`tbl` references are intended (those objects are renamed too); any other
+    occurrence (a column name, an alias, a literal) would change the view's meaning.
+    ``views`` has ``tbl_id, db, tbl``.
+    """
+    if not old_name:
+        return views.select("tbl_id", "db", "tbl").limit(0).withColumns(
+            {"hits": F.lit(0).cast("long"), "hits_in_references": F.lit(0).cast("long")}
+        )
+    text = F.coalesce(F.col("view_expanded_text"), F.lit(""))
+    n = F.lit(len(old_name))
+
+    def occurrences(c):
+        return ((F.length(c) - F.length(F.replace(c, F.lit(old_name), F.lit("")))) / n).cast("long")
+
+    refs = F.regexp_extract_all(text, F.lit(QUALIFIED_REFERENCE), 0)
+    texts = catalog.ms_tbls.select("tbl_id", "view_expanded_text")
+    counted = views.select("tbl_id", "db", "tbl").join(texts, "tbl_id").select(
+        "tbl_id",
+        "db",
+        "tbl",
+        occurrences(text).alias("hits"),
+        F.aggregate(refs, F.lit(0).cast("long"), lambda acc, r: acc + occurrences(r)).alias("hits_in_references"),
+    )
+    return counted.filter(F.col("hits") > F.col("hits_in_references"))

@@ -194,3 +194,10 @@ def view_dependency_order(spark: SparkSession, snapshot_dir: str, settings: Migr
     depths = views.view_depths(cat)
     selected = inventory.table_inventory(cat, settings).select("tbl_id", "db", "tbl")
     return selected.join(depths, "tbl_id").select("tbl_id", "db", "tbl", "depth")
+
+
+def view_rename_hazards(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Kept views whose text the rename would change outside the names they reference."""
+    cat = read_catalog(spark, snapshot_dir)
+    kept_views = inventory.kept_tables(cat, settings).filter(F.col("tbl_type").isin(*inventory.VIEW_TYPES))
+    return views.view_rename_hazards(cat, kept_views, settings.old_name)

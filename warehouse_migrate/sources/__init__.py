@@ -1,0 +1 @@
+"""Readers and writers: catalog snapshots, warehouse tables and copies, reports and scripts."""
