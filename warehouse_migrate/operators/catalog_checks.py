@@ -315,3 +315,72 @@ def partition_name_mismatch(catalog: Catalog, tables: DataFrame, max_rows: int)
     expected = F.when(complete, F.array_join(F.transform("_pieces", lambda p: p["piece"]), "/"))
     out = grouped.select("part_id", "db", "tbl", "part_name", expected.alias("expected_name"))
     return out.filter(~F.col("part_name").eqNullSafe(F.col("expected_name")))
+
+
+def custom_table_locations(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame:
+    """Tables stored outside ``<database location>/<table name>``, the default layout.
+
+    Such tables must keep an explicit LOCATION on the target. Views have no location and are
+    not listed.
+    """
+    dbs = catalog.ms_dbs.select(F.col("name").alias("db"), F.col("db_location_uri").alias("db_location"))
+    with_locs = (
+        tables.select("tbl_id", "db", "tbl", "sd_id")
+        .join(bounded_broadcast(dbs, max_rows, catalog.row_count("ms_dbs")), "db")
+        .join(catalog.ms_sds.select("sd_id", "location"), "sd_id")
+        .filter(F.col("location").isNotNull())
+    )
+    standard = F.concat(strip_one_trailing_slash("db_location"), F.lit("/"), F.col("tbl"))
+    custom = ~strip_one_trailing_slash("location").eqNullSafe(standard)
+    return with_locs.filter(custom).select("tbl_id", "db", "tbl", "db_location", "location")
+
+
+def mixed_format_partitions(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame:
+    """Partitions whose input format or SerDe differs from their table's.
+
+    A copy or scan reads one format per table; partitions in another format need their own
+    read. Nulls compare equal.
+    """
+    sds = catalog.ms_sds.select("sd_id", "serde_id", "input_format")
+    serdes = catalog.ms_serdes.select("serde_id", "slib")
+    table_fmt = (
+        tables.select("tbl_id", "db", "tbl", "sd_id")
+        .join(sds, "sd_id", "left")
+        .join(serdes, "serde_id", "left")
+        .select("tbl_id", "db", "tbl", F.col("input_format").alias("table_format"), F.col("slib").alias("table_serde"))
+    )
+    parts = catalog.ms_partitions.select("part_id", "tbl_id", "sd_id").join(
+        bounded_broadcast(table_fmt, max_rows, catalog.row_count("ms_tbls")), "tbl_id"
+    )
+    located = parts.join(sds, "sd_id").join(bounded_broadcast(serdes, max_rows, catalog.row_count("ms_serdes")), "serde_id", "left")
+    differs = ~F.col("input_format").eqNullSafe(F.col("table_format")) | ~F.col("slib").eqNullSafe(F.col("table_serde"))
+    return located.filter(differs).select(
+        "part_id", "db", "tbl", "table_format", F.col("input_format").alias("partition_format"),
+        "table_serde", F.col("slib").alias("partition_serde"),
+    )
+
+
+def migration_size(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame:
+    """Per table: registered partitions and the row count and bytes its statistics record.
+
+    Statistics are the ``numRows`` and ``totalSize`` table properties (null when absent or not
+    a number); they size copies before any data is read.
+    """
+    ids = bounded_broadcast(tables.select("tbl_id"), max_rows, catalog.row_count("ms_tbls"))
+    params = catalog.ms_table_params.join(ids, "tbl_id", "left_semi").groupBy("tbl_id").agg(
+        F.max(F.when(F.col("param_key") == "numRows", F.col("param_value").try_cast("long"))).alias("num_rows"),
+        F.max(F.when(F.col("param_key") == "totalSize", F.col("param_value").try_cast("long"))).alias("total_bytes"),
+    )
+    parts = catalog.ms_partitions.join(ids, "tbl_id", "left_semi").groupBy("tbl_id").agg(
+        F.count(F.lit(1)).alias("n_partitions")
+    )
+    return (
+        tables.select("tbl_id", "db", "tbl", "tbl_type")
+        .join(parts, "tbl_id", "left")
+        .join(params, "tbl_id", "left")
+        .select(
+            "tbl_id", "db", "tbl", "tbl_type",
+            F.coalesce(F.col("n_partitions"), F.lit(0)).cast("long").alias("n_partitions"),
+            "num_rows", "total_bytes",
+        )
+    )

@@ -300,3 +300,21 @@ def migration_readiness(spark: SparkSession, snapshot_dir: str, settings: Migrat
     for k in BLOCKING_ISSUES:
         ready = ready & (F.col(k) == 0)
     return filled.withColumn("ready", ready)
+
+
+def custom_table_locations(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Kept tables stored outside their database's default folder."""
+    cat = read_catalog(spark, snapshot_dir)
+    return catalog_checks.custom_table_locations(cat, inventory.kept_tables(cat, settings), settings.broadcast_max_rows)
+
+
+def mixed_format_partitions(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Kept-table partitions stored in another format or SerDe than their table."""
+    cat = read_catalog(spark, snapshot_dir)
+    return catalog_checks.mixed_format_partitions(cat, inventory.kept_tables(cat, settings), settings.broadcast_max_rows)
+
+
+def migration_size(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Per kept table: partitions, recorded rows and bytes, to schedule the copies."""
+    cat = read_catalog(spark, snapshot_dir)
+    return catalog_checks.migration_size(cat, inventory.kept_tables(cat, settings), settings.broadcast_max_rows)
