@@ -29,6 +29,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> Data
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    # One offset row per partition of the sort: bounded by the partition count.
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.col("_off") + local + 1).cast("int")
     )

@@ -74,7 +74,7 @@ def count_drift_anomalies(
     per_table = both.groupBy("db", "tbl").agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("rel_gap", 0.5, ACCURACY).alias("_median")
     )
-    # One-row warehouse-wide baseline, attached through a constant key.
+    # One-row warehouse-wide baselines (global aggregates), attached through a constant key.
     overall = _with_constant_key(both.agg(F.percentile_approx("rel_gap", 0.5, ACCURACY).alias("_g_median")))
     med = _with_constant_key(both.join(per_table, ["db", "tbl"])).join(F.broadcast(overall), "_k")
     med = med.withColumn("_dev", F.abs(F.col("rel_gap") - F.col("_median"))).withColumn(

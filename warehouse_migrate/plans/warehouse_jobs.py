@@ -14,6 +14,7 @@ from warehouse_migrate.operators import content, counts, profiling
 from warehouse_migrate.operators.counts import WarehouseTable
 from warehouse_migrate.session import run_folder
 from warehouse_migrate.settings import MigrationSettings
+from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import replace_literal
 from warehouse_migrate.sources.catalog import read_catalog
 from warehouse_migrate.plans.validation import validate_warehouse
@@ -178,7 +179,8 @@ def catalog_partitions_of(spark: SparkSession, snapshot_dir: str, db: str, tbl:
         .join(cat.ms_dbs.filter(F.col("name") == db).select("db_id"), "db_id")
         .select("tbl_id")
     )
-    parts = cat.ms_partitions.join(F.broadcast(table), "tbl_id").select("part_id", "sd_id")
+    table = bounded_broadcast(table, DEFAULT.broadcast_max_rows, cat.row_count("ms_tbls"))
+    parts = cat.ms_partitions.join(table, "tbl_id").select("part_id", "sd_id")
     vals = cat.ms_partition_key_vals.filter(F.col("integer_idx") < len(keys)).join(
         parts.select("part_id"), "part_id", "left_semi"
     )
