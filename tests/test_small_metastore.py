@@ -4,6 +4,8 @@ custom locations, keys without partitions, renames inside values)."""
 import copy
 
 import pytest
+import os
+
 from small_metastore import ROWS, SETTINGS, write_snapshot
 
 from warehouse_migrate.plans import catalog_jobs, migration
@@ -111,3 +113,36 @@ def test_identifiers_that_need_backticks(spark, tmp_path):
     assert text["tbl-with-dash"] == "SHOW CREATE TABLE sales_src_db.`tbl-with-dash`;"
     assert text["o`k"] == "SHOW CREATE TABLE sales_src_db.`o``k`;"
     assert text["customer"] == "SHOW CREATE TABLE sales_src_db.customer;"
+
+
+def test_catalog_driven_validation(spark, snapshot, scratch_dir):
+    from warehouse_migrate.plans.validation import validate_migration
+    from warehouse_migrate.sources.catalog import read_catalog
+
+    # Made-up warehouse rows: orders lost one row of status 'O' on the target, events is
+    # complete, customer is missing on the target.
+    def rows(n, status):
+        return spark.createDataFrame([(i, status) for i in range(n)], "id long, status string")
+
+    source = {
+        ("sales_src_db", "customer"): spark.createDataFrame([(1,), (2,)], "id long"),
+        ("sales_src_db", "orders"): rows(3, "F").unionByName(rows(2, "O")),
+        ("sales_src_db", "v_customer"): spark.createDataFrame([(1,), (2,)], "id long"),
+        ("logs_src_db", "events"): spark.createDataFrame([("2024", "a")], "yr string, kind string"),
+        ("logs_src_db", "staging"): spark.createDataFrame([], "yr string"),
+    }
+    target = {
+        ("sales_dst_db", "orders"): rows(3, "F").unionByName(rows(1, "O")),
+        ("sales_dst_db", "v_customer"): spark.createDataFrame([(1,), (2,)], "id long"),
+        ("logs_dst_db", "events"): spark.createDataFrame([("2024", "a")], "yr string, kind string"),
+        ("logs_dst_db", "staging"): spark.createDataFrame([], "yr string"),
+    }
+    diff = validate_migration(
+        read_catalog(spark, snapshot), SETTINGS, lambda d, t: source.get((d, t)), lambda d, t: target.get((d, t)),
+        os.path.join(scratch_dir, "reports"),
+    )
+    got = {(r.db, r.tbl, r.part_spec, r.source_count, r.target_count, r.status) for r in diff.collect()}
+    assert got == {
+        ("sales_dst_db", "customer", None, 2, None, "missing_in_target"),
+        ("sales_dst_db", "orders", "status='O'", 2, 1, "count_mismatch"),
+    }

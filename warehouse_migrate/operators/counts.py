@@ -18,6 +18,7 @@ from warehouse_migrate.functions.ordering import with_position
 from warehouse_migrate.functions.text import partition_value, spec_from_columns
 
 COUNT_COLUMNS = ["db", "tbl", "part_spec", "row_count"]
+COUNT_REPORT_DDL = "db string, tbl string, part_spec string, row_count bigint"
 
 
 @dataclass

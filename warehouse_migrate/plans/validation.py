@@ -7,18 +7,21 @@ again. The content checks compare whole rows where counts cannot see a change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
-from warehouse_migrate.operators import counts, reconcile
+from warehouse_migrate.functions.text import partition_value
+from warehouse_migrate.operators import counts, inventory, reconcile
 from warehouse_migrate.operators.counts import WarehouseTable
 from warehouse_migrate.operators.profiling import partition_sizes
 from warehouse_migrate.session import checkpointed
 from warehouse_migrate.settings import MigrationSettings
+from warehouse_migrate.sources.catalog import Catalog
 from warehouse_migrate.sources.reports import read_count_report, write_count_report
 from warehouse_migrate.sources.warehouse import copy_table
-from warehouse_migrate.functions.text import partition_value
 
 
 def validate_warehouse(
@@ -47,6 +50,51 @@ def write_side_reports(source_counts: DataFrame, target_counts: DataFrame, repor
     both.write.mode("errorifexists").partitionBy("side").parquet(report_dir)
 
 
+Loader = Callable[[str, str], "DataFrame | None"]
+
+
+def catalog_tables(catalog: Catalog, settings: MigrationSettings, load: Loader, rename: bool = False) -> list[WarehouseTable]:
+    """The kept tables of the catalog as warehouse tables, with their partition keys.
+
+    One row per table (names and keys) is collected to name the scans; ``load(db, tbl)``
+    returns the table's rows, or None when the table does not exist (it is then left out,
+    and its counts show up as missing on that side). With ``rename`` the loader gets the
+    target names.
+    """
+    kept = inventory.kept_tables(catalog, settings)
+    keys = inventory.partition_key_lists(inventory.partitioned_tables(kept, catalog, settings)).select("tbl_id", "keys")
+    rows = kept.join(keys, "tbl_id", "left").select("db", "tbl", "keys").collect()
+    tables = []
+    for r in rows:
+        db, tbl = r.db, r.tbl
+        if rename:
+            db = db.replace(settings.old_name, settings.new_name)
+            tbl = tbl.replace(settings.old_name, settings.new_name)
+        df = load(db, tbl)
+        if df is not None:
+            tables.append(WarehouseTable(db, tbl, df, list(r["keys"] or [])))
+    return tables
+
+
+def validate_migration(
+    catalog: Catalog, settings: MigrationSettings, load_source: Loader, load_target: Loader, report_dir: str
+) -> DataFrame:
+    """Count every kept table of both warehouses (per partition where it has keys, whole
+    otherwise) and report the differences; empty means the migration arrived intact."""
+    source = catalog_tables(catalog, settings, load_source)
+    target = catalog_tables(catalog, settings, load_target, rename=True)
+    spark = catalog.spark
+    empty = spark.createDataFrame([], counts.COUNT_REPORT_DDL)
+    source_counts = counts.warehouse_counts(source) if source else empty
+    target_counts = counts.warehouse_counts(target) if target else empty
+    write_side_reports(source_counts, target_counts, report_dir)
+    return reconcile.count_diff(
+        read_count_report(spark, f"{report_dir}/side=source"),
+        read_count_report(spark, f"{report_dir}/side=target"),
+        settings,
+    )
+
+
 def count_in_batches(
     tables: list[WarehouseTable], batch_of: dict[tuple[str, str], int], report_dir: str
 ) -> DataFrame:
