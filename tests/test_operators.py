@@ -174,3 +174,14 @@ def test_global_positions_and_running_sums_match_a_sequential_scan(spark):
         acc += r[2]
         expected.append((i, acc))
     assert run == expected
+
+
+def test_spark_table_loader(spark):
+    from warehouse_migrate.plans.validation import spark_table_loader
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS loader_src_db")
+    spark.createDataFrame([(1,)], "id long").createOrReplaceTempView("ignored_view")
+    spark.sql("CREATE TABLE IF NOT EXISTS loader_src_db.t (id long) USING parquet")
+    load = spark_table_loader(spark)
+    assert load("loader_src_db", "t") is not None
+    assert load("loader_src_db", "absent") is None

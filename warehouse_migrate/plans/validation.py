@@ -53,6 +53,17 @@ def write_side_reports(source_counts: DataFrame, target_counts: DataFrame, repor
 Loader = Callable[[str, str], "DataFrame | None"]
 
 
+def spark_table_loader(spark) -> Loader:
+    """Load ``db.tbl`` from the session's catalog, or None when it does not exist."""
+    def load(db: str, tbl: str) -> DataFrame | None:
+        name = f"`{db.replace('`', '``')}`.`{tbl.replace('`', '``')}`"
+        if not spark.catalog.tableExists(name):
+            return None
+        return spark.table(name)
+
+    return load
+
+
 def catalog_tables(catalog: Catalog, settings: MigrationSettings, load: Loader, rename: bool = False) -> list[WarehouseTable]:
     """The kept tables of the catalog as warehouse tables, with their partition keys.
 
