@@ -185,3 +185,22 @@ def test_spark_table_loader(spark):
     load = spark_table_loader(spark)
     assert load("loader_src_db", "t") is not None
     assert load("loader_src_db", "absent") is None
+
+
+def test_fingerprints_tell_apart_null_positions(spark):
+    from warehouse_migrate.operators.content import partition_checksum_diff
+
+    schema = "k string, a string, b string, tags array<string>, s struct<x:string,y:string>"
+    base = [("p", "x", None, ["a", None], ("1", None))]
+    variants = [
+        [("p", None, "x", ["a", None], ("1", None))],
+        [("p", "x", None, [None, "a"], ("1", None))],
+        [("p", "x", None, ["a", ""], ("1", None))],
+        [("p", "x", None, ["a", None], (None, "1"))],
+        [("p", "x", None, ["a, null"], ("1", None))],
+    ]
+    src = spark.createDataFrame(base, schema)
+    assert partition_checksum_diff(src, spark.createDataFrame(base, schema), ["k"]).count() == 0
+    for v in variants:
+        got = partition_checksum_diff(src, spark.createDataFrame(v, schema), ["k"]).collect()
+        assert [r.status for r in got] == ["content_mismatch"], v

@@ -53,8 +53,10 @@ def row_level_diff(
 def _hash_inputs(c: Column, dtype: DataType) -> list[Column]:
     """Expressions whose hash tells apart values that Spark's hash would confuse.
 
-    Spark's hash skips nulls, so ``(null, 'a')`` and ``('a', null)`` would collide; a null flag
-    per value, per struct field and per list element keeps every position.
+    Spark's hash skips nulls, so ``(null, 'a')`` and ``('a', null)`` would collide. A null
+    flag per value and per struct field keeps those positions; a list or map also adds its
+    text form, where null elements print in place, so ``[a, null]`` and ``[null, a]`` differ.
+    All of it is built-in, code-generated expressions (no per-element lambdas).
     """
     flag = c.isNull()
     if isinstance(dtype, StructType):
@@ -62,10 +64,8 @@ def _hash_inputs(c: Column, dtype: DataType) -> list[Column]:
         for f in dtype.fields:
             out.extend(_hash_inputs(c[f.name], f.dataType))
         return out
-    if isinstance(dtype, ArrayType):
-        return [flag, F.size(c), c, F.transform(c, lambda x: x.isNull())]
-    if isinstance(dtype, MapType):
-        return [flag, F.map_entries(c)]
+    if isinstance(dtype, (ArrayType, MapType)):
+        return [flag, F.size(c), c, c.cast("string")]
     return [flag, c]
 
 
@@ -76,16 +76,31 @@ def row_fingerprint(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *inputs)
 
 
+# Bit ranges a 64-bit hash is cut into before summing, so each sum stays a plain long:
+# terms below 2^22 overflow only past 2^41 rows in one partition.
+HASH_CHUNKS = ((43, 21), (22, 21), (0, 22))
+
+
+def _chunk_sums(h: Column, name: str) -> list[Column]:
+    return [
+        F.sum(F.shiftrightunsigned(h, shift).bitwiseAND(F.lit((1 << bits) - 1))).alias(f"{name}_{shift}")
+        for shift, bits in HASH_CHUNKS
+    ]
+
+
+FINGERPRINT_COLUMNS = [f"{name}_{shift}" for name in ("_h1", "_h2") for shift, _ in HASH_CHUNKS]
+
+
 def partition_fingerprints(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per partition: row count and two order-independent sums of independent 64-bit row hashes."""
-    return df.select(
+    """Per partition: row count and order-independent sums of two independent 64-bit row
+    hashes, each summed in three bit ranges (exact long sums, no decimal arithmetic)."""
+    hashed = df.select(
         *[partition_value(k).alias(k) for k in keys],
         row_fingerprint(df, 17).alias("_h1"),
         row_fingerprint(df, 1_000_003).alias("_h2"),
-    ).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_h2"),
+    )
+    return hashed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("row_count"), *_chunk_sums(F.col("_h1"), "_h1"), *_chunk_sums(F.col("_h2"), "_h2")
     )
 
 
@@ -97,21 +112,19 @@ def partition_checksum_diff(source: DataFrame, target: DataFrame, keys: list[str
     different partitions agree on both sums with probability about 2^-128.
     """
     s = partition_fingerprints(source, keys).select(
-        *keys, F.col("row_count").alias("source_count"), F.col("_h1").alias("s1"), F.col("_h2").alias("s2")
+        *keys, F.col("row_count").alias("source_count"), *[F.col(c).alias(f"s{c}") for c in FINGERPRINT_COLUMNS]
     )
     t = partition_fingerprints(target, keys).select(
-        *keys, F.col("row_count").alias("target_count"), F.col("_h1").alias("t1"), F.col("_h2").alias("t2")
+        *keys, F.col("row_count").alias("target_count"), *[F.col(c).alias(f"t{c}") for c in FINGERPRINT_COLUMNS]
     )
     joined = s.join(t, keys, "full_outer")
+    differs = F.col("source_count") != F.col("target_count")
+    for c in FINGERPRINT_COLUMNS:
+        differs = differs | (F.col(f"s{c}") != F.col(f"t{c}"))
     status = (
         F.when(F.col("target_count").isNull(), F.lit("missing_in_target"))
         .when(F.col("source_count").isNull(), F.lit("missing_in_source"))
-        .when(
-            (F.col("source_count") != F.col("target_count"))
-            | (F.col("s1") != F.col("t1"))
-            | (F.col("s2") != F.col("t2")),
-            F.lit("content_mismatch"),
-        )
+        .when(differs, F.lit("content_mismatch"))
     )
     return joined.select(
         *keys, F.col("source_count").cast("long"), F.col("target_count").cast("long"), status.alias("status")
