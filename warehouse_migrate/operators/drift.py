@@ -54,10 +54,6 @@ def compared_keys(source: DataFrame, target: DataFrame, settings: MigrationSetti
     )
 
 
-def _with_constant_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
 def count_drift_anomalies(
     source: DataFrame,
     target: DataFrame,
@@ -74,15 +70,16 @@ def count_drift_anomalies(
     per_table = both.groupBy("db", "tbl").agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("rel_gap", 0.5, ACCURACY).alias("_median")
     )
-    # One-row warehouse-wide baselines (global aggregates), attached through a constant key.
-    overall = _with_constant_key(both.agg(F.percentile_approx("rel_gap", 0.5, ACCURACY).alias("_g_median")))
-    med = _with_constant_key(both.join(per_table, ["db", "tbl"])).join(F.broadcast(overall), "_k")
+    # The warehouse-wide baseline is two numbers, computed as global aggregates and passed
+    # back as literals.
+    g_median = both.agg(F.percentile_approx("rel_gap", 0.5, ACCURACY)).collect()[0][0]
+    med = both.join(per_table, ["db", "tbl"]).withColumn("_g_median", F.lit(g_median).cast("double"))
     med = med.withColumn("_dev", F.abs(F.col("rel_gap") - F.col("_median"))).withColumn(
         "_g_dev", F.abs(F.col("rel_gap") - F.col("_g_median"))
     )
     mads = med.groupBy("db", "tbl").agg(F.percentile_approx("_dev", 0.5, ACCURACY).alias("_mad"))
-    g_mad = _with_constant_key(med.agg(F.percentile_approx("_g_dev", 0.5, ACCURACY).alias("_g_mad")))
-    scored = med.join(mads, ["db", "tbl"]).join(F.broadcast(g_mad), "_k")
+    g_mad = med.agg(F.percentile_approx("_g_dev", 0.5, ACCURACY)).collect()[0][0]
+    scored = med.join(mads, ["db", "tbl"]).withColumn("_g_mad", F.lit(g_mad).cast("double"))
     own = F.col("_n") >= min_partitions
     expected = F.when(own, F.col("_median")).otherwise(F.col("_g_median"))
     spread = F.greatest(F.when(own, F.col("_mad")).otherwise(F.col("_g_mad")) * MAD_SCALE, F.lit(MIN_SPREAD))
