@@ -85,3 +85,22 @@ def test_partitions_per_day_count_late_arrivals(spark, sf001, scratch_dir):
     early.write.parquet(os.path.join(landing, "ms_partitions.parquet.b"))
     resumed = streaming_jobs.partitions_created_per_day(spark, landing, work_dir=work)
     assert_same(resumed, sf001, expected_sql("partitions_created_per_day"))
+
+
+def test_streamed_quarantine_equals_the_batch_quarantine(spark, sf001, scratch_dir):
+    from warehouse_migrate.operators import reconcile
+    from warehouse_migrate.plans import report_jobs
+    from warehouse_migrate.settings import MigrationSettings
+    from warehouse_migrate.sources.catalog import read_catalog
+
+    work = os.path.join(scratch_dir, "work")
+    streaming_jobs.streaming_count_reconcile(spark, sf001, work_dir=work)
+    streamed = spark.read.parquet(os.path.join(work, "quarantine"))
+    split = reconcile.split_count_lines(
+        report_jobs.read_count_lines(spark, sf001), reconcile.catalog_key_lists(read_catalog(spark, sf001)),
+        MigrationSettings(),
+    )
+    batch = reconcile.quarantined(split)
+    key = ["side", "file_name", "line_no", "reason"]
+    assert sorted(map(tuple, streamed.select(*key).collect())) == sorted(map(tuple, batch.select(*key).collect()))
+    assert batch.count() > 0
