@@ -146,3 +146,37 @@ def test_catalog_driven_validation(spark, snapshot, scratch_dir):
         ("sales_dst_db", "customer", None, 2, None, "missing_in_target"),
         ("sales_dst_db", "orders", "status='O'", 2, 1, "count_mismatch"),
     }
+
+
+def test_bucketed_table_ddl(spark, tmp_path):
+    from warehouse_migrate.plans import migration as plans
+
+    folder = write_snapshot(spark, str(tmp_path))
+    # Made-up storage for customer: 4 buckets on id, sorted by name descending.
+    spark.createDataFrame(
+        [(10, 1, 310, "customer", "MANAGED_TABLE", None, 0, None, None)],
+        "tbl_id bigint, db_id bigint, sd_id bigint, tbl_name string, tbl_type string, owner string, "
+        "create_time int, view_original_text string, view_expanded_text string",
+    ).write.parquet(os.path.join(folder, "extra_tbls.parquet"))
+    spark.createDataFrame(
+        [(310, None, None, "hdfs://old:8020/wh/c", None, None, False, 4)],
+        "sd_id bigint, cd_id bigint, serde_id bigint, location string, input_format string, "
+        "output_format string, is_compressed boolean, num_buckets int",
+    ).write.parquet(os.path.join(folder, "extra_sds.parquet"))
+    spark.createDataFrame([(310, 0, "id")], "sd_id bigint, integer_idx int, bucket_col_name string").write.parquet(
+        os.path.join(folder, "ms_bucketing_cols.parquet")
+    )
+    spark.createDataFrame([(310, 0, "name", 0)], "sd_id bigint, integer_idx int, column_name string, order int").write.parquet(
+        os.path.join(folder, "ms_sort_cols.parquet")
+    )
+    from warehouse_migrate.sources.catalog import Catalog
+
+    cat = Catalog(spark, folder)
+    cat._frames["ms_tbls"] = cat.relation("ms_tbls").filter("tbl_id <> 10").unionByName(
+        spark.read.parquet(os.path.join(folder, "extra_tbls.parquet"))
+    )
+    cat._frames["ms_sds"] = cat.relation("ms_sds").unionByName(spark.read.parquet(os.path.join(folder, "extra_sds.parquet")))
+    parts = plans.table_ddl.table_parts(cat, plans.inventory.kept_tables(cat, SETTINGS), SETTINGS.broadcast_max_rows)
+    ddl = {r.tbl: r.statement for r in plans.table_ddl.render_table_ddl(parts).collect()}
+    assert " CLUSTERED BY (`id`) SORTED BY (`name` DESC) INTO 4 BUCKETS" in ddl["customer"]
+    assert "CLUSTERED BY" not in ddl["orders"]

@@ -116,7 +116,31 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
             )
         )
     )
-    return base.join(columns, "cd_id", "left").join(keys, "tbl_id", "left").join(params, "tbl_id", "left")
+    out = base.join(columns, "cd_id", "left").join(keys, "tbl_id", "left").join(params, "tbl_id", "left")
+    sd_ids = bounded_broadcast(base.select("sd_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
+    bucketing = catalog.optional("ms_bucketing_cols")
+    if bucketing is not None:
+        buckets = bucketing.join(sd_ids, "sd_id", "left_semi").groupBy("sd_id").agg(
+            F.array_sort(F.collect_list(F.struct(F.col("integer_idx").alias("idx"), F.col("bucket_col_name").alias("name")))).alias(
+                "bucket_cols"
+            )
+        )
+        out = out.join(buckets, "sd_id", "left")
+    else:
+        out = out.withColumn("bucket_cols", F.lit(None).cast("array<struct<idx:int,name:string>>"))
+    sorting = catalog.optional("ms_sort_cols")
+    if sorting is not None:
+        sorts = sorting.join(sd_ids, "sd_id", "left_semi").groupBy("sd_id").agg(
+            F.array_sort(
+                F.collect_list(
+                    F.struct(F.col("integer_idx").alias("idx"), F.col("column_name").alias("name"), F.col("order").alias("order"))
+                )
+            ).alias("sort_cols")
+        )
+        out = out.join(sorts, "sd_id", "left")
+    else:
+        out = out.withColumn("sort_cols", F.lit(None).cast("array<struct<idx:int,name:string,order:int>>"))
+    return out
 
 
 def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity) -> DataFrame:
@@ -145,12 +169,39 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity) -> DataFram
     has_keys = F.coalesce(F.size("keys"), F.lit(0)) > 0
     has_props = F.coalesce(F.size(props), F.lit(0)) > 0
     has_comment = F.coalesce(F.size(comment), F.lit(0)) > 0
+    # Bucketed tables: CLUSTERED BY (...) [SORTED BY (... ASC|DESC)] INTO n BUCKETS, when the
+    # bucket columns are known (order 1 is ascending, 0 descending).
+    has_buckets = (F.coalesce(F.col("num_buckets"), F.lit(-1)) > 0) & (F.coalesce(F.size("bucket_cols"), F.lit(0)) > 0)
+    has_sorts = F.coalesce(F.size("sort_cols"), F.lit(0)) > 0
+    bucket_clause = F.concat(
+        F.lit(" CLUSTERED BY ("),
+        F.array_join(F.transform("bucket_cols", lambda b: _bt(b["name"])), ", "),
+        F.lit(")"),
+        clause(
+            has_sorts,
+            F.concat(
+                F.lit(" SORTED BY ("),
+                F.array_join(
+                    F.transform(
+                        "sort_cols",
+                        lambda c: F.concat(_bt(c["name"]), F.when(c["order"] == 0, F.lit(" DESC")).otherwise(F.lit(" ASC"))),
+                    ),
+                    ", ",
+                ),
+                F.lit(")"),
+            ),
+        ),
+        F.lit(" INTO "),
+        F.col("num_buckets").cast("string"),
+        F.lit(" BUCKETS"),
+    )
     table_stmt = F.concat(
         F.when(F.col("tbl_type") == "EXTERNAL_TABLE", F.lit("CREATE EXTERNAL TABLE ")).otherwise(F.lit("CREATE TABLE ")),
         name,
         clause(has_cols, F.concat(F.lit(" ("), _column_list(F.col("columns"), rewrite), F.lit(")"))),
         clause(has_comment, F.concat(F.lit(" COMMENT "), _quoted(rewrite(F.element_at(comment, 1)["v"])))),
         clause(has_keys, F.concat(F.lit(" PARTITIONED BY ("), _column_list(F.col("keys"), rewrite), F.lit(")"))),
+        clause(has_buckets, bucket_clause),
         clause(
             F.col("slib").isNotNull(), F.concat(F.lit(" ROW FORMAT SERDE "), _quoted(rewrite(F.col("slib"))))
         ),
