@@ -34,9 +34,11 @@ from warehouse_migrate.session import checkpointed
 
 LENGTH = 50
 GRAM = 24
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 #: Text per block of step 1 and of step 2 (where only a part of the text arrives).
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
+#: Documents that a task compares among themselves before it sends their contexts.
+CHUNK = 2500
 MAX_DOCUMENTS = 1_000_000
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 ENTRY = np.dtype([("anchor", np.uint32), ("context", np.uint64), ("document", np.uint32)])
@@ -80,14 +82,12 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
     """Per document and context what is known of it: ``gone`` (an earlier document has it) or not (others share its anchor)."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(i, CHUNK) for batch in batches for i in range(0, batch.num_rows, CHUNK)):
             keys, texts = batch.column(0).to_numpy(), batch.column(1)
             parts = []
             for i in np.argsort(keys, kind="stable").tolist():
                 anchor, context, _, _ = contexts(as_bytes(texts[i].as_py()))
                 parts.append((anchor, context, np.full(len(anchor), i, np.uint32)))
-            if not parts:
-                continue
             anchor, context, document = (np.concatenate(x) for x in zip(*parts, strict=True))
             # Documents come by key, so the first of equal contexts is the earliest.
             order = np.argsort(context, kind="stable")
