@@ -35,8 +35,10 @@ SIMILARITY = 80
 #: A shingle in this many documents counts as frequent. This affects speed, not results.
 FREQUENT = 64
 MOST_FREQUENT = 1_000_000
-CHUNK = 4_000_000
-BLOCK_ENTRIES = 2_000_000
+#: Documents that a task hashes at once, and shingles among which it looks for frequent ones.
+ROWS = 2000
+CHUNK = 1_500_000
+BLOCK_ENTRIES = 1_000_000
 MAX_FETCHED = 2_000_000
 
 
@@ -46,12 +48,18 @@ def prefix_length(n: np.ndarray | Column) -> np.ndarray | Column:
     return n - (F.floor(least) if isinstance(n, Column) else int(least)) + 1
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def survey(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``node``; and rows with ``frequent``, a shingle that a task saw ``times`` times."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for batch in batches:
+        for batch in sliced(batches):
             found = [shingles(body.as_py()) for body in batch.column(1)]
             sizes = [len(x) for x in found]
             yield record(doc_id=batch.column(0), n_shingles=sizes, node=[set_id(x) if len(x) else None for x in found])
@@ -78,7 +86,7 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
     """The matrix as rows (``shingle``, ``node``, ``n``), only first fifths and columns with more than one row."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows, seen = [], set()
             for body in batch.column(0):
                 found = shingles(body.as_py())
@@ -163,7 +171,7 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs of nodes whose whole sets reach the similarity."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             found = [shingles(body.as_py()) for body in batch.column(1)]
             # Rows that repeat a key may hold other texts.
             same = [i for i, (node, one) in enumerate(zip(batch.column(0).to_pylist(), found, strict=True)) if set_id(one) == node]
