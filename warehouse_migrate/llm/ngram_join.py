@@ -6,14 +6,16 @@ row per node and a column per shingle: its product with itself holds all overlap
 keep that product small without losing a link.
 
 * Only the first fifth of each row is multiplied, in one order of shingles for all rows. Linked
-  rows always share a column there. Frequent shingles come last in that order.
+  rows always share a column there. Frequent shingles come last in that order, the most frequent
+  at the very end.
 * Columns are dealt into blocks by their hash, and those with a single row are dropped there.
 * Overlaps are counted per pair over all shared columns, and a pair whose sizes cannot reach the
   similarity with that count is dropped. What remains is compared exactly.
 
 A group of many near copies is not multiplied out. First each row is compared with the leading
-row of its columns, which connects almost all of the group. After that only pairs whose rows are
-still in different components matter.
+row of its columns: the one with the largest part of its own columns shared, which is the copy
+nearest to all others. That connects almost all of the group. After that only pairs whose rows
+are still in different components matter.
 """
 
 from __future__ import annotations
@@ -83,7 +85,11 @@ def survey(docs: DataFrame) -> DataFrame:
 
 
 def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
-    """The matrix as rows (``shingle``, ``node``, ``n``), only first fifths and columns with more than one row."""
+    """The matrix as rows (``shingle``, ``node``, ``n``), only first fifths and columns with more than one row.
+
+    ``frequent`` holds the frequent shingles, the rarest first. ``central`` is the part of a row's
+    first fifth that is left.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -93,8 +99,10 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
                 if not len(found) or (node := set_id(found)) in seen:
                     continue
                 seen.add(node)
-                often = np.isin(found, frequent, assume_unique=True)
-                first = np.concatenate([found[~often], found[often]])[: prefix_length(len(found))]
+                at = np.searchsorted(by_hash, found)
+                often = by_hash[at] == found
+                last = frequent[np.sort(place[at[often]])]
+                first = np.concatenate([found[~often], last])[: prefix_length(len(found))]
                 rows.append((first, node, len(found)))
             if rows:
                 entries = np.empty(sum(len(r[0]) for r in rows), ENTRY)
@@ -125,11 +133,16 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
     def table(entries: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(entries["shingle"].view(np.int64)), pa.array(entries["node"]), pa.array(entries["n"].astype(np.int64))], ["shingle", "node", "n"])
 
+    place = np.argsort(frequent, kind="stable")
+    # The last entry is larger than any other, so that a search never runs over the end.
+    by_hash, place = np.append(frequent[place], np.uint64(2**64 - 1)), np.append(place, 0)
     schema = "shingle bigint, node bigint, n bigint"
     dealt = checkpointed(docs.select("text").mapInArrow(deal, "block int, entries binary"))
     rare = dealt.where("block >= 0").repartition(blocks, "block").select("entries").mapInArrow(share, schema)
     often = dealt.where("block < 0").select("entries").mapInArrow(unpack, schema)
-    return checkpointed(rare.unionByName(often).distinct())
+    matrix = checkpointed(rare.unionByName(often).distinct())
+    central = matrix.groupBy("node", "n").agg((F.count(F.lit(1)) / prefix_length(F.col("n"))).alias("central")).drop("n")
+    return checkpointed(matrix.join(central, "node"))
 
 
 ENTRY = np.dtype([("shingle", np.uint64), ("node", np.int64), ("n", np.uint32)])
@@ -207,19 +220,20 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = found.where("frequent IS NULL").select("doc_id", "n_shingles", "node")
     often = found.where("frequent IS NOT NULL").groupBy("frequent").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT)
     often = often.orderBy(F.desc("times"), "frequent").limit(MOST_FREQUENT).select("frequent").toPandas()["frequent"].to_numpy(np.int64)
-    frequent = np.sort(often.view(np.uint64))
+    frequent = often[::-1].copy().view(np.uint64)
     entries = rows.agg(F.sum(prefix_length(F.col("n_shingles")))).first()[0] or 0
     nodes = checkpointed(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     matrix = shared_columns(docs.where("doc_id IS NOT NULL"), frequent, int(entries) // BLOCK_ENTRIES + 1)
 
     links, components = None, None
-    for step in (F.min, F.max, None):
+    leaders = [F.struct("central", "node", "n", "component"), F.struct(F.round("central", 1), -F.col("node"), "node", "n", "component")]
+    for leader in (*leaders, None):
         if components is None:
             placed = matrix.withColumn("component", F.col("node"))
         else:
             placed = matrix.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         placed = checkpointed(placed)
-        pairs = leading_pairs(placed, step(F.struct("node", "n", "component"))) if step else remaining_pairs(placed)
+        pairs = leading_pairs(placed, F.max(leader)) if leader is not None else remaining_pairs(placed)
         more = linked(pairs, docs, nodes)
         links = links.unionByName(more) if links else more
         components = checkpointed(connected_components(links))
