@@ -101,7 +101,7 @@ def quality_features(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def log_gamma(x: Column) -> Column:
-    """ln Gamma(x) for x >= 1, by Stirling's series after a shift by 8 (error below 1e-11)."""
+    """ln Gamma(x) for x >= 1, by Stirling's series after a shift by 8 (absolute error below 1e-11 for small x)."""
     z = x + 8
     series = (z - 0.5) * F.ln(z) - z + 0.5 * log(2 * pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
     shift = F.lit(0.0)

@@ -74,7 +74,7 @@ def copies_per_weight(sized: DataFrame, targets: DataFrame, most: float) -> Data
 
 
 def expected_copies(size: Column, rate: Column, most: float) -> Column:
-    return F.least(F.lit(float(most)), rate * inclusion_weight(length_class(size)))
+    return F.when(size > 0, F.least(F.lit(float(most)), rate * inclusion_weight(length_class(size)))).otherwise(F.lit(0.0))
 
 
 def pareto_rank(key: Column, share: Column, seed: int) -> Column:
@@ -146,7 +146,7 @@ def mixed(
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` (0 to ``most``) of each document.
 
-    Null and blank texts have size 0 and are never repeated; a null source is a source. Rows that
+    Null and blank texts have size 0 and are never taken; a null source is a source. Rows that
     share a key are taken or left together. Columns of ``docs`` with the added names are replaced.
     """
     added = ("size", "source_size", "target", "copies", "rate", "cut", "_sure", "_rank", "_source")
