@@ -87,8 +87,8 @@ def survey(docs: DataFrame) -> DataFrame:
 def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
     """The matrix as rows (``shingle``, ``node``, ``n``), only first fifths and columns with more than one row.
 
-    ``frequent`` holds the frequent shingles, the rarest first. ``central`` is the part of a row's
-    first fifth that is left.
+    ``frequent`` holds the frequent shingles, the rarest first. ``held`` is how many
+    columns of the row are left.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +141,7 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
     rare = dealt.where("block >= 0").repartition(blocks, "block").select("entries").mapInArrow(share, schema)
     often = dealt.where("block < 0").select("entries").mapInArrow(unpack, schema)
     matrix = checkpointed(rare.unionByName(often).distinct())
-    central = matrix.groupBy("node", "n").agg((F.count(F.lit(1)) / prefix_length(F.col("n"))).alias("central")).drop("n")
-    return checkpointed(matrix.join(central, "node"))
+    return checkpointed(matrix.join(matrix.groupBy("node").agg(F.count(F.lit(1)).alias("held")), "node"))
 
 
 ENTRY = np.dtype([("shingle", np.uint64), ("node", np.int64), ("n", np.uint32)])
@@ -173,9 +172,11 @@ def remaining_pairs(matrix: DataFrame) -> DataFrame:
     """All pairs from different components that their shared columns and sizes allow to be linked."""
     mixed = matrix.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
     rows = matrix.join(mixed, "shingle", "left_semi")
-    a = rows.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    b = rows.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    met = a.join(b, "shingle").where((F.col("c_a") < F.col("c_b")) & sizes_fit(F.col("n_a"), F.col("n_b")))
+    a = rows.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("held").alias("held_a"), F.col("component").alias("c_a"))
+    b = rows.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("held").alias("held_b"), F.col("component").alias("c_b"))
+    # No pair shares more columns than either of its rows holds.
+    hopeful = sizes_fit(F.col("n_a"), F.col("n_b")) & reachable(F.least("held_a", "held_b"), F.col("n_a"), F.col("n_b"))
+    met = a.join(b, "shingle").where((F.col("c_a") < F.col("c_b")) & hopeful)
     counted = met.groupBy("a", "n_a", "b", "n_b").agg(F.count(F.lit(1)).alias("shared"))
     return counted.where(reachable(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
@@ -226,8 +227,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     matrix = shared_columns(docs.where("doc_id IS NOT NULL"), frequent, int(entries) // BLOCK_ENTRIES + 1)
 
     links, components = None, None
-    leaders = [F.struct("central", "node", "n", "component"), F.struct(F.round("central", 1), -F.col("node"), "node", "n", "component")]
-    for leader in (*leaders, None):
+    central = (F.col("held") / prefix_length(F.col("n"))).alias("central")
+    for leader in (F.struct(central, "node", "n", "component"), None):
         if components is None:
             placed = matrix.withColumn("component", F.col("node"))
         else:

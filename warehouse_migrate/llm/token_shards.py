@@ -26,6 +26,8 @@ from warehouse_migrate.llm.tokens import encode
 
 SHARD_TOKENS = 1 << 20
 SLOTS = 1 << 16
+#: Sweeps end when one shortens the shard by less than this part.
+GAIN = 0.02
 MAX_SHARDS = 1_000_000
 SHARD_SCHEMA = (
     "keys array<bigint>, lengths array<bigint>, symbols_per_document array<bigint>, n_tokens bigint, "
@@ -56,8 +58,8 @@ def rule_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     return sizes
 
 
-def compress(ids: np.ndarray, last: np.ndarray, rounds: int = 6, least: int = 16) -> Grammar:
-    """Replace pairs that occur ``least`` times or more, the most frequent first, in ``rounds`` sweeps.
+def compress(ids: np.ndarray, last: np.ndarray, rounds: int = 20, least: int = 16) -> Grammar:
+    """Replace pairs that occur ``least`` times or more, the most frequent first, in up to ``rounds`` sweeps.
 
     ``last`` marks the last id of each document; no pair spans two documents. A sweep replaces
     many pairs at once: each gets a slot in a small hash table, the more frequent one keeping it.
@@ -82,7 +84,10 @@ def compress(ids: np.ndarray, last: np.ndarray, rounds: int = 6, least: int = 16
         run = np.concatenate([[True], np.diff(at) != 1])
         begins = np.flatnonzero(run)
         at = at[(np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))) % 2 == 0]
-        used, rule = np.unique(pairs[at], return_inverse=True)
+        taken = slot(pairs[at])
+        present = np.zeros(SLOTS, bool)
+        present[taken] = True
+        used, rule = table[present], (np.cumsum(present) - 1)[taken]
         rules.append(np.stack([used >> 32, used & 0xFFFFFFFF], axis=1))
         symbols[at] = first + count + rule
         last = last.copy()
@@ -91,11 +96,13 @@ def compress(ids: np.ndarray, last: np.ndarray, rounds: int = 6, least: int = 16
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
         count += len(used)
+        if len(at) < GAIN * len(keep):
+            break
     return Grammar(symbols.astype("<u4"), last, np.concatenate(rules or [np.zeros((0, 2), np.int64)]).astype("<u4"), first)
 
 
 def slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).view(np.int64)
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
