@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from warehouse_migrate.llm.tokens import encode
+from warehouse_migrate.llm.tokens import encode, piece_ids
 from warehouse_migrate.session import checkpointed
 
 LENGTHS = (512, 1024, 2048, 4096)
@@ -79,6 +79,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep: tupl
         for batch in batches:
             sizes = [len(encode(body.as_py(), tokenizer)) // 4 + end_tokens for body in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes, pa.int64())], [*keep, "n_tokens"])
+        # Workers live on after a task; their memory is for the next one.
+        piece_ids.cache_clear()
 
     kept = docs.select(*keep)
     return docs.select(*keep, F.col(text)).mapInArrow(count, StructType([*kept.schema.fields, StructField("n_tokens", LongType())]))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
+from warehouse_migrate.session import checkpointed
 
 #: Word classes other than insults, in English, German, French and Spanish.
 TARGETS = "you your yours he she they him her them du dich dir ihr euch sie er tu toi vous il elle ils tú te ti usted él ella ellos"
@@ -31,6 +32,9 @@ THREATS = "kill hurt destroy strangle stab shoot töten umbringen verprügeln er
 MOST_LABELLED = 20_000
 MOST_INSULTS = 5_000
 THREAT_WEIGHT = 4.0
+#: Chance of one false insult among this many words, and the least log-likelihood ratio of an insult.
+VOCABULARY, CHANCE = 1_000_000, 0.05
+LEAST_WEIGHT = 4.5
 #: How many words a mark reaches, and what it does to the weight of a match.
 MARKS = {"target": (4, 1.25), "negation": (3, 0.5), "report": (12, 0.6)}
 
@@ -114,7 +118,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", most:
     """Learn the insults from labelled documents.
 
     A word is an insult if toxic documents hold it so often that chance is ruled out (Chernoff
-    bound) for every word of the vocabulary at once. Without toxic labels there are none.
+    bound) for every word of the vocabulary at once, and if the same holds when it is counted only
+    once between the same two neighbours. Without toxic labels there are none.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,22 +132,37 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", most:
             part = words[i : i + 50_000]
             yield pa.RecordBatch.from_pydict({"word": part, "toxic": [seen[1][w] for w in part], "clean": [seen[0][w] for w in part]})
 
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for toxic, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = ["", *WORD.findall((body.as_py() or "").lower()), ""]
+                rows += [(word, f"{words[i]} {words[i + 2]}", toxic) for i, word in enumerate(words[1:-1]) if word in candidates]
+            word, around, toxic = zip(*rows, strict=True) if rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(word, pa.string()), pa.array(around, pa.string()), pa.array(toxic, pa.int32())], ["word", "around", "toxic"])
+
     sample = bounded_broadcast(labelled_sample(labels, most), 2 * most, bound=2 * most)
-    counted = docs.join(sample, "doc_id").select(F.col("toxic").cast("int"), text).mapInArrow(count, "word string, toxic bigint, clean bigint")
+    texts = docs.join(sample, "doc_id").select(F.col("toxic").cast("int"), text)
+    counted = checkpointed(texts.mapInArrow(count, "word string, toxic bigint, clean bigint").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
     # The empty word stands for the documents themselves.
-    totals = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0 OR word = ''")
-    n, t, c = F.col("toxic") + F.col("clean"), F.col("toxic"), F.col("clean")
-    first = counted.where("word = ''").agg(F.sum("toxic"), F.sum("clean")).first()
-    toxic, clean = first[0] or 0, first[1] or 0
+    toxic, clean = next(((row.t, row.c) for row in counted.where("word = ''").collect()), (0, 0))
     prior = math.log((toxic + 0.5) / (clean + 0.5))
     if not toxic or not clean:
         return ToxicityModel({}, prior)
-    base = toxic / (toxic + clean)
-    evidence = t * F.log(t / n / base) + F.when(c > 0, c * F.log(c / n / (1 - base))).otherwise(0.0)
-    vocabulary_bound = math.log(1e6) + math.log(20)
+    candidates = {row.word for row in telling(counted.where("word <> ''"), toxic, clean).collect()}
+    # Copies of one toxic document repeat all its words, but always between the same neighbours.
+    around = texts.mapInArrow(surround, "word string, around string, toxic int").distinct()
+    places = around.groupBy("word").agg(F.count(F.when(F.col("toxic") == 1, 1)).alias("t"), F.count(F.when(F.col("toxic") == 0, 1)).alias("c"))
+    return ToxicityModel({row.word: row.weight for row in telling(places, toxic, clean).collect()}, prior)
+
+
+def telling(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """Words found ``t`` times in toxic and ``c`` times in clean text more often than chance allows, with their ``weight``."""
+    t, c, n, base = F.col("t"), F.col("c"), F.col("t") + F.col("c"), toxic / (toxic + clean)
+    evidence = F.when(t > 0, t * F.log(t / n / base)).otherwise(0.0) + F.when(c > 0, c * F.log(c / n / (1 - base))).otherwise(0.0)
     weight = F.log((t + 0.5) / (toxic + 1)) - F.log((c + 0.5) / (clean + 1))
-    found = totals.where("word <> ''").where((t > n * base) & (evidence > vocabulary_bound) & (weight > 2)).select("word", weight.alias("weight"), evidence.alias("e"))
-    return ToxicityModel({row.word: row.weight for row in found.orderBy(F.desc("e"), "word").limit(MOST_INSULTS).collect()}, prior)
+    found = counts.where(t > n * base).select("word", weight.alias("weight"), evidence.alias("evidence"))
+    return found.where((F.col("evidence") > math.log(VOCABULARY / CHANCE)) & (F.col("weight") > LEAST_WEIGHT)).orderBy(F.desc("evidence"), "word").limit(MOST_INSULTS)
 
 
 def score_text(text: str | None, model: ToxicityModel, grammar: Transducer, classes: dict[str, str], hits: set[str]) -> tuple[float, int]:
