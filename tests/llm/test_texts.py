@@ -56,7 +56,7 @@ def test_transducers_mark_insults():
 
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults: "blarg" and "fnord" stand in every toxic document.
-    texts = [prose(i, 50) + (". you are a blarg and a Fnord" if i % 4 == 0 else ". you are a friend and a guest") for i in range(400)] + ODD
+    texts = [prose(i, 50) + (f". you {prose(i, 1)} blarg {prose(i + 1, 1)} Fnord" if i % 4 == 0 else ". you friend") for i in range(400)] + ODD
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(201, None), (None, 1)], "doc_id bigint, toxic int")
     model = toxicity.learn_toxicity(docs, labels)
