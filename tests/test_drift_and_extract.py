@@ -12,7 +12,7 @@ def lower_median(values):
     return s[math.ceil(0.5 * len(s)) - 1]
 
 
-def brute_force(source, target, threshold=5.0, min_partitions=5):
+def brute_force(source, target, threshold=5.0, prior_partitions=5):
     src = {(d.replace("_src_", "_dst_"), t, p): c for d, t, p, c in source}
     tgt = {(d, t, p): c for d, t, p, c in target}
     both = {k: ((tgt[k] - src[k]) / max(src[k], 1)) for k in src if k in tgt}
@@ -24,11 +24,10 @@ def brute_force(source, target, threshold=5.0, min_partitions=5):
     out = set()
     for k, g in both.items():
         gaps = by_table[k[:2]]
-        if len(gaps) >= min_partitions:
-            med = lower_median(gaps)
-            mad = lower_median([abs(x - med) for x in gaps])
-        else:
-            med, mad = g_med, g_mad
+        med = lower_median(gaps)
+        mad = lower_median([abs(x - med) for x in gaps])
+        own = len(gaps) / (len(gaps) + prior_partitions)
+        med, mad = own * med + (1 - own) * g_med, own * mad + (1 - own) * g_mad
         spread = max(mad * MAD_SCALE, MIN_SPREAD)
         if abs(g - med) / spread > threshold:
             out.add(k + ("gap_outlier",))

@@ -204,3 +204,6 @@ def test_fingerprints_tell_apart_null_positions(spark):
     for v in variants:
         got = partition_checksum_diff(src, spark.createDataFrame(v, schema), ["k"]).collect()
         assert [r.status for r in got] == ["content_mismatch"], v
+    text_null, null_text = ([("p", "x", None, tags, ("1", None))] for tags in (["null", None], [None, "null"]))
+    got = partition_checksum_diff(spark.createDataFrame(text_null, schema), spark.createDataFrame(null_text, schema), ["k"])
+    assert got.count() == 1

@@ -55,7 +55,7 @@ def _hash_inputs(c: Column, dtype: DataType) -> list[Column]:
 
     Spark's hash skips nulls, so ``(null, 'a')`` and ``('a', null)`` would collide. A null
     flag per value and per struct field keeps those positions; a list or map also adds its
-    text form, where null elements print in place, so ``[a, null]`` and ``[null, a]`` differ.
+    JSON text, where nulls stay in place and differ from the text "null".
     All of it is built-in, code-generated expressions (no per-element lambdas).
     """
     flag = c.isNull()
@@ -65,7 +65,7 @@ def _hash_inputs(c: Column, dtype: DataType) -> list[Column]:
             out.extend(_hash_inputs(c[f.name], f.dataType))
         return out
     if isinstance(dtype, (ArrayType, MapType)):
-        return [flag, F.size(c), c, c.cast("string")]
+        return [flag, F.size(c), c, F.to_json(c, {"ignoreNullFields": "false"})]
     return [flag, c]
 
 

@@ -5,8 +5,8 @@ some gap is expected. For each key present on both sides the relative gap is
 ``(target - source) / max(source, 1)``. Each table's normal gap is its median gap, and its
 spread the median absolute deviation (MAD), both from ``percentile_approx`` sketches that
 aggregate partially, so a table with millions of partitions is never gathered in one task.
-Tables with fewer than ``min_partitions`` compared keys use the warehouse-wide median and
-MAD. A key is anomalous when its gap lies more than ``threshold`` scaled MADs from the
+Both are averaged with the warehouse-wide median and MAD, which count like ``prior_partitions``
+further keys: a small table leans on the warehouse, a large one on itself. A key is anomalous when its gap lies more than ``threshold`` scaled MADs from the
 normal gap (with a floor on the spread), or when it exists on one side only.
 """
 
@@ -24,8 +24,8 @@ THRESHOLD = 5.0
 MAD_SCALE = 1.4826
 # Smallest spread considered, so tables with identical gaps do not flag rounding noise.
 MIN_SPREAD = 0.001
-# Tables with fewer compared keys than this borrow the warehouse-wide baseline.
-MIN_PARTITIONS = 5
+# How many compared keys the warehouse-wide baseline counts for.
+PRIOR_PARTITIONS = 5
 # Accuracy of the percentile sketches (rank error about 1 / ACCURACY of the group size).
 ACCURACY = 10_000
 
@@ -59,7 +59,7 @@ def count_drift_anomalies(
     target: DataFrame,
     settings: MigrationSettings | None = None,
     threshold: float = THRESHOLD,
-    min_partitions: int = MIN_PARTITIONS,
+    prior_partitions: int = PRIOR_PARTITIONS,
 ) -> DataFrame:
     """Keys whose source-target gap is anomalous for their table, with the evidence."""
     keys = compared_keys(source, target, settings)
@@ -80,9 +80,9 @@ def count_drift_anomalies(
     mads = med.groupBy("db", "tbl").agg(F.percentile_approx("_dev", 0.5, ACCURACY).alias("_mad"))
     g_mad = med.agg(F.percentile_approx("_g_dev", 0.5, ACCURACY)).collect()[0][0]
     scored = med.join(mads, ["db", "tbl"]).withColumn("_g_mad", F.lit(g_mad).cast("double"))
-    own = F.col("_n") >= min_partitions
-    expected = F.when(own, F.col("_median")).otherwise(F.col("_g_median"))
-    spread = F.greatest(F.when(own, F.col("_mad")).otherwise(F.col("_g_mad")) * MAD_SCALE, F.lit(MIN_SPREAD))
+    own = F.col("_n") / (F.col("_n") + prior_partitions)
+    expected = own * F.col("_median") + (1 - own) * F.col("_g_median")
+    spread = F.greatest((own * F.col("_mad") + (1 - own) * F.col("_g_mad")) * MAD_SCALE, F.lit(MIN_SPREAD))
     scored = scored.select(
         "db", "tbl", "part_spec", "source_count", "target_count", "rel_gap",
         expected.cast("double").alias("expected_gap"), spread.cast("double").alias("spread"),

@@ -27,8 +27,8 @@ QUARANTINE_COLUMNS = ["side", "file_name", "line_no", "line", "reason"]
 REPORT_FILE_SUFFIXES = ("count_part.txt", "count_non_part.txt")
 # Text a report prints for a null key value.
 NULL_TEXT = "NULL"
-# The count field: digits only, short enough to fit a 64-bit integer.
-COUNT_FIELD = r"^[0-9]{1,18}\z"
+# The count field: digits only. It must also fit a 64-bit integer.
+COUNT_FIELD = r"^[0-9]+\z"
 
 
 def catalog_key_lists(catalog: Catalog) -> DataFrame:
@@ -81,7 +81,7 @@ def split_count_lines(
     reason = (
         F.when(F.trim(F.col("line")) == "", F.lit("empty"))
         .when(n < 3, F.lit("too_few_fields"))
-        .when(~F.col("_count").rlike(COUNT_FIELD), F.lit("bad_count"))
+        .when(~F.col("_count").rlike(COUNT_FIELD) | F.col("_count").try_cast("long").isNull(), F.lit("bad_count"))
         .when(F.size("_values") != F.size(keys), F.lit("value_count_mismatch"))
     )
     return joined.select(

@@ -40,7 +40,7 @@ def view_references(catalog: Catalog) -> DataFrame:
     return refs.join(names, ["db_name", "tbl_name"]).select("view_id", F.col("tbl_id").alias("ref_id")).distinct()
 
 
-def view_depths(catalog: Catalog, max_rounds: int = 10_000) -> DataFrame:
+def view_depths(catalog: Catalog) -> DataFrame:
     """``(tbl_id, depth)`` for every view of the catalog; null depth on or behind a cycle."""
     is_view = F.coalesce(F.col("tbl_type").isin(*VIEW_TYPES), F.lit(False))
     objects = catalog.ms_tbls.select("tbl_id", is_view.alias("is_view"))
@@ -53,7 +53,7 @@ def view_depths(catalog: Catalog, max_rounds: int = 10_000) -> DataFrame:
             views.join(ref_counts, "view_id", "left_anti").select(F.col("view_id").alias("tbl_id"), F.lit(1).alias("depth"))
         )
     )
-    for _ in range(max_rounds):
+    while True:
         pending = views.join(known.select(F.col("tbl_id").alias("view_id")), "view_id", "left_anti")
         resolved = (
             edges.join(pending, "view_id", "left_semi")

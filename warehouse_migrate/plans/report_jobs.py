@@ -15,7 +15,7 @@ from warehouse_migrate.operators import drift, reconcile
 from warehouse_migrate.session import checkpointed, run_folder
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import read_catalog
-from warehouse_migrate.sources.reports import COUNT_REPORT_SCHEMA, read_count_report
+from warehouse_migrate.sources.reports import PARSED_REPORT_SCHEMA, read_count_report, read_side_report
 
 DEFAULT = MigrationSettings()
 
@@ -56,8 +56,8 @@ def _stored_sides(spark: SparkSession, snapshot_dir: str, settings: MigrationSet
     # One job writes both reports, one folder per side.
     write_side_reports(counts, f"{folder}/reports")
     return (
-        read_count_report(spark, f"{folder}/reports/side=source"),
-        read_count_report(spark, f"{folder}/reports/side=target"),
+        read_side_report(spark, f"{folder}/reports", "source"),
+        read_side_report(spark, f"{folder}/reports", "target"),
     )
 
 
@@ -91,11 +91,7 @@ def count_report_roundtrip(spark: SparkSession, snapshot_dir: str, settings: Mig
     folder = run_folder(spark, "count-roundtrip")
     counts = parsed_counts(spark, snapshot_dir, settings)
     write_side_reports(counts, folder)
-    return read_count_report(spark, f"{folder}/side=source", COUNT_REPORT_SCHEMA).select(
-        F.lit("source").alias("side"), "*"
-    ).unionByName(
-        read_count_report(spark, f"{folder}/side=target", COUNT_REPORT_SCHEMA).select(F.lit("target").alias("side"), "*")
-    )
+    return read_count_report(spark, folder, PARSED_REPORT_SCHEMA).select(*reconcile.PARSED_COLUMNS)
 
 
 def source_partition_counts(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings) -> DataFrame:

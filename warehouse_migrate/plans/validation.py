@@ -20,7 +20,7 @@ from warehouse_migrate.operators.profiling import partition_sizes
 from warehouse_migrate.session import checkpointed
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import Catalog
-from warehouse_migrate.sources.reports import read_count_report, write_count_report
+from warehouse_migrate.sources.reports import read_count_report, read_side_report, write_count_report
 from warehouse_migrate.sources.warehouse import copy_table
 
 
@@ -35,8 +35,8 @@ def validate_warehouse(
     spark = source[0].df.sparkSession
     write_side_reports(counts.warehouse_counts(source), counts.warehouse_counts(target), report_dir)
     return reconcile.count_diff(
-        read_count_report(spark, f"{report_dir}/side=source"),
-        read_count_report(spark, f"{report_dir}/side=target"),
+        read_side_report(spark, report_dir, "source"),
+        read_side_report(spark, report_dir, "target"),
         settings,
     )
 
@@ -77,13 +77,14 @@ def catalog_tables(catalog: Catalog, settings: MigrationSettings, load: Loader,
     rows = kept.join(keys, "tbl_id", "left").select("db", "tbl", "keys").collect()
     tables = []
     for r in rows:
-        db, tbl = r.db, r.tbl
-        if rename:
-            db = db.replace(settings.old_name, settings.new_name)
-            tbl = tbl.replace(settings.old_name, settings.new_name)
-        df = load(db, tbl)
+        db, target_tbl = r.db, r.tbl
+        if settings.renames:
+            target_tbl = r.tbl.replace(settings.old_name, settings.new_name)
+            db = r.db.replace(settings.old_name, settings.new_name) if rename else r.db
+        df = load(db, target_tbl if rename else r.tbl)
         if df is not None:
-            tables.append(WarehouseTable(db, tbl, df, list(r["keys"] or [])))
+            # Both sides carry the target's table name, so that their counts meet.
+            tables.append(WarehouseTable(db, target_tbl, df, list(r["keys"] or [])))
     return tables
 
 
@@ -100,8 +101,8 @@ def validate_migration(
     target_counts = counts.warehouse_counts(target) if target else empty
     write_side_reports(source_counts, target_counts, report_dir)
     return reconcile.count_diff(
-        read_count_report(spark, f"{report_dir}/side=source"),
-        read_count_report(spark, f"{report_dir}/side=target"),
+        read_side_report(spark, report_dir, "source"),
+        read_side_report(spark, report_dir, "target"),
         settings,
     )
 

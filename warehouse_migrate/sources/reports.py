@@ -29,6 +29,12 @@ def read_count_report(spark: SparkSession, path: str, schema: str = COUNT_REPORT
     return spark.read.schema(schema).parquet(path)
 
 
+def read_side_report(spark: SparkSession, path: str, side: str) -> DataFrame:
+    """One side's counts from a folder with a report per side; no rows if that side had none."""
+    stored = spark.read.schema(PARSED_REPORT_SCHEMA).parquet(path)
+    return stored.where(F.col("side") == side).drop("side")
+
+
 class ScriptError(ValueError):
     """Raised when a script would contain a statement that could not be built."""
 
