@@ -36,7 +36,7 @@ LENGTH = 50
 GRAM = 24
 SHARD_BYTES = 1 << 20
 #: Text per block of step 1 and of step 2 (where only a part of the text arrives).
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Documents that a task compares among themselves before it sends their contexts.
 CHUNK = 2500
 MAX_DOCUMENTS = 1_000_000
