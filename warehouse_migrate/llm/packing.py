@@ -80,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep: tupl
             sizes = [len(encode(body.as_py(), tokenizer)) // 4 + end_tokens for body in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes, pa.int64())], [*keep, "n_tokens"])
         # Workers live on after a task; their memory is for the next one.
-        piece_ids.cache_clear()
+        piece_ids(tokenizer).clear()
 
     kept = docs.select(*keep)
     return docs.select(*keep, F.col(text)).mapInArrow(count, StructType([*kept.schema.fields, StructField("n_tokens", LongType())]))
