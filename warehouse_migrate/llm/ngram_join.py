@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
+from warehouse_migrate.llm.blocks import by_block, dealt_into
 from warehouse_migrate.llm.components import connected_components
 from warehouse_migrate.llm.shingles import set_id, shingles
 from warehouse_migrate.session import checkpointed
@@ -40,7 +41,7 @@ MOST_FREQUENT = 1_000_000
 #: Documents that a task hashes at once, and shingles among which it looks for frequent ones.
 ROWS = 2000
 CHUNK = 1_500_000
-BLOCK_ENTRIES = 1_000_000
+BLOCK_ENTRIES = 500_000
 MAX_FETCHED = 2_000_000
 
 
@@ -117,11 +118,10 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "entries"])
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = np.frombuffer(b"".join(part.as_py() for batch in batches for part in batch.column(0)), ENTRY)
-        order = np.argsort(entries["shingle"], kind="stable")
-        entries = entries[order]
-        starts = np.flatnonzero(np.diff(entries["shingle"], prepend=~entries["shingle"][:1]))
-        if len(entries):
+        for block in by_block(batches):
+            entries = np.frombuffer(b"".join(part.as_py() for batch in block for part in batch.column(1)), ENTRY)
+            entries = entries[np.argsort(entries["shingle"], kind="stable")]
+            starts = np.flatnonzero(np.diff(entries["shingle"], prepend=~entries["shingle"][:1]))
             several = np.minimum.reduceat(entries["node"], starts) != np.maximum.reduceat(entries["node"], starts)
             yield table(entries[np.repeat(several, np.diff(np.append(starts, len(entries))))])
 
@@ -138,7 +138,7 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
     by_hash, place = np.append(frequent[place], np.uint64(2**64 - 1)), np.append(place, 0)
     schema = "shingle bigint, node bigint, n bigint"
     dealt = checkpointed(docs.select("text").mapInArrow(deal, "block int, entries binary"))
-    rare = dealt.where("block >= 0").repartition(blocks, "block").select("entries").mapInArrow(share, schema)
+    rare = dealt_into(dealt.where("block >= 0"), blocks).mapInArrow(share, schema)
     often = dealt.where("block < 0").select("entries").mapInArrow(unpack, schema)
     matrix = checkpointed(rare.unionByName(often).distinct())
     return checkpointed(matrix.join(matrix.groupBy("node").agg(F.count(F.lit(1)).alias("held")), "node"))

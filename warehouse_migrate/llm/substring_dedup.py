@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
+from warehouse_migrate.llm.blocks import by_block, dealt_into
 from warehouse_migrate.llm.shingles import BASE, BYTE_VALUES, mixed, powers
 from warehouse_migrate.llm.suffixes import common_prefixes, suffix_array
 from warehouse_migrate.session import checkpointed
@@ -109,7 +110,7 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
     def record(block: int, keys: np.ndarray, context: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"block": block, "keys": keys.tobytes(), "entries": context.tobytes()}], schema=sent)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors, hashes, keys = [], [], []
         for batch in batches:
             for _, names, entries in zip(*batch.columns, strict=True):
@@ -117,8 +118,6 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
                 anchors.append(part["anchor"])
                 hashes.append(part["context"])
                 keys.append(np.frombuffer(names.as_buffer(), np.int64)[part["document"]])
-        if not anchors:
-            return
         anchor, context, key = np.concatenate(anchors), np.concatenate(hashes), np.concatenate(keys)
         # An anchor is worth a look if it has a second document or context.
         order = np.argsort(anchor, kind="stable")
@@ -139,7 +138,7 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
     def flags(key: np.ndarray, context: np.ndarray, anchor: np.ndarray, gone: np.ndarray, kept: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(key[kept]), pa.array(context[kept].view(np.int64)), pa.array(gone[kept])], ["doc_id", "context", "gone"])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, names, entries in zip(*batch.columns, strict=True):
                 key, context = np.frombuffer(names.as_buffer(), np.int64), np.frombuffer(entries.as_buffer(), np.int64)
@@ -149,17 +148,12 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
     dealt = docs.select("doc_id", "text").mapInArrow(deal, "block int, keys binary, entries binary")
     # Negative blocks hold what a task found by itself; they are spread by their content.
     place = F.when(F.col("block") >= 0, F.col("block")).otherwise(-1 - F.pmod(F.xxhash64("keys"), F.lit(blocks)).cast("int"))
-    dealt = dealt.withColumn("block", place).repartition(blocks, "block")
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            own = np.array(batch.column(0)) < 0
-            yield from unpack([batch.filter(pa.array(own))])
-            waiting.append(batch.filter(pa.array(~own)))
-        yield from compare(waiting)
+        for block in by_block(batches):
+            yield from (unpack if block[0].column(0)[0].as_py() < 0 else compare)(block)
 
-    return dealt.mapInArrow(both, "doc_id bigint, context bigint, gone boolean")
+    return dealt_into(dealt.withColumn("block", place), blocks).mapInArrow(both, "doc_id bigint, context bigint, gone boolean")
 
 
 def shard_runs(data: np.ndarray, starts: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -217,9 +211,10 @@ def repeated_runs(docs: DataFrame, blocks: int) -> DataFrame:
             yield from zip(first[np.append(0, breaks + 1)].tolist(), last[np.append(breaks, len(last) - 1)].tolist(), strict=True)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches), pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()), ("text", pa.binary())]))
-        if not rows.num_rows:
-            return
+        for block in by_block(batches):
+            yield from compare(pa.Table.from_batches(block))
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         keys, digests, offsets = (rows.column(name).to_numpy() for name in ("doc_id", "digest", "start"))
         texts = [x.as_py() for x in rows.column("text")]
         sizes = np.array([len(x) for x in texts])
@@ -247,7 +242,7 @@ def repeated_runs(docs: DataFrame, blocks: int) -> DataFrame:
     stretches = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("block", pa.int32()), ("text", pa.binary())])
     found = checkpointed(docs.mapInArrow(cut, "doc_id bigint, digest bigint, start bigint, end bigint, block int, text binary"))
     done = found.where("block IS NULL").select("doc_id", "digest", "start", "end")
-    open_ = found.where("block IS NOT NULL").repartition(blocks, "block").select("doc_id", "digest", "start", "text")
+    open_ = dealt_into(found.where("block IS NOT NULL").select("block", "doc_id", "digest", "start", "text"), blocks)
     return done.unionByName(open_.mapInArrow(sort, "doc_id bigint, digest bigint, start bigint, end bigint"))
 
 
