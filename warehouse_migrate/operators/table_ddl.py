@@ -21,6 +21,7 @@ from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import escape_value, replace_literal
 from warehouse_migrate.operators.inventory import VIEW_TYPES
 from warehouse_migrate.operators.statements import STAGE_TABLE, STAGE_VIEW
+from warehouse_migrate.operators.storage_settings import serde_properties
 from warehouse_migrate.sources.catalog import Catalog
 
 # Table properties that the DDL expresses with its own clauses instead.
@@ -42,6 +43,14 @@ def _quoted(c: Column) -> Column:
     return F.concat(F.lit("'"), escape_value(c), F.lit("'"))
 
 
+def _quoted_delimiter(c: Column) -> Column:
+    """A quoted literal with control characters, such as field delimiters, as \\uXXXX escapes."""
+    text = escape_value(c)
+    for code in range(32):
+        text = F.replace(text, F.lit(chr(code)), F.lit(f"\\u{code:04x}"))
+    return F.concat(F.lit("'"), text, F.lit("'"))
+
+
 def _column_list(items: Column, rewrite: Rewrite) -> Column:
     """`name` type [COMMENT '...'] for an idx-sorted array of (idx, name, type, comment)."""
     return F.array_join(
@@ -62,7 +71,9 @@ def _column_list(items: Column, rewrite: Rewrite) -> Column:
 
 def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame:
     """One row per table with everything its DDL needs, descriptor relations pre-aggregated."""
-    sds = catalog.ms_sds.select(
+    # Almost all descriptors belong to partitions: keep the tables' own before any shuffle.
+    own = bounded_broadcast(tables.select("sd_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
+    sds = catalog.ms_sds.join(own, "sd_id", "left_semi").select(
         F.col("sd_id"), "cd_id", "serde_id", "location", "input_format", "output_format", "num_buckets"
     )
     serdes = catalog.ms_serdes.select("serde_id", "slib")
@@ -73,6 +84,8 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
         .join(sds, "sd_id", "left")
         .join(serdes, "serde_id", "left")
     )
+    serde_ids = bounded_broadcast(base.select("serde_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
+    base = base.join(serde_properties(catalog, serde_ids), "serde_id", "left")
     cd_ids = bounded_broadcast(base.select("cd_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
     columns = (
         catalog.ms_columns.join(cd_ids, "cd_id", "left_semi")
@@ -157,8 +170,6 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity) -> DataFram
     view_kw = F.when(F.col("tbl_type") == "MATERIALIZED_VIEW", F.lit("CREATE MATERIALIZED VIEW ")).otherwise(
         F.lit("CREATE VIEW ")
     )
-    view_stmt = F.concat(view_kw, name, F.lit(" AS "), view_text, F.lit(";"))
-
     comment = F.filter("params", lambda p: p["k"] == "comment")
     props = F.filter("params", lambda p: ~p["k"].isin(*CLAUSE_PROPERTIES))
 
@@ -195,16 +206,27 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity) -> DataFram
         F.col("num_buckets").cast("string"),
         F.lit(" BUCKETS"),
     )
-    table_stmt = F.concat(
-        F.when(F.col("tbl_type") == "EXTERNAL_TABLE", F.lit("CREATE EXTERNAL TABLE ")).otherwise(F.lit("CREATE TABLE ")),
-        name,
-        clause(has_cols, F.concat(F.lit(" ("), _column_list(F.col("columns"), rewrite), F.lit(")"))),
-        clause(has_comment, F.concat(F.lit(" COMMENT "), _quoted(rewrite(F.element_at(comment, 1)["v"])))),
-        clause(has_keys, F.concat(F.lit(" PARTITIONED BY ("), _column_list(F.col("keys"), rewrite), F.lit(")"))),
-        clause(has_buckets, bucket_clause),
+    # A property without a value is not set at all.
+    serde_props = F.filter("serde_props", lambda p: p["value"].isNotNull())
+    serde = F.concat(
+        clause(F.col("slib").isNotNull(), F.concat(F.lit(" ROW FORMAT SERDE "), _quoted(rewrite(F.col("slib"))))),
         clause(
-            F.col("slib").isNotNull(), F.concat(F.lit(" ROW FORMAT SERDE "), _quoted(rewrite(F.col("slib"))))
+            F.col("slib").isNotNull() & (F.coalesce(F.size(serde_props), F.lit(0)) > 0),
+            F.concat(
+                F.lit(" WITH SERDEPROPERTIES ("),
+                F.array_join(
+                    F.transform(
+                        serde_props,
+                        lambda p: F.concat(_quoted(p["key"]), F.lit("="), _quoted_delimiter(rewrite(p["value"]))),
+                    ),
+                    ", ",
+                ),
+                F.lit(")"),
+            ),
         ),
+    )
+    storage = F.concat(
+        serde,
         clause(
             F.col("input_format").isNotNull() & F.col("output_format").isNotNull(),
             F.concat(
@@ -215,22 +237,54 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity) -> DataFram
             ),
         ),
         clause(F.col("location").isNotNull(), F.concat(F.lit(" LOCATION "), _quoted(rewrite(F.col("location"))))),
-        clause(
-            has_props,
-            F.concat(
-                F.lit(" TBLPROPERTIES ("),
-                F.array_join(
-                    F.transform(
-                        props,
-                        lambda p: F.concat(
-                            _quoted(rewrite(p["k"])), F.lit("="), _quoted(rewrite(F.coalesce(p["v"], F.lit(""))))
-                        ),
+    )
+    properties = clause(
+        has_props,
+        F.concat(
+            F.lit(" TBLPROPERTIES ("),
+            F.array_join(
+                F.transform(
+                    props,
+                    lambda p: F.concat(
+                        _quoted(rewrite(p["k"])), F.lit("="), _quoted(rewrite(F.coalesce(p["v"], F.lit(""))))
                     ),
-                    ", ",
                 ),
-                F.lit(")"),
+                ", ",
+            ),
+            F.lit(")"),
+        ),
+    )
+    table_comment = clause(has_comment, F.concat(F.lit(" COMMENT "), _quoted(rewrite(F.element_at(comment, 1)["v"]))))
+    # A view names its columns without types; a materialized view also has storage of its own.
+    view_columns = F.array_join(
+        F.transform(
+            "columns",
+            lambda x: F.concat(
+                _bt(x["name"]), F.when(x["comment"].isNotNull(), F.concat(F.lit(" COMMENT "), _quoted(rewrite(x["comment"])))).otherwise(F.lit(""))
             ),
         ),
+        ", ",
+    )
+    view_stmt = F.concat(
+        view_kw,
+        name,
+        clause(has_cols, F.concat(F.lit(" ("), view_columns, F.lit(")"))),
+        table_comment,
+        clause(F.col("tbl_type") == "MATERIALIZED_VIEW", storage),
+        properties,
+        F.lit(" AS "),
+        view_text,
+        F.lit(";"),
+    )
+    table_stmt = F.concat(
+        F.when(F.col("tbl_type") == "EXTERNAL_TABLE", F.lit("CREATE EXTERNAL TABLE ")).otherwise(F.lit("CREATE TABLE ")),
+        name,
+        clause(has_cols, F.concat(F.lit(" ("), _column_list(F.col("columns"), rewrite), F.lit(")"))),
+        table_comment,
+        clause(has_keys, F.concat(F.lit(" PARTITIONED BY ("), _column_list(F.col("keys"), rewrite), F.lit(")"))),
+        clause(has_buckets, bucket_clause),
+        storage,
+        properties,
         F.lit(";"),
     )
     return parts.select(

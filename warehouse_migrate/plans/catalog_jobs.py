@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_migrate.operators import batching, catalog_checks, ddl_text, inventory, rewrite, statements
+from warehouse_migrate.operators.storage_settings import storage_settings
 from warehouse_migrate.session import run_folder
 from warehouse_migrate.functions.text import replace_literal
 from warehouse_migrate.settings import MigrationSettings
@@ -318,3 +319,9 @@ def migration_size(spark: SparkSession, snapshot_dir: str, settings: MigrationSe
     """Per kept table: partitions, recorded rows and bytes, to schedule the copies."""
     cat = read_catalog(spark, snapshot_dir)
     return catalog_checks.migration_size(cat, inventory.kept_tables(cat, settings), settings.broadcast_max_rows)
+
+
+def table_storage_settings(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Each kept table's formats, SerDe properties, buckets and sort columns, as the target needs them."""
+    cat = read_catalog(spark, snapshot_dir)
+    return storage_settings(cat, inventory.kept_tables(cat, settings), settings)

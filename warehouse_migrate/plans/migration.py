@@ -8,8 +8,11 @@ instead, so nothing half-built reaches the target.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from warehouse_migrate.operators import inventory, statements, table_ddl, views
 from warehouse_migrate.operators.rewrite import rename_schemas, relocate_partitions
@@ -154,38 +157,46 @@ def validation_plan(spark: SparkSession, snapshot_dir: str, settings: MigrationS
     return rows
 
 
-def append_new_statements(rows: DataFrame, store: str) -> DataFrame:
-    """Append rows whose ``part_id`` the store does not hold yet; return what was appended.
+def append_new_statements(rows: DataFrame, folder: str) -> DataFrame:
+    """Append the statements that ``folder`` does not hold yet to its script; return the new rows.
 
-    The new rows are checkpointed before the append, so the returned frame still shows them
-    after the store has grown.
+    Every run first stores its statements (``statements/run=...``), then writes them as text
+    (``script/run=...``). A run that was stopped in between is completed by the next one. Rows
+    with an error are returned but not remembered, so that they appear once they are repaired.
     """
     spark = rows.sparkSession
-    new = rows
+    store = f"{folder}/statements"
+    stored_schema = StructType([*rows.schema.fields, StructField("run", StringType())])
     if path_exists(spark, store):
-        new = rows.join(spark.read.parquet(store).select("part_id"), "part_id", "left_anti")
-    new = checkpointed(new)
-    new.write.mode("append").parquet(store)
+        stored = spark.read.schema(stored_schema).parquet(store)
+        rows = rows.join(stored.select("part_id"), "part_id", "left_anti").select(*rows.columns)
+    new = checkpointed(rows)
+    run = uuid.uuid4().hex
+    new.filter(F.col("error").isNull()).write.parquet(f"{store}/run={run}")
+    stored = spark.read.schema(stored_schema).parquet(store)
+    for name in [r.run for r in stored.select("run").distinct().collect()]:
+        target = f"{folder}/script/run={name}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            own = stored.filter(F.col("run") == name).orderBy("db", "tbl", "part_spec")
+            own.select("statement").write.mode("overwrite").text(target)
     return new
 
 
 def incremental_partition_sync(
-    spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT, cutoff: int = 1_767_225_600
+    spark: SparkSession,
+    snapshot_dir: str,
+    settings: MigrationSettings = DEFAULT,
+    cutoff: int = 1_767_225_600,
+    folder: str | None = None,
 ) -> DataFrame:
     """ADD PARTITION rows for partitions registered at or after ``cutoff`` (seconds, UTC).
 
-    The filter is applied to the partition relation before any join.
+    ``folder`` keeps the target script from run to run; without it the run starts a new one. The
+    cutoff is applied to the partition relation before any join.
     """
     cat = read_catalog(spark, snapshot_dir)
     recent = cat.ms_partitions.filter(F.col("create_time") >= cutoff)
-    rows = target_partitions(cat, settings, recent)
-    folder = run_folder(spark, "incremental-sync")
-    new = append_new_statements(rows, f"{folder}/statements")
-    # The target script grows by the new, error-free statements only.
-    new.filter(F.col("error").isNull()).orderBy("db", "tbl", "part_spec").select("statement").write.mode(
-        "append"
-    ).text(f"{folder}/script")
-    return new
+    return append_new_statements(target_partitions(cat, settings, recent), folder or run_folder(spark, "incremental-sync"))
 
 
 def view_dependency_order(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:

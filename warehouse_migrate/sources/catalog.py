@@ -41,6 +41,7 @@ RELATION_SCHEMAS: dict[str, str] = {
 OPTIONAL_RELATION_SCHEMAS: dict[str, str] = {
     "ms_bucketing_cols": "sd_id bigint, integer_idx int, bucket_col_name string",
     "ms_sort_cols": "sd_id bigint, integer_idx int, column_name string, order int",
+    "ms_serde_params": "serde_id bigint, param_key string, param_value string",
 }
 
 # Metastore table and id column behind each relation, for reads from the live database.
