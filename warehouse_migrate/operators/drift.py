@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.text import replace_literal
+from warehouse_migrate.session import checkpointed
 from warehouse_migrate.settings import MigrationSettings
 
 # Gaps further than this many scaled MADs from the table's median gap are anomalous.
@@ -62,7 +63,8 @@ def count_drift_anomalies(
     prior_partitions: int = PRIOR_PARTITIONS,
 ) -> DataFrame:
     """Keys whose source-target gap is anomalous for their table, with the evidence."""
-    keys = compared_keys(source, target, settings)
+    # Every baseline below reads these keys again, so they are stored once.
+    keys = checkpointed(compared_keys(source, target, settings))
     gap = (F.col("target_count") - F.col("source_count")) / F.greatest(F.col("source_count"), F.lit(1))
     both = keys.filter(F.col("source_count").isNotNull() & F.col("target_count").isNotNull()).withColumn(
         "rel_gap", gap.cast("double")

@@ -123,7 +123,7 @@ def script_sink(spark: SparkSession, snapshot_dir: str, settings: MigrationSetti
     Rows with an error are not written; they go to an ``errors`` report beside the script.
     """
     folder = run_folder(spark, "script")
-    rows = run_order_rows(read_catalog(spark, snapshot_dir), settings)
+    rows = checkpointed(run_order_rows(read_catalog(spark, snapshot_dir), settings))
     rows.filter(F.col("error").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/errors")
     write_script(rows.filter(F.col("error").isNull()), f"{folder}/script")
     return read_script(spark, f"{folder}/script")
@@ -146,7 +146,7 @@ def validation_rows(catalog: Catalog, settings: MigrationSettings) -> DataFrame:
 
 def validation_plan(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
     """Count queries for source and target; each side is also written as its own script."""
-    rows = validation_rows(read_catalog(spark, snapshot_dir), settings)
+    rows = checkpointed(validation_rows(read_catalog(spark, snapshot_dir), settings))
     folder = run_folder(spark, "validation-plan")
     for side in ("source", "target"):
         side_rows = rows.filter(F.col("side") == side).select(

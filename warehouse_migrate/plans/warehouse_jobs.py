@@ -135,12 +135,22 @@ def local_root_for(location: str | None, root: str) -> str:
     return f"{root}/" + rest.replace(":", "_")
 
 
-def copy_table_data(spark: SparkSession, warehouse_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+def copy_table_data(
+    spark: SparkSession,
+    warehouse_dir: str,
+    settings: MigrationSettings = DEFAULT,
+    target_root: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
     """Copy the transfers table, partitioned by ds and region, to its planned target location
-    (laid out below a new folder of the checkpoint folder), and read the copy back."""
+    below ``target_root`` (a new folder of the checkpoint folder without it), and read it back.
+
+    An existing copy is refused, unless ``resume`` says to finish one that was stopped: every
+    partition is then written anew and is there exactly once.
+    """
     target = planned_location(spark, warehouse_dir, TRANSFERS_DB, TRANSFERS_TBL, settings)
-    location = local_root_for(target, run_folder(spark, "transfers-copy"))
-    copy_table(transfers(spark, warehouse_dir), TRANSFERS_KEYS, location)
+    location = local_root_for(target, target_root or run_folder(spark, "transfers-copy"))
+    copy_table(transfers(spark, warehouse_dir), TRANSFERS_KEYS, location, resume=resume)
     return read_copy(spark, location, TRANSFERS_SCHEMA)
 
 
@@ -155,16 +165,23 @@ def verify_copy(
     return validate_warehouse([source], [target], settings, report_dir)
 
 
-def copy_and_verify(spark: SparkSession, warehouse_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+def copy_and_verify(
+    spark: SparkSession,
+    warehouse_dir: str,
+    settings: MigrationSettings = DEFAULT,
+    target_root: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
     """Copy the transfers table, then prove by per-partition counts that it arrived intact.
 
+    ``target_root`` and ``resume`` are those of ``copy_table_data``; reports go below the checkpoint folder.
     Returns the differing partitions, which is empty for a good copy; raises if any exist.
     """
     folder = run_folder(spark, "copy-and-verify")
     source = transfers_table(spark, warehouse_dir)
-    copy_table(source.df, TRANSFERS_KEYS, f"{folder}/data")
+    copied = copy_table_data(spark, warehouse_dir, settings, target_root, resume)
     target_db = TRANSFERS_DB.replace(settings.old_name, settings.new_name)
-    target = WarehouseTable(target_db, TRANSFERS_TBL, read_copy(spark, f"{folder}/data", TRANSFERS_SCHEMA), TRANSFERS_KEYS)
+    target = WarehouseTable(target_db, TRANSFERS_TBL, copied, TRANSFERS_KEYS)
     diff = verify_copy(source, target, settings, f"{folder}/reports")
     if diff.limit(1).count():
         raise CopyVerificationError(f"copy differs from its source; reports in {folder}/reports")

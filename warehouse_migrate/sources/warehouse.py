@@ -69,12 +69,7 @@ def copy_table(df: DataFrame, keys: list[str], location: str, fmt: str = "parque
         raise TargetExistsError(location)
     writer = df.hint("rebalance", *keys).write.format(fmt).partitionBy(*keys)
     if resume:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            writer.mode("overwrite").save(location)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(location)
     else:
         writer.mode("errorifexists").save(location)
 
