@@ -1,12 +1,29 @@
-"""Work through a task's rows one block at a time, so that its memory is that of one block."""
+"""Hand texts and blocks to Python workers in portions, so that a task's memory is that of one portion."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+#: Texts in one Arrow batch. Spark's default of 10,000 takes tens of megabytes on both sides of the pipe.
+BATCH_TEXTS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_texts(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow(work, schema)`` in batches of at most ``BATCH_TEXTS`` rows.
+
+    Spark reads the batch size when the plan runs, so the session keeps the smaller size. Results
+    do not depend on it.
+    """
+    conf = rows.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_TEXTS:
+        conf.set(BATCH_SETTING, BATCH_TEXTS)
+    return rows.mapInArrow(work, schema)
 
 
 def dealt_into(rows: DataFrame, partitions: int) -> DataFrame:

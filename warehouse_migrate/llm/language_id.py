@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warehouse_migrate.llm.blocks import map_texts
+
 DIMENSIONS = 1024
 SEED = 7
 BLOCK = 2048
@@ -96,7 +98,7 @@ def language_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang",
         for name, total in sums.items():
             yield pa.RecordBatch.from_pydict({"lang": [name] * dimensions, "at": np.arange(dimensions, dtype=np.int32), "total": total})
 
-    parts = docs.where(F.col(lang).isNotNull()).select(lang, text).mapInArrow(bundle, "lang string, at int, total bigint")
+    parts = map_texts(docs.where(F.col(lang).isNotNull()).select(lang, text), bundle, "lang string, at int, total bigint")
     rows = parts.groupBy("lang", "at").agg(F.sum("total").alias("total")).groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("at", "total"))).alias("v"))
     found = rows.limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
@@ -135,4 +137,4 @@ def identify_languages(
                 scores.append(float(np.clip((1 + cosines.max()) / 2, 0, 1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(key.cast("long").alias("doc_id"), F.col(text)).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+    return map_texts(docs.select(key.cast("long").alias("doc_id"), F.col(text)), predict, "doc_id bigint, lang_pred string, score double")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
-from warehouse_migrate.llm.blocks import by_block, dealt_into
+from warehouse_migrate.llm.blocks import by_block, dealt_into, map_texts
 from warehouse_migrate.llm.components import connected_components
 from warehouse_migrate.llm.shingles import set_id, shingles
 from warehouse_migrate.session import checkpointed
@@ -39,8 +39,8 @@ SIMILARITY = 80
 FREQUENT = 64
 MOST_FREQUENT = 1_000_000
 #: Documents that a task hashes at once, and shingles among which it looks for frequent ones.
-ROWS = 2000
-CHUNK = 1_500_000
+ROWS = 1000
+CHUNK = 1_000_000
 BLOCK_ENTRIES = 500_000
 MAX_FETCHED = 2_000_000
 
@@ -82,7 +82,7 @@ def survey(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(columns[f], pa.int64()) if f in columns else pa.nulls(size, pa.int64()) for f in fields], fields)
 
     fields = ["doc_id", "n_shingles", "node", "frequent", "times"]
-    return docs.mapInArrow(scan, ", ".join(f"{f} bigint" for f in fields))
+    return map_texts(docs, scan, ", ".join(f"{f} bigint" for f in fields))
 
 
 def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFrame:
@@ -137,7 +137,7 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
     # The last entry is larger than any other, so that a search never runs over the end.
     by_hash, place = np.append(frequent[place], np.uint64(2**64 - 1)), np.append(place, 0)
     schema = "shingle bigint, node bigint, n bigint"
-    dealt = checkpointed(docs.select("text").mapInArrow(deal, "block int, entries binary"))
+    dealt = checkpointed(map_texts(docs.select("text"), deal, "block int, entries binary"))
     rare = dealt_into(dealt.where("block >= 0"), blocks).mapInArrow(share, schema)
     often = dealt.where("block < 0").select("entries").mapInArrow(unpack, schema)
     matrix = checkpointed(rare.unionByName(often).distinct())
@@ -204,7 +204,7 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = checkpointed(nodes.join(wanted, "node").select("node", "doc_id"))
     texts = docs.join(bounded_broadcast(wanted, MAX_FETCHED), "doc_id").select("node", "text")
-    found = checkpointed(texts.mapInArrow(sets, "node bigint, hashes binary").dropDuplicates(["node"]))
+    found = checkpointed(map_texts(texts, sets, "node bigint, hashes binary").dropDuplicates(["node"]))
     met = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return checkpointed(met.mapInArrow(compare, "a bigint, b bigint"))
 

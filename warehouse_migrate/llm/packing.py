@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from warehouse_migrate.llm.blocks import map_texts
 from warehouse_migrate.llm.tokens import encode, piece_ids
 from warehouse_migrate.session import checkpointed
 
@@ -83,7 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep: tupl
         piece_ids(tokenizer).clear()
 
     kept = docs.select(*keep)
-    return docs.select(*keep, F.col(text)).mapInArrow(count, StructType([*kept.schema.fields, StructField("n_tokens", LongType())]))
+    return map_texts(docs.select(*keep, F.col(text)), count, StructType([*kept.schema.fields, StructField("n_tokens", LongType())]))
 
 
 def pack_documents(counted: DataFrame, lengths: tuple[int, ...] = LENGTHS, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
-from warehouse_migrate.llm.blocks import by_block, dealt_into
+from warehouse_migrate.llm.blocks import by_block, dealt_into, map_texts
 from warehouse_migrate.llm.shingles import BASE, BYTE_VALUES, mixed, powers
 from warehouse_migrate.llm.suffixes import common_prefixes, suffix_array
 from warehouse_migrate.session import checkpointed
@@ -39,7 +39,7 @@ SHARD_BYTES = 1 << 20
 #: Text per block of step 1 and of step 2 (where only a part of the text arrives).
 BLOCK_BYTES = 8_000_000
 #: Documents that a task compares among themselves before it sends their contexts.
-CHUNK = 2500
+CHUNK = 1000
 MAX_DOCUMENTS = 1_000_000
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 ENTRY = np.dtype([("anchor", np.uint32), ("context", np.uint64), ("document", np.uint32)])
@@ -145,7 +145,7 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(context), pa.array(np.ones(len(key), bool))], ["doc_id", "context", "gone"])
 
     sent = pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("entries", pa.binary())])
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "block int, keys binary, entries binary")
+    dealt = map_texts(docs.select("doc_id", "text"), deal, "block int, keys binary, entries binary")
     # Negative blocks hold what a task found by itself; they are spread by their content.
     place = F.when(F.col("block") >= 0, F.col("block")).otherwise(-1 - F.pmod(F.xxhash64("keys"), F.lit(blocks)).cast("int"))
 
@@ -240,7 +240,7 @@ def repeated_runs(docs: DataFrame, blocks: int) -> DataFrame:
                 )
 
     stretches = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("block", pa.int32()), ("text", pa.binary())])
-    found = checkpointed(docs.mapInArrow(cut, "doc_id bigint, digest bigint, start bigint, end bigint, block int, text binary"))
+    found = checkpointed(map_texts(docs, cut, "doc_id bigint, digest bigint, start bigint, end bigint, block int, text binary"))
     done = found.where("block IS NULL").select("doc_id", "digest", "start", "end")
     open_ = dealt_into(found.where("block IS NOT NULL").select("block", "doc_id", "digest", "start", "text"), blocks)
     return done.unionByName(open_.mapInArrow(sort, "doc_id bigint, digest bigint, start bigint, end bigint"))
@@ -297,4 +297,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     names = docs.columns
     schema = docs.withColumns({name: F.lit(0).cast("long") for name in added[:3]}).withColumn("kept_sha256", F.lit("")).schema
     cut_docs = docs.join(bounded_broadcast(cuts, MAX_DOCUMENTS), (F.col(key).cast("long") == F.col("_key")) & (digest == F.col("_digest")), "left")
-    return cut_docs.select(*names, "_from", "_to").mapInArrow(remove, schema)
+    return map_texts(cut_docs.select(*names, "_from", "_to"), remove, schema)

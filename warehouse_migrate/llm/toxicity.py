@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
+from warehouse_migrate.llm.blocks import map_texts
 from warehouse_migrate.session import checkpointed
 
 #: Word classes other than insults, in English, German, French and Spanish.
@@ -143,7 +144,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", most:
 
     sample = bounded_broadcast(labelled_sample(labels, most), 2 * most, bound=2 * most)
     texts = docs.join(sample, "doc_id").select(F.col("toxic").cast("int"), text)
-    counted = checkpointed(texts.mapInArrow(count, "word string, toxic bigint, clean bigint").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
+    counted = checkpointed(map_texts(texts, count, "word string, toxic bigint, clean bigint").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
     # The empty word stands for the documents themselves.
     toxic, clean = next(((row.t, row.c) for row in counted.where("word = ''").collect()), (0, 0))
     prior = math.log((toxic + 0.5) / (clean + 0.5))
@@ -151,7 +152,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", most:
         return ToxicityModel({}, prior)
     candidates = {row.word for row in telling(counted.where("word <> ''"), toxic, clean).collect()}
     # Copies of one toxic document repeat all its words, but always between the same neighbours.
-    around = texts.mapInArrow(surround, "word string, around string, toxic int").distinct()
+    around = map_texts(texts, surround, "word string, around string, toxic int").distinct()
     places = around.groupBy("word").agg(F.count(F.when(F.col("toxic") == 1, 1)).alias("t"), F.count(F.when(F.col("toxic") == 0, 1)).alias("c"))
     return ToxicityModel({row.word: row.weight for row in telling(places, toxic, clean).collect()}, prior)
 
@@ -201,4 +202,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: Column, text: str
                 ["doc_id", "score", "matched_clauses"],
             )
 
-    return docs.select(key.cast("long").alias("doc_id"), F.col(text)).mapInArrow(score, "doc_id bigint, score double, matched_clauses int")
+    return map_texts(docs.select(key.cast("long").alias("doc_id"), F.col(text)), score, "doc_id bigint, score double, matched_clauses int")
