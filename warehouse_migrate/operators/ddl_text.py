@@ -22,9 +22,9 @@ BLOCK_LINES = 100_000
 BLANK_LINE = r"^\s*\z"
 
 
-def assign_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add ``stmt_no``: the number of CREATE lines at or before each line in its dump."""
-    opens = F.col("line").startswith("CREATE").cast("int")
+def assign_statements(lines: DataFrame, block_lines: int = BLOCK_LINES, opening: str = "^CREATE") -> DataFrame:
+    """Add ``stmt_no``: the number of lines that match ``opening`` at or before each line in its dump."""
+    opens = F.col("line").rlike(opening).cast("int")
     tagged = lines.select(
         "dump_id", "line_no", "line", opens.alias("_open"), F.floor(F.col("line_no") / block_lines).alias("_block")
     )
@@ -55,7 +55,13 @@ def assemble_ddl_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) ->
     appended. Lines before a dump's first CREATE form no statement. Text is otherwise kept
     byte for byte, carriage returns included.
     """
-    numbered = assign_statements(lines, block_lines).filter(F.col("stmt_no") > 0)
+    text = F.concat(F.array_join("lines", "\n"), F.lit(";"))
+    return statement_lines(lines, block_lines).select("dump_id", "stmt_no", text.alias("statement"))
+
+
+def statement_lines(lines: DataFrame, block_lines: int = BLOCK_LINES, opening: str = "^CREATE") -> DataFrame:
+    """Each statement's first ``line_no`` and its ``lines`` without trailing blank ones."""
+    numbered = assign_statements(lines, block_lines, opening).filter(F.col("stmt_no") > 0)
     grouped = numbered.groupBy("dump_id", "stmt_no").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
     )
@@ -63,8 +69,8 @@ def assemble_ddl_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) ->
         F.transform(F.filter("_lines", lambda x: ~x["line"].rlike(BLANK_LINE)), lambda x: x["line_no"])
     )
     kept = F.filter("_lines", lambda x: x["line_no"] <= last_kept)
-    text = F.concat(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"), F.lit(";"))
-    return grouped.select("dump_id", "stmt_no", text.alias("statement"))
+    first = F.element_at("_lines", 1)["line_no"]
+    return grouped.select("dump_id", "stmt_no", first.alias("line_no"), F.transform(kept, lambda x: x["line"]).alias("lines"))
 
 
 def ddl_dump_anomalies(lines: DataFrame) -> DataFrame:

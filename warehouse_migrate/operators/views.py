@@ -43,8 +43,12 @@ def view_references(catalog: Catalog) -> DataFrame:
 def view_depths(catalog: Catalog) -> DataFrame:
     """``(tbl_id, depth)`` for every view of the catalog; null depth on or behind a cycle."""
     is_view = F.coalesce(F.col("tbl_type").isin(*VIEW_TYPES), F.lit(False))
-    objects = catalog.ms_tbls.select("tbl_id", is_view.alias("is_view"))
-    edges = checkpointed(view_references(catalog))
+    return reference_depths(catalog.ms_tbls.select("tbl_id", is_view.alias("is_view")), view_references(catalog))
+
+
+def reference_depths(objects: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(tbl_id, depth)`` of the views among ``objects`` (tbl_id, is_view), by edges (view_id, ref_id)."""
+    edges = checkpointed(edges)
     ref_counts = edges.groupBy("view_id").agg(F.count(F.lit(1)).alias("n_refs"))
     views = objects.filter("is_view").select(F.col("tbl_id").alias("view_id"))
     # Non-views are depth 0; views without references are depth 1.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_migrate.operators import batching, catalog_checks, ddl_text, inventory, rewrite, statements
+from warehouse_migrate.operators import captured_script
 from warehouse_migrate.operators.storage_settings import storage_settings
 from warehouse_migrate.session import run_folder
 from warehouse_migrate.functions.text import replace_literal
@@ -138,6 +139,14 @@ def relocate_table_ddl(spark: SparkSession, snapshot_dir: str, settings: Migrati
     return rewrite.relocate_table_ddl(stmts, settings.old_uri, settings.new_uri)
 
 
+def captured_ddl_script(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
+    """Captured DDL of the selected databases as the target's script, which is also written as text."""
+    dump = spark.read.parquet(f"{snapshot_dir}/ddl_dump.parquet")
+    rows = captured_script.captured_ddl_script(dump, read_relation(spark, snapshot_dir, "ms_dbs"), settings)
+    rows.orderBy("seq").select("statement").write.mode("errorifexists").text(run_folder(spark, "captured-ddl-script"))
+    return rows
+
+
 def ddl_dump_anomalies(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Captured DDL lines that assembly would misread or carry over verbatim."""
     return ddl_text.ddl_dump_anomalies(spark.read.parquet(f"{snapshot_dir}/ddl_dump.parquet"))
