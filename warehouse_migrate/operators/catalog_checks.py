@@ -172,6 +172,18 @@ def shared_partition_locations(catalog: Catalog, max_rows: int = 1_000_000) -> D
     return same.unionByName(inside)
 
 
+def partitions_in_shared_folders(catalog: Catalog) -> DataFrame:
+    """``part_id`` of partitions that share a folder with another, or lie in or around another's, without listing pairs."""
+    located = catalog.ms_partitions.select("part_id", "sd_id").join(catalog.ms_sds.select("sd_id", "location"), "sd_id")
+    locs = checkpointed(located.where("location IS NOT NULL").select("part_id", strip_one_trailing_slash("location").alias("folder")))
+    folders = locs.groupBy("folder").agg(F.count(F.lit(1)).alias("n"))
+    above = locs.select("part_id", F.explode(F.array_distinct(proper_ancestors(F.col("folder")))).alias("folder"))
+    same = locs.join(folders.where("n > 1"), "folder", "left_semi")
+    inside = above.join(folders, "folder", "left_semi")
+    around = locs.join(above.select("folder").distinct(), "folder", "left_semi")
+    return same.select("part_id").unionByName(inside.select("part_id")).unionByName(around.select("part_id")).distinct()
+
+
 def rename_conflicts(catalog: Catalog, settings: MigrationSettings) -> DataFrame:
     """Target names reached by two or more different source names, databases and tables."""
     selected = like("name", settings.pattern, settings.case_sensitive)

@@ -277,8 +277,7 @@ def migration_readiness(spark: SparkSession, snapshot_dir: str, settings: Migrat
     db_of_target = inventory.filter_databases(cat.ms_dbs, settings.pattern, settings.case_sensitive).select(
         F.col("name").alias("db"), replace_literal("name", settings.old_name, settings.new_name).alias("_target")
     )
-    pairs = catalog_checks.shared_partition_locations(cat)
-    shared = pairs.select("part_id").unionByName(pairs.select(F.col("other_part_id").alias("part_id"))).distinct()
+    shared = catalog_checks.partitions_in_shared_folders(cat)
     part_db = cat.ms_partitions.select("part_id", "tbl_id").join(kept.select("tbl_id", "db"), "tbl_id")
     issues = (
         add_partition_rows(spark, snapshot_dir, settings)
