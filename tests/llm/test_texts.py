@@ -68,6 +68,12 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(docs.where("false"), untaught, F.col("doc_id")).count() == 0
 
 
+def test_log_odds_of_toxic_do_not_depend_on_the_sample(spark):
+    docs = documents(spark, [prose(i, 20) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    assert {toxicity.learn_toxicity(docs, labels, most=most).prior for most in (20, 1000)} == {math.log(50.5 / 150.5)}
+
+
 def test_languages_on_held_out_rows(spark):
     draw = random.Random(3)
     letters = {"aa": "aeioukl", "bb": "zxqwrty"}

@@ -108,9 +108,20 @@ class ToxicityModel:
     prior: float
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """Keys and labels of the documents that are marked toxic or clean."""
+    return labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
+
+
+def log_odds(docs: DataFrame, labels: DataFrame) -> float:
+    """Log-odds of toxic among all labelled documents."""
+    sizes = {row.toxic: row["count"] for row in docs.select("doc_id").join(usable_labels(labels), "doc_id").groupBy("toxic").count().collect()}
+    return math.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5))
+
+
 def labelled_sample(labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
     """Keys and labels of up to ``most`` documents of each class, the same ones every time."""
-    ranked = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
+    ranked = usable_labels(labels)
     parts = [ranked.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for y in (0, 1)]
     return parts[0].unionByName(parts[1])
 
@@ -120,7 +131,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", most:
 
     A word is an insult if toxic documents hold it so often that chance is ruled out (Chernoff
     bound) for every word of the vocabulary at once, and if the same holds when it is counted only
-    once between the same two neighbours. Without toxic labels there are none.
+    once between the same two neighbours. Without toxic labels there are none. Words are counted in
+    up to ``most`` documents of each class; the log-odds of toxic come from all labelled documents.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +159,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", most:
     counted = checkpointed(map_texts(texts, count, "word string, toxic bigint, clean bigint").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
     # The empty word stands for the documents themselves.
     toxic, clean = next(((row.t, row.c) for row in counted.where("word = ''").collect()), (0, 0))
-    prior = math.log((toxic + 0.5) / (clean + 0.5))
+    prior = log_odds(docs, labels)
     if not toxic or not clean:
         return ToxicityModel({}, prior)
     candidates = {row.word for row in telling(counted.where("word <> ''"), toxic, clean).collect()}
