@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from rows import COLUMNS, ODD, documents, prose, with_clashes
 
+from warehouse_migrate.llm import substring_dedup
 from warehouse_migrate.llm.components import connected_components
 from warehouse_migrate.llm.ngram_join import similar_documents
-from warehouse_migrate.llm.substring_dedup import merged_runs, remove_repeats, shard_runs
+from warehouse_migrate.llm.substring_dedup import BLOCK_BYTES, CROWD, blocks_of, contexts, merged_runs, remove_repeats, shard_runs
 from warehouse_migrate.llm.suffixes import common_prefixes, suffix_array
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,7 +82,21 @@ def test_runs_of_several_shards_are_merged():
     assert [(x == 1) for x in second] == [text in held for text in shards[1][1].tolist()]
 
 
-def test_removed_bytes_match_a_scan(spark):
+def test_edges_of_a_common_passage_are_spread():
+    passage = prose(1, 40)
+    found = [contexts(np.frombuffer(f"{prose(i, 9)} {passage} {prose(900 + i, 9)}".encode(), np.uint8))[:2] for i in range(2, 300)]
+    anchor, context = (np.concatenate(x) for x in zip(*found, strict=True))
+    pairs = np.unique(np.stack([anchor, context]), axis=1)
+    anchors, sizes = np.unique(pairs[0], return_counts=True)
+    edge = pairs[:, pairs[0] == anchors[np.argmax(sizes)]]
+    assert edge.shape[1] > 250
+    assert len(np.unique(blocks_of(*edge, edge[0, :0], 20))) == 1
+    assert np.bincount(blocks_of(*edge, edge[0, :1], 20)).max() < 40
+
+
+@pytest.mark.parametrize(("crowd", "block_bytes"), [(CROWD, BLOCK_BYTES), (CROWD, 9000), (4, 9000), (1, 9000)])
+def test_removed_bytes_match_a_scan(spark, monkeypatch, crowd, block_bytes):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
     texts = corpus()
     seen, want = {}, {}
     for i, text in enumerate(texts):
@@ -92,7 +107,7 @@ def test_removed_bytes_match_a_scan(spark):
                 gone[at : at + 50] = True
         left = bytes(b for b, g in zip(data, gone, strict=False) if not g)
         want[i] = (len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(left).hexdigest())
-    cut = remove_repeats(with_clashes(documents(spark, texts))).collect()
+    cut = remove_repeats(with_clashes(documents(spark, texts)), crowd=crowd).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in cut} == want
     assert all(r.text == texts[r.doc_id] for r in cut if not r.n_removed)
 

@@ -14,7 +14,10 @@ key. Every such run is looked at, in three steps that never bring all texts toge
 3. The runs found are joined with their documents, which are cut.
 
 Contexts that repeat within a task are reduced to the earliest document before anything is sent,
-so a passage that very many documents hold costs its block one entry per task.
+so the inside of a passage that very many documents hold costs its block one entry per task. At the
+edges of such a passage nearly every document has a context of its own. The contexts of such crowded
+anchors are spread over all blocks; each block finds the earliest document of every run among its
+own, and these are then compared between blocks, run by run.
 """
 
 from __future__ import annotations
@@ -41,6 +44,11 @@ BLOCK_BYTES = 8_000_000
 #: Documents that a task compares among themselves before it sends their contexts.
 CHUNK = 1000
 MAX_DOCUMENTS = 1_000_000
+#: Different contexts from which an anchor is crowded, and how many of them a sample should hold.
+CROWD = 10_000
+CROWD_SAMPLE = 150
+#: Runs of crowded anchors in one Arrow batch.
+LEADS = 50_000
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 ENTRY = np.dtype([("anchor", np.uint32), ("context", np.uint64), ("document", np.uint32)])
 
@@ -73,14 +81,38 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def crowded_anchors(docs: DataFrame, crowd: int) -> np.ndarray:
+    """Anchors with about ``crowd`` different contexts or more, by a sample of the texts.
+
+    They decide where contexts are compared, not what is found.
+    """
+    share = max(1, crowd // CROWD_SAMPLE)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [contexts(as_bytes(text.as_py()))[:2] for text in batch.column(0)]
+            columns = [np.concatenate(x).view(np.int64) for x in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "context"])
+
+    sample = docs.where(F.pmod("digest", F.lit(share)) == 0).select("text")
+    counts = map_texts(sample, read, "anchor bigint, context bigint").distinct().groupBy("anchor").count()
+    return np.array([row.anchor for row in counts.where(F.col("count") >= crowd // share).collect()], np.int64).view(np.uint64)
+
+
+def blocks_of(anchor: np.ndarray, context: np.ndarray, crowded: np.ndarray, blocks: int) -> np.ndarray:
+    """Block of each context: one for all of an anchor, but any for those of a crowded anchor."""
+    return (np.where(np.isin(anchor, crowded), context, anchor >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
+
+
 def earliest(documents: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Per row the smallest document of its group; ``groups`` are sorted numbers."""
     starts = np.flatnonzero(np.diff(groups, prepend=~groups[:1]))
     return np.repeat(np.minimum.reduceat(documents, starts), np.diff(np.append(starts, len(groups))))
 
 
-def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
+def compared_contexts(docs: DataFrame, blocks: int, crowded: np.ndarray) -> DataFrame:
     """Per document and context what is known of it: ``gone`` (an earlier document has it) or not (others share its anchor)."""
+    crowded_ends = (crowded & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch.slice(i, CHUNK) for batch in batches for i in range(0, batch.num_rows, CHUNK)):
@@ -98,7 +130,7 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
             late = keys[document] > lead
             yield record(-1, keys[document[late]], context[late], np.ones(late.sum(), bool))
             anchor, context, document = anchor[head], context[head], document[head]
-            block = ((anchor >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
+            block = blocks_of(anchor, context, crowded, blocks)
             order = np.argsort(block, kind="stable")
             kinds, starts = np.unique(block[order], return_index=True)
             entries = np.empty(len(order), ENTRY)
@@ -119,11 +151,11 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
                 hashes.append(part["context"])
                 keys.append(np.frombuffer(names.as_buffer(), np.int64)[part["document"]])
         anchor, context, key = np.concatenate(anchors), np.concatenate(hashes), np.concatenate(keys)
-        # An anchor is worth a look if it has a second document or context.
+        # An anchor is worth a look if it has a second document or context, here or in other blocks.
         order = np.argsort(anchor, kind="stable")
         starts = np.flatnonzero(np.diff(anchor[order].astype(np.int64), prepend=-1))
         sizes = np.diff(np.append(starts, len(order)))
-        order = order[np.repeat(sizes > 1, sizes)]
+        order = order[np.repeat(sizes > 1, sizes) | np.isin(anchor[order], crowded_ends)]
         anchor, context, key = anchor[order], context[order], key[order]
         if not len(order):
             return
@@ -132,6 +164,7 @@ def compared_contexts(docs: DataFrame, blocks: int) -> DataFrame:
         lead = earliest(key, context)
         group = np.cumsum(np.diff(anchor.astype(np.int64), prepend=-1) != 0)
         several = np.bincount(group, weights=np.diff(context, prepend=~context[:1]) != 0)[group] > 1
+        several |= np.isin(anchor, crowded_ends)
         gone = key > lead
         yield flags(key, context, anchor, gone, gone | several)
 
@@ -186,7 +219,7 @@ def merged_runs(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list
     return best
 
 
-def repeated_runs(docs: DataFrame, blocks: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, blocks: int, crowded: np.ndarray) -> DataFrame:
     """``doc_id``, ``digest``, ``start`` and ``end`` of stretches whose runs all occur in an earlier document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +229,11 @@ def repeated_runs(docs: DataFrame, blocks: int) -> DataFrame:
                 anchor, context, first, last = contexts(data)
                 done = np.isin(context, np.asarray(gone.values).view(np.uint64))
                 rows = [{"doc_id": key.as_py(), "digest": digest.as_py(), "start": a, "end": b + LENGTH} for a, b in joined(first[done], last[done])]
+                block, spread = blocks_of(anchor, context, crowded, blocks), np.isin(anchor, crowded)
                 look = np.flatnonzero(np.isin(context, np.asarray(open_.values).view(np.uint64)) & ~done)
                 rows += [
                     {"doc_id": key.as_py(), "digest": digest.as_py(), "start": int(first[i]), "end": int(last[i]) + LENGTH,
-                     "block": int(anchor[i] >> np.uint64(32)) % blocks, "text": data[first[i] : last[i] + LENGTH].tobytes()}
+                     "block": int(block[i]), "spread": bool(spread[i]), "text": data[first[i] : last[i] + LENGTH].tobytes()}
                     for i in look
                 ]
                 yield pa.RecordBatch.from_pylist(rows, schema=stretches)
@@ -216,6 +250,7 @@ def repeated_runs(docs: DataFrame, blocks: int) -> DataFrame:
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         keys, digests, offsets = (rows.column(name).to_numpy() for name in ("doc_id", "digest", "start"))
+        spread = np.array(rows.column("spread").to_pylist(), bool)
         texts = [x.as_py() for x in rows.column("text")]
         sizes = np.array([len(x) for x in texts])
         shard_of = np.cumsum(sizes) // SHARD_BYTES
@@ -230,30 +265,45 @@ def repeated_runs(docs: DataFrame, blocks: int) -> DataFrame:
             shards.append(shard_runs(data, starts, keys[owner]))
             owners.append(owner)
             places.append(within)
-        for (group, _, _), best, owner, within in zip(shards, merged_runs(shards), owners, places, strict=True):
+        for (group, runs, _), best, owner, within in zip(shards, merged_runs(shards), owners, places, strict=True):
             hit = np.flatnonzero(best[group] < keys[owner])
             if len(hit):
                 new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(owner[hit], prepend=-1) != 0))
                 one, low, high = owner[hit[new]], within[hit[new]], within[hit[np.append(new[1:], len(hit)) - 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (keys[one], digests[one], offsets[one] + low, offsets[one] + high + LENGTH)], ["doc_id", "digest", "start", "end"]
-                )
-
-    stretches = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("block", pa.int32()), ("text", pa.binary())])
-    found = checkpointed(map_texts(docs, cut, "doc_id bigint, digest bigint, start bigint, end bigint, block int, text binary"))
+                yield stretch(keys[one], digests[one], offsets[one] + low, offsets[one] + high + LENGTH, pa.nulls(len(one), pa.binary()))
+            # Another block may hold the same run of an earlier document.
+            lead = np.flatnonzero(spread[owner] & (best[group] == keys[owner]))
+            for part in np.split(lead, range(LEADS, len(lead), LEADS)):
+                one, start = owner[part], offsets[owner[part]] + within[part]
+                run = pa.Array.from_buffers(pa.binary(LENGTH), len(part), [None, pa.py_buffer(runs[group[part]].tobytes())])
+                yield stretch(keys[one], digests[one], start, start + LENGTH, run.cast(pa.binary()))
+
+    def stretch(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], ["doc_id", "digest", "start", "end", "run"])
+
+    stretches = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("block", pa.int32()), ("spread", pa.bool_()), ("text", pa.binary())])
+    found = checkpointed(map_texts(docs, cut, "doc_id bigint, digest bigint, start bigint, end bigint, block int, spread boolean, text binary"))
     done = found.where("block IS NULL").select("doc_id", "digest", "start", "end")
-    open_ = dealt_into(found.where("block IS NOT NULL").select("block", "doc_id", "digest", "start", "text"), blocks)
-    return done.unionByName(open_.mapInArrow(sort, "doc_id bigint, digest bigint, start bigint, end bigint"))
-
-
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    open_ = dealt_into(found.where("block IS NOT NULL").select("block", "doc_id", "digest", "start", "spread", "text"), blocks)
+    compared = open_.mapInArrow(sort, "doc_id bigint, digest bigint, start bigint, end bigint, run binary")
+    if not len(crowded):
+        return done.unionByName(compared.drop("run"))
+    compared = checkpointed(compared)
+    leads = compared.where("run IS NOT NULL")
+    firsts = leads.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    late = leads.join(firsts, "run").where("doc_id > first").select(*done.columns)
+    return done.unionByName(compared.where("run IS NULL").drop("run")).unionByName(late)
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """``docs`` with their text cut, and ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     Matches are judged on the texts as given, in UTF-8, and never cross documents. ``n_spans``
     counts the stretches removed and the checksum covers the bytes left. Where a cut splits a
     character, the text loses the whole character. A null text counts as empty and stays null.
     Rows that share a key do not take from one another; rows without a key are left as they are.
-    Columns of ``docs`` with the added names are replaced.
+    Columns of ``docs`` with the added names are replaced. ``crowd`` only says from how many
+    different surroundings on a passage's edge is compared in several tasks.
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "_key", "_digest", "_cuts")
     docs = docs.select(*[c for c in docs.columns if c not in added])
@@ -265,12 +315,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     firsts = heads.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     copies = checkpointed(heads.join(firsts, "same").where("doc_id > first").select("doc_id", "digest", "size").distinct())
 
-    flags = checkpointed(compared_contexts(rows, blocks))
+    crowded = crowded_anchors(rows, crowd)
+    flags = checkpointed(compared_contexts(rows, blocks, crowded))
     flags = flags.join(bounded_broadcast(copies.select("doc_id").distinct(), MAX_DOCUMENTS), "doc_id", "left_anti")
     per_document = flags.groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("gone"), F.col("context"))).alias("gone"), F.collect_set(F.when(~F.col("gone"), F.col("context"))).alias("open")
     )
-    runs = repeated_runs(rows.join(per_document, "doc_id").select("doc_id", "digest", "text", "gone", "open"), blocks)
+    runs = repeated_runs(rows.join(per_document, "doc_id").select("doc_id", "digest", "text", "gone", "open"), blocks, crowded)
     whole = copies.select("doc_id", "digest", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
     cuts = runs.unionByName(whole).groupBy("doc_id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     cuts = checkpointed(cuts.select(F.col("doc_id").alias("_key"), F.col("digest").alias("_digest"), F.col("cuts.start").alias("_from"), F.col("cuts.end").alias("_to")))
