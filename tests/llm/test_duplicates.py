@@ -116,3 +116,14 @@ def test_removal_of_no_rows_and_of_rows_without_key(spark):
     assert remove_repeats(spark.createDataFrame([], COLUMNS)).count() == 0
     rows = spark.createDataFrame([(None, prose(1, 50), "en", "x", 1), (3, prose(1, 50), "en", "x", 1), (3, prose(1, 50), "en", "x", 1)], COLUMNS)
     assert {r.n_removed for r in remove_repeats(rows).collect()} == {0}
+
+
+def test_other_text_of_a_copied_key_is_searched(spark):
+    copied, passage, shared = prose(1, 50), prose(2, 40), prose(3, 40)
+    texts = [(1, copied), (2, f"{prose(4, 9)} {passage}"), (5, copied), (5, f"{passage} {prose(5, 9)} {shared}"), (7, f"{prose(6, 9)} {shared} {prose(7, 9)}")]
+    rows = spark.createDataFrame([(key, text, "en", "x", 1) for key, text in texts], COLUMNS)
+    cut = {(r.doc_id, r.n_bytes): r.n_removed for r in remove_repeats(rows).collect()}
+    removed = [cut[key, len(text)] for key, text in texts]
+    assert removed[:3] == [0, 0, len(copied)]
+    assert len(passage) <= removed[3] <= len(passage) + 2
+    assert len(shared) <= removed[4] <= len(shared) + 2

@@ -317,11 +317,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", cro
 
     crowded = crowded_anchors(rows, crowd)
     flags = checkpointed(compared_contexts(rows, blocks, crowded))
-    flags = flags.join(bounded_broadcast(copies.select("doc_id").distinct(), MAX_DOCUMENTS), "doc_id", "left_anti")
     per_document = flags.groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("gone"), F.col("context"))).alias("gone"), F.collect_set(F.when(~F.col("gone"), F.col("context"))).alias("open")
     )
-    runs = repeated_runs(rows.join(per_document, "doc_id").select("doc_id", "digest", "text", "gone", "open"), blocks, crowded)
+    # A key may repeat with another text, which is searched even if one of its texts is a copy.
+    searched = rows.join(bounded_broadcast(copies.select("doc_id", "digest"), MAX_DOCUMENTS), ["doc_id", "digest"], "left_anti")
+    runs = repeated_runs(searched.join(per_document, "doc_id").select("doc_id", "digest", "text", "gone", "open"), blocks, crowded)
     whole = copies.select("doc_id", "digest", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
     cuts = runs.unionByName(whole).groupBy("doc_id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     cuts = checkpointed(cuts.select(F.col("doc_id").alias("_key"), F.col("digest").alias("_digest"), F.col("cuts.start").alias("_from"), F.col("cuts.end").alias("_to")))
