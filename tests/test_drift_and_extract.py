@@ -4,7 +4,8 @@ import math
 import os
 
 from warehouse_migrate.operators.drift import MAD_SCALE, MIN_SPREAD, count_drift_anomalies
-from warehouse_migrate.plans import catalog_jobs
+from warehouse_migrate.plans import catalog_jobs, migration
+from warehouse_migrate.sources.catalog import RELATION_SCHEMAS, extract_relations, read_relation
 
 
 def lower_median(values):
@@ -59,4 +60,11 @@ def test_metastore_extract_manifest(spark, sf001):
     for name, r in manifest.items():
         df = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
         assert r.row_count == df.count()
-    assert len(manifest) == 9
+    assert set(manifest) == set(RELATION_SCHEMAS)
+
+
+def test_ddl_from_an_extract_equals_ddl_from_its_source(spark, sf001, scratch_dir):
+    extract_relations(lambda name: read_relation(spark, sf001, name), scratch_dir, splits=3)
+    got, want = (sorted(migration.create_table_ddl(spark, folder).collect(), key=str) for folder in (scratch_dir, sf001))
+    assert got == want
+    assert any("WITH SERDEPROPERTIES" in r.statement for r in want) and any("CLUSTERED BY" in r.statement for r in want)

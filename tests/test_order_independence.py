@@ -10,7 +10,8 @@ from warehouse_migrate.plans import catalog_jobs, migration, report_jobs
 
 SHUFFLED = [
     "ms_dbs", "ms_tbls", "ms_sds", "ms_serdes", "ms_columns", "ms_table_params", "ms_partition_keys",
-    "ms_partitions", "ms_partition_key_vals", "ddl_dump", "count_lines",
+    "ms_partitions", "ms_partition_key_vals", "ms_serde_params",
+    "ms_bucketing_cols", "ms_sort_cols", "ddl_dump", "count_lines",
 ]
 
 

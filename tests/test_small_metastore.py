@@ -163,10 +163,10 @@ def test_bucketed_table_ddl(spark, tmp_path):
         "sd_id bigint, cd_id bigint, serde_id bigint, location string, input_format string, "
         "output_format string, is_compressed boolean, num_buckets int",
     ).write.parquet(os.path.join(folder, "extra_sds.parquet"))
-    spark.createDataFrame([(310, 0, "id")], "sd_id bigint, integer_idx int, bucket_col_name string").write.parquet(
+    spark.createDataFrame([(310, 0, "id")], "sd_id bigint, integer_idx int, bucket_col_name string").write.mode("append").parquet(
         os.path.join(folder, "ms_bucketing_cols.parquet")
     )
-    spark.createDataFrame([(310, 0, "name", 0)], "sd_id bigint, integer_idx int, column_name string, order int").write.parquet(
+    spark.createDataFrame([(310, 0, "name", 0)], "sd_id bigint, integer_idx int, column_name string, order int").write.mode("append").parquet(
         os.path.join(folder, "ms_sort_cols.parquet")
     )
     from warehouse_migrate.sources.catalog import Catalog

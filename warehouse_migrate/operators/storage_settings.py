@@ -13,18 +13,13 @@ from warehouse_migrate.sources.catalog import Catalog
 
 
 def serde_properties(catalog: Catalog, serde_ids: DataFrame) -> DataFrame:
-    """``serde_id`` and ``serde_props``, its (key, value) pairs sorted by key; no rows without the relation."""
-    params = catalog.optional("ms_serde_params")
-    if params is None:
-        return serde_ids.select("serde_id", F.lit(None).cast("array<struct<key:string,value:string>>").alias("serde_props")).limit(0)
+    """``serde_id`` and ``serde_props``, its (key, value) pairs sorted by key."""
     pair = F.struct(F.col("param_key").alias("key"), F.col("param_value").alias("value"))
-    return params.join(serde_ids, "serde_id", "left_semi").groupBy("serde_id").agg(F.array_sort(F.collect_list(pair)).alias("serde_props"))
+    return catalog.ms_serde_params.join(serde_ids, "serde_id", "left_semi").groupBy("serde_id").agg(F.array_sort(F.collect_list(pair)).alias("serde_props"))
 
 
-def ordered_names(relation: DataFrame | None, own: DataFrame, name: str, text: Column) -> DataFrame:
+def ordered_names(relation: DataFrame, own: DataFrame, name: str, text: Column) -> DataFrame:
     """``sd_id`` and the texts of its columns by ``integer_idx``."""
-    if relation is None:
-        return own.select("sd_id", F.lit(None).cast("array<string>").alias(name)).limit(0)
     items = F.array_sort(F.collect_list(F.struct("integer_idx", text.alias("text"))))
     return relation.join(own, "sd_id", "left_semi").groupBy("sd_id").agg(items["text"].alias(name))
 
@@ -43,8 +38,8 @@ def storage_settings(catalog: Catalog, tables: DataFrame, settings: MigrationSet
     serde_ids = bounded_broadcast(sds.select("serde_id").distinct(), settings.broadcast_max_rows, bound)
     serdes = catalog.ms_serdes.join(serde_ids, "serde_id", "left_semi").select("serde_id", F.col("slib").alias("serde"))
     direction = F.when(F.col("order") == 0, " DESC").otherwise(" ASC")
-    buckets = ordered_names(catalog.optional("ms_bucketing_cols"), own, "bucket_cols", F.col("bucket_col_name"))
-    sorts = ordered_names(catalog.optional("ms_sort_cols"), own, "sort_cols", F.concat("column_name", direction))
+    buckets = ordered_names(catalog.ms_bucketing_cols, own, "bucket_cols", F.col("bucket_col_name"))
+    sorts = ordered_names(catalog.ms_sort_cols, own, "sort_cols", F.concat("column_name", direction))
     joined = (
         tables.join(sds, "sd_id", "left").join(serdes, "serde_id", "left").join(serde_properties(catalog, serde_ids), "serde_id", "left")
         .join(buckets, "sd_id", "left").join(sorts, "sd_id", "left")

@@ -22,6 +22,7 @@ from warehouse_migrate.functions.text import escape_value, replace_literal
 from warehouse_migrate.operators.inventory import VIEW_TYPES
 from warehouse_migrate.operators.statements import STAGE_TABLE, STAGE_VIEW
 from warehouse_migrate.operators.storage_settings import serde_properties
+from warehouse_migrate.session import checkpointed
 from warehouse_migrate.sources.catalog import Catalog
 
 # Table properties that the DDL expresses with its own clauses instead.
@@ -84,6 +85,8 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
         .join(sds, "sd_id", "left")
         .join(serdes, "serde_id", "left")
     )
+    # Five joins below take their ids from these rows.
+    base = checkpointed(base)
     serde_ids = bounded_broadcast(base.select("serde_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
     base = base.join(serde_properties(catalog, serde_ids), "serde_id", "left")
     cd_ids = bounded_broadcast(base.select("cd_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
@@ -131,29 +134,19 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
     )
     out = base.join(columns, "cd_id", "left").join(keys, "tbl_id", "left").join(params, "tbl_id", "left")
     sd_ids = bounded_broadcast(base.select("sd_id").distinct(), max_rows, catalog.row_count("ms_tbls"))
-    bucketing = catalog.optional("ms_bucketing_cols")
-    if bucketing is not None:
-        buckets = bucketing.join(sd_ids, "sd_id", "left_semi").groupBy("sd_id").agg(
-            F.array_sort(F.collect_list(F.struct(F.col("integer_idx").alias("idx"), F.col("bucket_col_name").alias("name")))).alias(
-                "bucket_cols"
-            )
-        )
-        out = out.join(buckets, "sd_id", "left")
-    else:
-        out = out.withColumn("bucket_cols", F.lit(None).cast("array<struct<idx:int,name:string>>"))
-    sorting = catalog.optional("ms_sort_cols")
-    if sorting is not None:
-        sorts = sorting.join(sd_ids, "sd_id", "left_semi").groupBy("sd_id").agg(
-            F.array_sort(
-                F.collect_list(
-                    F.struct(F.col("integer_idx").alias("idx"), F.col("column_name").alias("name"), F.col("order").alias("order"))
-                )
-            ).alias("sort_cols")
+    buckets = catalog.ms_bucketing_cols.join(sd_ids, "sd_id", "left_semi").groupBy("sd_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("integer_idx").alias("idx"), F.col("bucket_col_name").alias("name")))).alias(
+            "bucket_cols"
         )
-        out = out.join(sorts, "sd_id", "left")
-    else:
-        out = out.withColumn("sort_cols", F.lit(None).cast("array<struct<idx:int,name:string,order:int>>"))
-    return out
+    )
+    sorts = catalog.ms_sort_cols.join(sd_ids, "sd_id", "left_semi").groupBy("sd_id").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(F.col("integer_idx").alias("idx"), F.col("column_name").alias("name"), F.col("order").alias("order"))
+            )
+        ).alias("sort_cols")
+    )
+    return out.join(buckets, "sd_id", "left").join(sorts, "sd_id", "left")
 
 
 def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity) -> DataFrame:

@@ -35,10 +35,6 @@ RELATION_SCHEMAS: dict[str, str] = {
     ),
     "ms_partitions": "part_id bigint, tbl_id bigint, sd_id bigint, part_name string, create_time int",
     "ms_partition_key_vals": "part_id bigint, integer_idx int, part_key_val string",
-}
-
-# Relations a snapshot may carry; jobs that use them do without when they are absent.
-OPTIONAL_RELATION_SCHEMAS: dict[str, str] = {
     "ms_bucketing_cols": "sd_id bigint, integer_idx int, bucket_col_name string",
     "ms_sort_cols": "sd_id bigint, integer_idx int, column_name string, order int",
     "ms_serde_params": "serde_id bigint, param_key string, param_value string",
@@ -55,6 +51,9 @@ JDBC_SOURCES: dict[str, tuple[str, str]] = {
     "ms_partition_keys": ("PARTITION_KEYS", "TBL_ID"),
     "ms_partitions": ("PARTITIONS", "PART_ID"),
     "ms_partition_key_vals": ("PARTITION_KEY_VALS", "PART_ID"),
+    "ms_bucketing_cols": ("BUCKETING_COLS", "SD_ID"),
+    "ms_sort_cols": ("SORT_COLS", "SD_ID"),
+    "ms_serde_params": ("SERDE_PARAMS", "SERDE_ID"),
 }
 
 
@@ -90,15 +89,6 @@ class Catalog:
             self._frames[name] = read_relation(self.spark, self.snapshot_dir, name)
         return self._frames[name]
 
-    def optional(self, name: str) -> DataFrame | None:
-        """An optional relation of the snapshot, or None when the snapshot lacks it."""
-        path = os.path.join(self.snapshot_dir, f"{name}.parquet")
-        from warehouse_migrate.sources.warehouse import path_exists
-
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.schema(OPTIONAL_RELATION_SCHEMAS[name]).parquet(path)
-
     def row_count(self, name: str) -> int:
         """Rows of one relation; an upper bound for its filtered projections when deciding
         what may be broadcast. Snapshots are written once and never changed, so each
