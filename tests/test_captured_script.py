@@ -27,3 +27,20 @@ def test_rewrites_all_but_columns_and_orders_views(spark):
     )
     assert rows[1].statement == use + "CREATE VIEW `low` AS SELECT `a_src_b` FROM `t_dst_1`;"
     assert rows[2].statement == use + "CREATE VIEW `top` AS SELECT `a_src_b`, `t_dst_1`.`x` FROM `Ads_dst_db`.`low`;"
+
+
+def test_views_with_awkward_names(spark):
+    # Made-up views: one named like a keyword, one that groups by a column named like the view that reads it.
+    lines = [
+        "CREATE VIEW `aa` AS SELECT `x_src_y`, count(*) FROM `zz` GROUP BY `x_src_y`, `select`",
+        "CREATE VIEW `select` AS SELECT `n_src_` FROM `aa`",
+        "CREATE VIEW `zz` AS SELECT `x_src_y` FROM (SELECT `x_src_y` FROM `t_src_1`) `s`",
+        "CREATE TABLE `t_src_1`(",
+        "  `x_src_y` int)",
+    ]
+    dump = spark.createDataFrame([(1, i + 1, line) for i, line in enumerate(lines)], "dump_id long, line_no int, line string")
+    databases = spark.createDataFrame([(1, "ads_src_db")], "db_id long, name string")
+    rows = captured_ddl_script(dump, databases, MigrationSettings()).orderBy("seq").collect()
+    assert [r.line_no for r in rows] == [4, 3, 1, 2]
+    assert rows[1].statement == "USE `ads_dst_db`; CREATE VIEW `zz` AS SELECT `x_src_y` FROM (SELECT `x_src_y` FROM `t_dst_1`) `s`;"
+    assert rows[3].statement == "USE `ads_dst_db`; CREATE VIEW `select` AS SELECT `n_src_` FROM `aa`;"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.ordering import with_position
+from warehouse_migrate.functions.sql_text import LISTED, renamed_sql, scanned, tables_read
 from warehouse_migrate.functions.text import like, replace_literal
 from warehouse_migrate.operators.ddl_text import statement_lines
 from warehouse_migrate.operators.views import reference_depths
@@ -17,12 +18,8 @@ from warehouse_migrate.settings import MigrationSettings
 
 OPENING = "^CREATE (EXTERNAL TABLE|TABLE|VIEW) "
 CREATED_NAME = r"^CREATE (?:EXTERNAL TABLE|TABLE|VIEW) (?:`[^`]*`\.)?`([^`]*)`"
-#: What comes before a view's select list, the list, and what follows it.
-SELECT_LIST = r"(?is)^(.*?\bSELECT\b)(.*?)((?:\b(?<!`)FROM\b(?!`).*)?)$"
-#: Pieces of a select list; the group holds backticked names that no dot touches.
-LIST_PIECE = r"((?<!\.)`[^`]*`(?!\.))|`[^`]*`|[^`]+|`"
-#: A table after FROM, JOIN or a comma, with or without its database.
-READ_TABLE = r"(?i)(?:\bFROM|\bJOIN|,)\s*(?:`([^`]*)`\.)?`([^`]*)`"
+#: One part of a dotted name.
+NAME_PART = r"`(?:[^`]|``)*`|[^`.]+"
 
 
 def renamed_table_line(line: Column, old: str, new: str) -> Column:
@@ -31,15 +28,6 @@ def renamed_table_line(line: Column, old: str, new: str) -> Column:
     return F.concat(column, replace_literal(F.substr(line, F.length(column) + 1), old, new))
 
 
-def renamed_view(text: Column, old: str, new: str) -> Column:
-    """View DDL, renamed but for the column names of its select list."""
-    head, columns, tail = (F.regexp_extract(text, SELECT_LIST, i) for i in (1, 2, 3))
-    pieces, names = (F.regexp_extract_all(columns, F.lit(LIST_PIECE), F.lit(i)) for i in (0, 1))
-    kept = F.zip_with(pieces, names, lambda piece, name: F.when(name != "", piece).otherwise(replace_literal(piece, old, new)))
-    whole = F.concat(replace_literal(head, old, new), F.array_join(kept, ""), replace_literal(tail, old, new))
-    return F.when(head == "", replace_literal(text, old, new)).otherwise(whole)
-
-
 def captured_ddl_script(lines: DataFrame, databases: DataFrame, settings: MigrationSettings) -> DataFrame:
     """``dump_id, line_no, seq, db, statement`` of every captured statement of the selected databases.
 
@@ -50,19 +38,20 @@ def captured_ddl_script(lines: DataFrame, databases: DataFrame, settings: Migrat
     found = statement_lines(lines, opening=OPENING).join(chosen, "dump_id")
     moved = found.withColumn("lines", F.transform("lines", lambda x: replace_literal(x, settings.old_uri, settings.new_uri)))
     is_view = F.element_at("lines", 1).startswith("CREATE VIEW ")
-    stored = with_position(moved.withColumn("is_view", is_view), [F.col("dump_id"), F.col("line_no")], "tbl_id")
-
-    text = F.array_join("lines", "\n")
-    created = stored.select(F.col("tbl_id").alias("ref_id"), F.lower("name").alias("db"), F.lower(F.regexp_extract(text, CREATED_NAME, 1)).alias("tbl"))
-    tail = F.regexp_extract(text, SELECT_LIST, 3)
-    read = F.arrays_zip(*[F.regexp_extract_all(tail, F.lit(READ_TABLE), F.lit(i)).alias(n) for i, n in ((1, "db"), (2, "tbl"))])
-    reads = stored.where("is_view").select(F.col("tbl_id").alias("view_id"), "name", F.explode(read).alias("r"))
-    own = F.when(F.col("r.db") == "", F.col("name")).otherwise(F.col("r.db"))
-    edges = reads.select("view_id", F.lower(own).alias("db"), F.lower("r.tbl").alias("tbl")).join(created, ["db", "tbl"])
+    moved = moved.select("*", is_view.alias("is_view"), F.array_join("lines", "\n").alias("text"))
+    moved = moved.withColumn("pieces", F.when(F.col("is_view"), scanned(F.col("text"))))
+    stored = with_position(moved, [F.col("dump_id"), F.col("line_no")], "tbl_id")
+
+    created = stored.select(F.col("tbl_id").alias("ref_id"), F.lower("name").alias("db"), F.lower(F.regexp_extract("text", CREATED_NAME, 1)).alias("tbl"))
+    reads = stored.where("is_view").select(F.col("tbl_id").alias("view_id"), "name", F.explode(tables_read(F.col("pieces"))).alias("read"))
+    parts = F.transform(F.regexp_extract_all("read", F.lit(f"({NAME_PART})"), F.lit(1)), lambda part: F.lower(F.regexp_replace(part, "^`|`$", "")))
+    reads = reads.select("view_id", "name", parts.alias("parts"))
+    own = F.coalesce(F.try_element_at("parts", F.lit(-2)), F.lower("name"))
+    edges = reads.select("view_id", own.alias("db"), F.try_element_at("parts", F.lit(-1)).alias("tbl")).join(created, ["db", "tbl"])
     depths = reference_depths(stored.select("tbl_id", "is_view"), edges.select("view_id", "ref_id").distinct())
 
     table_text = F.array_join(F.transform("lines", lambda x: renamed_table_line(x, old, new)), "\n")
-    body = F.when(F.col("is_view"), renamed_view(text, old, new)).otherwise(table_text)
+    body = F.when(F.col("is_view"), renamed_sql(F.col("pieces"), old, new, kept=[LISTED])).otherwise(table_text)
     db = replace_literal("name", old, new)
     placed = stored.join(depths, "tbl_id", "left").select(
         "dump_id", "line_no", db.alias("db"), F.concat(F.lit("USE `"), db, F.lit("`; "), body, F.lit(";")).alias("statement"),

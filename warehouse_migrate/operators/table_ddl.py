@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
+from warehouse_migrate.functions.sql_text import renamed_sql, scanned
 from warehouse_migrate.functions.text import escape_value, replace_literal
 from warehouse_migrate.operators.inventory import VIEW_TYPES
 from warehouse_migrate.operators.statements import STAGE_TABLE, STAGE_VIEW
@@ -149,17 +150,17 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
     return out.join(buckets, "sd_id", "left").join(sorts, "sd_id", "left")
 
 
-def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity) -> DataFrame:
+def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity, rewrite_view: Rewrite = _identity) -> DataFrame:
     """Stage 2 (tables) and 3 (views) statements from ``table_parts`` rows.
 
-    ``rewrite`` is applied to names, locations, comments, property text, classes and view
-    text, never to column names, types or key names.
+    ``rewrite`` is applied to names, locations, comments, property text and classes, never to
+    column names, types or key names; ``rewrite_view`` to the text of views.
     """
     db = rewrite(F.col("db"))
     tbl = rewrite(F.col("tbl"))
     name = F.concat(_bt(db), F.lit("."), _bt(tbl))
     is_view = F.col("tbl_type").isin(*VIEW_TYPES)
-    view_text = rewrite(F.coalesce(F.col("view_expanded_text"), F.col("view_original_text"), F.lit("")))
+    view_text = rewrite_view(F.coalesce(F.col("view_expanded_text"), F.col("view_original_text"), F.lit("")))
     view_kw = F.when(F.col("tbl_type") == "MATERIALIZED_VIEW", F.lit("CREATE MATERIALIZED VIEW ")).otherwise(
         F.lit("CREATE VIEW ")
     )
@@ -296,3 +297,8 @@ def migration_rewrite(old_uri: str, new_uri: str, old_name: str, new_name: str)
         return replace_literal(replace_literal(c, old_uri, new_uri), old_name, new_name)
 
     return rewrite
+
+
+def migration_rewrite_view(old_uri: str, new_uri: str, old_name: str, new_name: str) -> Rewrite:
+    """The same for the text of a view, where column names stay."""
+    return lambda text: renamed_sql(scanned(replace_literal(text, old_uri, new_uri)), old_name, new_name)

@@ -57,8 +57,8 @@ def target_partitions(
 def target_tables(catalog: Catalog, settings: MigrationSettings) -> DataFrame:
     """Stages 2 and 3: full CREATE TABLE and CREATE VIEW text under target names and paths."""
     parts = table_ddl.table_parts(catalog, inventory.kept_tables(catalog, settings), settings.broadcast_max_rows)
-    rewrite = table_ddl.migration_rewrite(settings.old_uri, settings.new_uri, settings.old_name, settings.new_name)
-    rendered = table_ddl.render_table_ddl(parts, rewrite)
+    change = (settings.old_uri, settings.new_uri, settings.old_name, settings.new_name)
+    rendered = table_ddl.render_table_ddl(parts, table_ddl.migration_rewrite(*change), table_ddl.migration_rewrite_view(*change))
     return rendered.withColumn(
         "statement", F.replace("statement", F.lit(settings.old_uri), F.lit(settings.new_uri))
     )
