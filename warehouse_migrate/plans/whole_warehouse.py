@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import partition_value, replace_literal
 from warehouse_migrate.operators import inventory
+from warehouse_migrate.operators.profiles import compared_profiles, merged_profiles, partition_profiles
 from warehouse_migrate.plans.catalog_jobs import count_batches
 from warehouse_migrate.plans.warehouse_jobs import TRANSFERS_DB, TRANSFERS_TBL, transfers
 from warehouse_migrate.session import run_folder
@@ -77,3 +78,20 @@ def batched_partition_counts(spark: SparkSession, warehouse_dir: str, settings:
     folder = run_folder(spark, "batched-counts")
     report.write.mode("errorifexists").partitionBy("batch").parquet(folder)
     return spark.read.schema(report.schema).parquet(folder).select(*report.columns)
+
+
+def stored_column_profiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Amounts of every partition and table on both sides, from profiles stored per side.
+
+    Changed amounts show in the extremes and the median even where row counts agree.
+    """
+    schema = "side string, tbl_id bigint, key_vals array<string>, amount decimal(12,2)"
+    rows = spark.read.schema(schema).parquet(f"{warehouse_dir}/warehouse_rows.parquet")
+    rows = rows.select("side", "tbl_id", partition_of("key_vals").alias("key_vals"), "amount")
+    profiles = partition_profiles(rows, ["side", "tbl_id", "key_vals"], "amount")
+    folder = run_folder(spark, "column-profiles")
+    profiles.write.mode("errorifexists").partitionBy("side").parquet(folder)
+    stored = spark.read.schema(profiles.schema).parquet(folder)
+    whole = merged_profiles(stored, ["side", "tbl_id"]).select("*", F.lit("table").alias("scope"), F.lit(None).cast("array<string>").alias("key_vals"))
+    every = stored.withColumn("scope", F.lit("partition")).unionByName(whole)
+    return compared_profiles(every, ["scope", "tbl_id", "key_vals"])
