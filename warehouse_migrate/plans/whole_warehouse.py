@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import partition_value, replace_literal
-from warehouse_migrate.operators import inventory
+from warehouse_migrate.operators import inventory, row_sketch
 from warehouse_migrate.operators.profiles import compared_profiles, merged_profiles, partition_profiles
 from warehouse_migrate.plans.catalog_jobs import count_batches
 from warehouse_migrate.plans.warehouse_jobs import TRANSFERS_DB, TRANSFERS_TBL, transfers
-from warehouse_migrate.session import run_folder
+from warehouse_migrate.session import checkpointed, run_folder
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import read_catalog
 
@@ -95,3 +95,22 @@ def stored_column_profiles(spark: SparkSession, warehouse_dir: str) -> DataFrame
     whole = merged_profiles(stored, ["side", "tbl_id"]).select("*", F.lit("table").alias("scope"), F.lit(None).cast("array<string>").alias("key_vals"))
     every = stored.withColumn("scope", F.lit("partition")).unionByName(whole)
     return compared_profiles(every, ["scope", "tbl_id", "key_vals"])
+
+
+def sketch_row_diff(spark: SparkSession, warehouse_dir: str, parts: int = 1) -> DataFrame:
+    """The row ids whose rows differ between the sides, from one stored summary per side.
+
+    If the summaries turn out too small, they are made anew with eight times as many parts.
+    """
+    schema = "side string, tbl_id bigint, row_id bigint, key_vals array<string>, amount decimal(12,2), note string"
+    rows = spark.read.schema(schema).parquet(f"{warehouse_dir}/warehouse_rows.parquet")
+    # A copy turns empty key values into nulls.
+    rows = rows.withColumn("key_vals", F.transform("key_vals", lambda v: F.coalesce(v, F.lit(""))))
+    sides = [checkpointed(row_sketch.items(rows.where(F.col("side") == side).drop("side"), "tbl_id", "row_id")) for side in ("source", "target")]
+    while True:
+        summaries = [checkpointed(row_sketch.summary(side, parts)) for side in sides]
+        try:
+            found = row_sketch.differing_rows(checkpointed(row_sketch.differing_items(*summaries)))
+            return found.select(F.col("id").alias("tbl_id"), F.col("sub_id").alias("row_id"), "status")
+        except row_sketch.SummaryTooSmall:
+            parts *= 8
