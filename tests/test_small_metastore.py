@@ -137,15 +137,31 @@ def test_catalog_driven_validation(spark, snapshot, scratch_dir):
         ("logs_dst_db", "events"): spark.createDataFrame([("2024", "a")], "yr string, kind string"),
         ("logs_dst_db", "staging"): spark.createDataFrame([], "yr string"),
     }
-    diff = validate_migration(
-        read_catalog(spark, snapshot), SETTINGS, lambda d, t: source.get((d, t)), lambda d, t: target.get((d, t)),
-        os.path.join(scratch_dir, "reports"),
-    )
-    got = {(r.db, r.tbl, r.part_spec, r.source_count, r.target_count, r.status) for r in diff.collect()}
-    assert got == {
+    loaded = []
+
+    def validated(name, limit):
+        loaded.clear()
+        diff = validate_migration(
+            read_catalog(spark, snapshot), SETTINGS, lambda d, t: loaded.append(t) or source.get((d, t)), lambda d, t: target.get((d, t)),
+            os.path.join(scratch_dir, name), limit,
+        )
+        return {(r.db, r.tbl, r.part_spec, r.source_count, r.target_count, r.status) for r in diff.collect()}
+
+    want = {
         ("sales_dst_db", "customer", None, 2, None, "missing_in_target"),
         ("sales_dst_db", "orders", "status='O'", 2, 1, "count_mismatch"),
     }
+    assert validated("one batch", 1000) == want
+    assert validated("batches", 3) == want and len(loaded) == 5
+    batches = sorted(os.listdir(os.path.join(scratch_dir, "batches")))
+    assert len(batches) > 1
+    # A run that stopped before it had counted the second batch counts just that one.
+    os.remove(os.path.join(scratch_dir, "batches", batches[1], "_SUCCESS"))
+    for side in ("source", "target"):
+        folder = os.path.join(scratch_dir, "batches", batches[1], f"side={side}")
+        for file in os.listdir(folder) if os.path.isdir(folder) else []:
+            os.remove(os.path.join(folder, file))
+    assert validated("batches", 3) == want and 0 < len(loaded) < 5
 
 
 def test_bucketed_table_ddl(spark, tmp_path):

@@ -22,12 +22,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.ordering import with_running_sum
+from warehouse_migrate.operators import inventory
 from warehouse_migrate.session import checkpointed
+from warehouse_migrate.settings import MigrationSettings
+from warehouse_migrate.sources.catalog import Catalog
 
 # Largest total weight (registered partitions) of one count batch.
 BATCH_LIMIT = 20_000
 
 
+def count_batches(catalog: Catalog, settings: MigrationSettings, limit: int = BATCH_LIMIT) -> DataFrame:
+    """``tbl_id, db, tbl, weight, batch``: the kept tables in name order, in batches of at most ``limit`` partitions.
+
+    A table weighs its registered partitions, or 1 without any.
+    """
+    parts = catalog.ms_partitions.groupBy("tbl_id").agg(F.count(F.lit(1)).alias("_n"))
+    tables = inventory.kept_tables(catalog, settings).join(parts, "tbl_id", "left").select(
+        "tbl_id", "db", "tbl", F.coalesce(F.col("_n"), F.lit(1)).cast("long").alias("weight")
+    )
+    return next_fit_batches(tables, ["db", "tbl", "tbl_id"], "weight", limit)
+
+
 def next_fit_batches(items: DataFrame, order: list[str], weight: str, limit: int = BATCH_LIMIT) -> DataFrame:
     """Add ``batch`` (from 1) to ``items`` by next-fit over ``order``; weights must be >= 1."""
     cols = items.columns

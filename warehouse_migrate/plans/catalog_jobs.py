@@ -229,16 +229,8 @@ def approx_distinct_partition_values(
 
 
 def count_batches(spark: SparkSession, snapshot_dir: str, settings: MigrationSettings = DEFAULT) -> DataFrame:
-    """Kept tables split, in name order, into count batches of at most 20000 partitions each.
-
-    A table weighs its registered partitions, or 1 without any.
-    """
-    cat = read_catalog(spark, snapshot_dir)
-    parts = cat.ms_partitions.groupBy("tbl_id").agg(F.count(F.lit(1)).alias("_n"))
-    tables = inventory.kept_tables(cat, settings).join(parts, "tbl_id", "left").select(
-        "tbl_id", "db", "tbl", F.coalesce(F.col("_n"), F.lit(1)).cast("long").alias("weight")
-    )
-    return batching.next_fit_batches(tables, ["db", "tbl", "tbl_id"], "weight", batching.BATCH_LIMIT)
+    """Kept tables split, in name order, into count batches of at most 20000 partitions each."""
+    return batching.count_batches(read_catalog(spark, snapshot_dir), settings)
 
 
 def metastore_extract(spark: SparkSession, snapshot_dir: str, splits: int = 16) -> DataFrame:

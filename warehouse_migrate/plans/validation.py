@@ -9,19 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import partition_value
-from warehouse_migrate.operators import counts, inventory, reconcile
+from warehouse_migrate.operators import batching, counts, inventory, reconcile
+from warehouse_migrate.operators.batching import BATCH_LIMIT
 from warehouse_migrate.operators.counts import WarehouseTable
 from warehouse_migrate.operators.profiling import partition_sizes
 from warehouse_migrate.session import checkpointed
 from warehouse_migrate.settings import MigrationSettings
 from warehouse_migrate.sources.catalog import Catalog
-from warehouse_migrate.sources.reports import read_count_report, read_side_report, write_count_report
-from warehouse_migrate.sources.warehouse import copy_table
+from warehouse_migrate.sources.reports import PARSED_REPORT_SCHEMA, read_count_report, read_side_report, write_count_report
+from warehouse_migrate.sources.warehouse import copy_table, path_exists
 
 
 def validate_warehouse(
@@ -41,13 +42,14 @@ def validate_warehouse(
     )
 
 
-def write_side_reports(source_counts: DataFrame, target_counts: DataFrame, report_dir: str) -> None:
+def write_side_reports(source_counts: DataFrame, target_counts: DataFrame, report_dir: str, resume: bool = False) -> None:
     """Both sides' counts in one job, one report folder per side (``side=source``,
-    ``side=target``); the scans of both sides run in that one job."""
+    ``side=target``); the scans of both sides run in that one job. With ``resume`` the folder
+    may exist, as a job that was stopped before it ended leaves it."""
     both = source_counts.select(F.lit("source").alias("side"), *counts.COUNT_COLUMNS).unionByName(
         target_counts.select(F.lit("target").alias("side"), *counts.COUNT_COLUMNS)
     )
-    both.write.mode("errorifexists").partitionBy("side").parquet(report_dir)
+    both.write.mode("append" if resume else "errorifexists").partitionBy("side").parquet(report_dir)
 
 
 Loader = Callable[[str, str], "DataFrame | None"]
@@ -64,17 +66,12 @@ def spark_table_loader(spark) -> Loader:
     return load
 
 
-def catalog_tables(catalog: Catalog, settings: MigrationSettings, load: Loader, rename: bool = False) -> list[WarehouseTable]:
-    """The kept tables of the catalog as warehouse tables, with their partition keys.
+def loaded_tables(rows: list[Row], settings: MigrationSettings, load: Loader, rename: bool = False) -> list[WarehouseTable]:
+    """The tables named by ``rows`` (db, tbl, keys) that ``load(db, tbl)`` finds.
 
-    One row per table (names and keys) is collected to name the scans; ``load(db, tbl)``
-    returns the table's rows, or None when the table does not exist (it is then left out,
-    and its counts show up as missing on that side). With ``rename`` the loader gets the
-    target names.
+    A table that does not exist is left out, so that its counts show up as missing on that side.
+    With ``rename`` the loader gets the target names.
     """
-    kept = inventory.kept_tables(catalog, settings)
-    keys = inventory.partition_key_lists(inventory.partitioned_tables(kept, catalog, settings)).select("tbl_id", "keys")
-    rows = kept.join(keys, "tbl_id", "left").select("db", "tbl", "keys").collect()
     tables = []
     for r in rows:
         db, target_tbl = r.db, r.tbl
@@ -89,22 +86,33 @@ def catalog_tables(catalog: Catalog, settings: MigrationSettings, load: Loader,
 
 
 def validate_migration(
-    catalog: Catalog, settings: MigrationSettings, load_source: Loader, load_target: Loader, report_dir: str
+    catalog: Catalog, settings: MigrationSettings, load_source: Loader, load_target: Loader, report_dir: str, batch_partitions: int = BATCH_LIMIT
 ) -> DataFrame:
     """Count every kept table of both warehouses (per partition where it has keys, whole
-    otherwise) and report the differences; empty means the migration arrived intact."""
-    source = catalog_tables(catalog, settings, load_source)
-    target = catalog_tables(catalog, settings, load_target, rename=True)
+    otherwise) and report the differences; empty means the migration arrived intact.
+
+    Tables are counted in batches of at most ``batch_partitions`` registered partitions, one job
+    and one stored report each, so neither a plan nor the driver ever holds more tables than one
+    batch. Called again with the same ``report_dir`` after a stop, it counts only the batches that
+    have no report yet; take a new folder to count all anew.
+    """
     spark = catalog.spark
+    kept = inventory.kept_tables(catalog, settings)
+    keys = inventory.partition_key_lists(inventory.partitioned_tables(kept, catalog, settings)).select("tbl_id", "keys")
+    tables = checkpointed(batching.count_batches(catalog, settings, batch_partitions).join(keys, "tbl_id", "left"))
     empty = spark.createDataFrame([], counts.COUNT_REPORT_DDL)
-    source_counts = counts.warehouse_counts(source) if source else empty
-    target_counts = counts.warehouse_counts(target) if target else empty
-    write_side_reports(source_counts, target_counts, report_dir)
-    return reconcile.count_diff(
-        read_side_report(spark, report_dir, "source"),
-        read_side_report(spark, report_dir, "target"),
-        settings,
-    )
+    for batch in range(1, (tables.agg(F.max("batch")).first()[0] or 0) + 1):
+        folder = f"{report_dir}/batch={batch}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        rows = tables.where(F.col("batch") == batch).select("db", "tbl", "keys").collect()
+        source, target = loaded_tables(rows, settings, load_source), loaded_tables(rows, settings, load_target, rename=True)
+        write_side_reports(
+            counts.warehouse_counts(source) if source else empty, counts.warehouse_counts(target) if target else empty, folder, resume=True
+        )
+    stored = spark.read.schema(PARSED_REPORT_SCHEMA).parquet(report_dir) if path_exists(spark, report_dir) else spark.createDataFrame([], PARSED_REPORT_SCHEMA)
+    source_counts, target_counts = (stored.where(F.col("side") == side).select(*counts.COUNT_COLUMNS) for side in ("source", "target"))
+    return reconcile.count_diff(source_counts, target_counts, settings)
 
 
 def count_in_batches(
