@@ -14,7 +14,7 @@ from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.llm import ngram_join, packing, source_mix, substring_dedup, toxicity
 from warehouse_migrate.llm.queries import table
 from warehouse_migrate.llm.tokens import default_tokenizer
-from warehouse_migrate.session import run_folder
+from warehouse_migrate.session import checkpointed, run_folder
 
 TOXIC = 0.5
 MAX_REJECTED = 2_000_000
@@ -22,7 +22,8 @@ MAX_REJECTED = 2_000_000
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` less the rows whose ``doc_id`` is in ``rejected``; rows without a key stay."""
-    return docs.join(bounded_broadcast(rejected.select("doc_id").distinct(), MAX_REJECTED), "doc_id", "left_anti").select(*docs.columns)
+    rejected = checkpointed(rejected.select("doc_id").distinct())
+    return docs.join(bounded_broadcast(rejected, MAX_REJECTED), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
