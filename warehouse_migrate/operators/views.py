@@ -10,10 +10,9 @@ depth.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warehouse_migrate.functions.sql_text import renamed_sql, scanned
 from warehouse_migrate.operators.inventory import VIEW_TYPES
 from warehouse_migrate.session import checkpointed
 from warehouse_migrate.sources.catalog import Catalog
@@ -79,27 +78,30 @@ def reference_depths(objects: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def view_rename_hazards(catalog: Catalog, views: DataFrame, old_name: str) -> DataFrame:
-    """Views with the renamed fragment inside a literal, where the rename changes what they compute.
+    """Views whose text holds the renamed fragment outside the names it references.
 
-    A migration renames tables and databases in view text and leaves column names alone, but the
-    rename reaches literals too. ``hits`` counts the occurrences of ``old_name`` that it changes,
-    ``hits_in_references`` those in names. ``views`` has ``tbl_id, db, tbl``.
+    A migration renames the tables and databases that a view reads, which is intended, and leaves
+    column names alone. Any other occurrence (a literal, a name made of the fragment) is listed for
+    review, since tools that replace text everywhere would change what the view computes.
+    ``views`` has ``tbl_id, db, tbl``.
     """
     if not old_name:
         return views.select("tbl_id", "db", "tbl").limit(0).withColumns(
             {"hits": F.lit(0).cast("long"), "hits_in_references": F.lit(0).cast("long")}
         )
+    text = F.coalesce(F.col("view_expanded_text"), F.lit(""))
     n = F.lit(len(old_name))
 
-    def occurrences(before: Column, after: Column) -> Column:
-        return ((F.length(before) - F.length(after)) / n).cast("long")
+    def occurrences(c):
+        return ((F.length(c) - F.length(F.replace(c, F.lit(old_name), F.lit("")))) / n).cast("long")
 
-    literals = F.array_join(F.transform(F.filter("pieces", lambda p: p["piece"].rlike("^['\"]")), lambda p: p["piece"]), "")
-    text = F.coalesce(F.col("view_expanded_text"), F.lit(""))
-    texts = catalog.ms_tbls.join(views.select("tbl_id"), "tbl_id", "left_semi").select("tbl_id", text.alias("text"), scanned(text).alias("pieces"))
-    hits = occurrences(F.col("text"), renamed_sql(F.col("pieces"), old_name, ""))
-    in_literals = occurrences(literals, F.replace(literals, F.lit(old_name), F.lit("")))
+    refs = F.regexp_extract_all(text, F.lit(QUALIFIED_REFERENCE), 0)
+    texts = catalog.ms_tbls.select("tbl_id", "view_expanded_text")
     counted = views.select("tbl_id", "db", "tbl").join(texts, "tbl_id").select(
-        "tbl_id", "db", "tbl", hits.alias("hits"), (hits - in_literals).alias("hits_in_references")
+        "tbl_id",
+        "db",
+        "tbl",
+        occurrences(text).alias("hits"),
+        F.aggregate(refs, F.lit(0).cast("long"), lambda acc, r: acc + occurrences(r)).alias("hits_in_references"),
     )
     return counted.filter(F.col("hits") > F.col("hits_in_references"))
