@@ -36,7 +36,7 @@ def _identity(c: Column) -> Column:
     return c
 
 
-def _bt(c: Column) -> Column:
+def quoted_name(c: Column) -> Column:
     """Backticked identifier, inner backticks doubled."""
     return F.concat(F.lit("`"), F.replace(c, F.lit("`"), F.lit("``")), F.lit("`"))
 
@@ -53,13 +53,13 @@ def _quoted_delimiter(c: Column) -> Column:
     return F.concat(F.lit("'"), text, F.lit("'"))
 
 
-def _column_list(items: Column, rewrite: Rewrite) -> Column:
+def column_list(items: Column | str, rewrite: Rewrite = _identity) -> Column:
     """`name` type [COMMENT '...'] for an idx-sorted array of (idx, name, type, comment)."""
     return F.array_join(
         F.transform(
             items,
             lambda x: F.concat(
-                _bt(x["name"]),
+                quoted_name(x["name"]),
                 F.lit(" "),
                 x["type"],
                 F.when(
@@ -150,15 +150,17 @@ def table_parts(catalog: Catalog, tables: DataFrame, max_rows: int) -> DataFrame
     return out.join(buckets, "sd_id", "left").join(sorts, "sd_id", "left")
 
 
-def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity, rewrite_view: Rewrite = _identity) -> DataFrame:
-    """Stage 2 (tables) and 3 (views) statements from ``table_parts`` rows.
+def render_table_ddl(
+    parts: DataFrame, rewrite: Rewrite = _identity, rewrite_view: Rewrite = _identity, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Stage 2 (tables) and 3 (views) statements from ``table_parts`` rows, after their columns ``keep``.
 
     ``rewrite`` is applied to names, locations, comments, property text and classes, never to
     column names, types or key names; ``rewrite_view`` to the text of views.
     """
     db = rewrite(F.col("db"))
     tbl = rewrite(F.col("tbl"))
-    name = F.concat(_bt(db), F.lit("."), _bt(tbl))
+    name = F.concat(quoted_name(db), F.lit("."), quoted_name(tbl))
     is_view = F.col("tbl_type").isin(*VIEW_TYPES)
     view_text = rewrite_view(F.coalesce(F.col("view_expanded_text"), F.col("view_original_text"), F.lit("")))
     view_kw = F.when(F.col("tbl_type") == "MATERIALIZED_VIEW", F.lit("CREATE MATERIALIZED VIEW ")).otherwise(
@@ -180,7 +182,7 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity, rewrite_vie
     has_sorts = F.coalesce(F.size("sort_cols"), F.lit(0)) > 0
     bucket_clause = F.concat(
         F.lit(" CLUSTERED BY ("),
-        F.array_join(F.transform("bucket_cols", lambda b: _bt(b["name"])), ", "),
+        F.array_join(F.transform("bucket_cols", lambda b: quoted_name(b["name"])), ", "),
         F.lit(")"),
         clause(
             has_sorts,
@@ -189,7 +191,7 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity, rewrite_vie
                 F.array_join(
                     F.transform(
                         "sort_cols",
-                        lambda c: F.concat(_bt(c["name"]), F.when(c["order"] == 0, F.lit(" DESC")).otherwise(F.lit(" ASC"))),
+                        lambda c: F.concat(quoted_name(c["name"]), F.when(c["order"] == 0, F.lit(" DESC")).otherwise(F.lit(" ASC"))),
                     ),
                     ", ",
                 ),
@@ -254,7 +256,7 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity, rewrite_vie
         F.transform(
             "columns",
             lambda x: F.concat(
-                _bt(x["name"]), F.when(x["comment"].isNotNull(), F.concat(F.lit(" COMMENT "), _quoted(rewrite(x["comment"])))).otherwise(F.lit(""))
+                quoted_name(x["name"]), F.when(x["comment"].isNotNull(), F.concat(F.lit(" COMMENT "), _quoted(rewrite(x["comment"])))).otherwise(F.lit(""))
             ),
         ),
         ", ",
@@ -273,15 +275,16 @@ def render_table_ddl(parts: DataFrame, rewrite: Rewrite = _identity, rewrite_vie
     table_stmt = F.concat(
         F.when(F.col("tbl_type") == "EXTERNAL_TABLE", F.lit("CREATE EXTERNAL TABLE ")).otherwise(F.lit("CREATE TABLE ")),
         name,
-        clause(has_cols, F.concat(F.lit(" ("), _column_list(F.col("columns"), rewrite), F.lit(")"))),
+        clause(has_cols, F.concat(F.lit(" ("), column_list(F.col("columns"), rewrite), F.lit(")"))),
         table_comment,
-        clause(has_keys, F.concat(F.lit(" PARTITIONED BY ("), _column_list(F.col("keys"), rewrite), F.lit(")"))),
+        clause(has_keys, F.concat(F.lit(" PARTITIONED BY ("), column_list(F.col("keys"), rewrite), F.lit(")"))),
         clause(has_buckets, bucket_clause),
         storage,
         properties,
         F.lit(";"),
     )
     return parts.select(
+        *keep,
         F.when(is_view, F.lit(STAGE_VIEW)).otherwise(F.lit(STAGE_TABLE)).cast("int").alias("stage"),
         db.alias("db"),
         tbl.alias("tbl"),
