@@ -104,3 +104,35 @@ def test_streamed_quarantine_equals_the_batch_quarantine(spark, sf001, scratch_d
     key = ["side", "file_name", "line_no", "reason"]
     assert sorted(map(tuple, streamed.select(*key).collect())) == sorted(map(tuple, batch.select(*key).collect()))
     assert batch.count() > 0
+
+
+def test_unshown_rows_do_not_depend_on_arrival(spark, scratch_dir):
+    # Made-up rows: an event an hour, the target misses some and shows others too late, in any order.
+    import datetime
+    import random
+
+    start, hour = datetime.datetime(2024, 1, 1), datetime.timedelta(hours=1)
+    source = [(i, start + i * hour) for i in range(240)] + [(3, start + 3 * hour), (7, None)]
+    target = [(i, at, at + hour * (49 if i % 10 == 1 else 48)) for i, at in source[:240] if i % 10]
+    random.Random(4).shuffle(source)
+    random.Random(5).shuffle(target)
+    schema, shown = "id bigint, at timestamp_ntz", "id bigint, at timestamp_ntz, shown timestamp_ntz"
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+
+    def arrive_and_list(sources, targets):
+        spark.createDataFrame(sources, schema).write.mode("append").parquet(f"{landing}/source")
+        spark.createDataFrame(targets, shown).write.mode("append").parquet(f"{landing}/target")
+        streams = [spark.readStream.schema(s).parquet(f"{landing}/{side}") for side, s in (("source", schema), ("target", shown))]
+        found = [tuple(r) for r in streaming_jobs.streaming_row_reconcile(*streams, "id", "at", "shown", work).collect()]
+        seen_source.extend(sources)
+        seen_target.extend(targets)
+        due = max(at for _, at in seen_source if at) - 48 * hour
+        in_time = {(i, at) for i, at, when in seen_target if when <= at + 48 * hour}
+        assert sorted(found) == sorted({(i, at) for i, at in seen_source if at and at < due} - in_time)
+        return found
+
+    seen_source, seen_target = [], []
+    for part in range(3):
+        arrive_and_list(source[part::3], target[part * 20 : part * 20 + 20])
+    found = arrive_and_list([(999, start + 300 * hour)], target[60:])
+    assert len(found) == 48

@@ -16,6 +16,7 @@ from warehouse_migrate.sources.catalog import read_catalog, relation_schema
 from warehouse_migrate.sources.warehouse import TRANSFERS_KEYS, TRANSFERS_SCHEMA
 from warehouse_migrate.streaming import catalog as catalog_stream
 from warehouse_migrate.streaming import counts as count_stream
+from warehouse_migrate.streaming import rows as row_stream
 from warehouse_migrate.streaming.sinks import run_until_caught_up
 
 DEFAULT = MigrationSettings()
@@ -83,3 +84,17 @@ def partitions_created_per_day(
     )
     run_until_caught_up(query)
     return catalog_stream.current_partitions_per_day(spark, f"{work}/per_day")
+
+
+def streaming_row_reconcile(
+    source: DataFrame, target: DataFrame, key: str, event: str, shown: str, work: str, patience: str = "2 days"
+) -> DataFrame:
+    """Source rows, by ``key`` and ``event`` time, that the target stream has not shown within ``patience``.
+
+    Both arguments are streams. A rerun with the same ``work`` folder goes on where the last one stopped.
+    """
+    spark = source.sparkSession
+    schema = ", ".join(f"{name} {source.schema[name].dataType.simpleString()}" for name in (key, event))
+    run_until_caught_up(row_stream.start_row_ledger(source, target, key, event, shown, patience, work))
+    row_stream.list_unshown(spark, key, event, schema, patience, work)
+    return row_stream.unshown_rows(spark, key, event, schema, work)

@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from warehouse_migrate.sources.warehouse import path_exists
 
 
-def batch_upsert(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def batch_upsert(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None, partition_by: list[str] | None = None):
     """A ``foreachBatch`` function writing each batch (optionally transformed) to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        out.write.mode("overwrite").partitionBy(*partition_by or []).parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write
 
