@@ -118,6 +118,33 @@ def test_quality_rules_reject_few_good_documents(spark):
     assert unlabelled == 0
 
 
+def test_cutoffs_keep_their_promise_in_a_simulation(spark):
+    # The measure is uniform, so a cutoff c rejects exactly 1 - c of all good documents.
+    rule = quality_rules.Rule("uniform", "x", (0.999, 0.99, 0.979, 0.96, 0.9))
+    strata, size, level = 400, 600, 0.05
+    good = spark.range(strata * size).select((F.col("id") % strata).alias("s"), F.rand(7).alias("x"))
+    # The level is divided by the number of strata; here each stratum is a trial of its own.
+    chosen = Counter(r.uniform for r in quality_rules.safe_cutoffs(good, "s", (rule,), 0.02, level * strata).collect())
+    broken = sum(n for cutoff, n in chosen.items() if cutoff is not None and 1 - cutoff > 0.02)
+    assert broken <= strata * level + 2 * math.sqrt(strata * level)
+    assert chosen[0.999] + chosen[0.99] > strata / 2
+
+
+def test_few_labels_are_enough_in_each_language(spark):
+    texts = [prose(i, 40) + (" # $ | %" * 10 if i >= 1000 else "") for i in range(1040)]
+    docs = documents(spark, texts, lang=["en", "de", "fr", "es"] * 260)
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(docs, labels).collect()}
+    assert all(kept[i] for i in range(1000)) and not any(kept[i] for i in range(1000, 1040))
+
+
+def test_quality_of_no_rows_and_of_repeated_keys(spark):
+    docs = documents(spark, [prose(1, 40), "short"])
+    labels = spark.createDataFrame([(0, 1), (0, 1), (None, 1)], "doc_id bigint, quality int")
+    assert quality_rules.apply_quality_rules(docs.where("false"), labels).count() == 0
+    assert sorted(r.kept for r in quality_rules.apply_quality_rules(docs.union(docs), labels).collect()) == [False, False, True, True]
+
+
 def test_ledger_counts_each_batch_once(spark, scratch_dir):
     rows = spark.createDataFrame(
         [(1, "a", "en", "t", 5, 7, "x"), (2, "a", "en", "t", 5, 7, "x"), (3, None, None, "t", 1, 2, "y"), (4, "b", "en", "t", 5, 7, "x")],

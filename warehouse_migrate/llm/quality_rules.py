@@ -1,10 +1,13 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
-Each rule rejects documents with too high (or too low) a value of one measure. Its cutoff is
-not guessed: among documents that people labelled good, the tightest cutoff is taken whose true
-rejection rate is below ``risk`` by an exact binomial test. The level of the tests is divided by
-their number (every rule, cutoff and stratum), so with probability ``1 - level`` all chosen
-cutoffs keep their promise at once. A stratum with too few labels gets no cutoff and keeps all.
+Each rule rejects documents with too high (or too low) a value of one measure. How tight the
+rules may be is not guessed: joint settings of all rules are tried from loose to tight on the
+documents of a stratum that people labelled good, until an exact binomial test no longer shows
+that fewer than ``risk`` of the good ones are rejected. As the order is fixed beforehand and the
+first failure ends it, the settings need no correction among themselves; the level is divided by
+the number of strata only. So with probability ``1 - level`` all strata keep the promise at once,
+and about 220 good labels in each of four strata are enough for rules to act. A stratum with
+fewer gets no cutoffs and keeps all.
 
 Everything is built from column functions, so the text never leaves the JVM, is read once, and
 only a few numbers per document are stored.
@@ -29,7 +32,7 @@ MAX_STRATA = 100_000
 
 @dataclass(frozen=True)
 class Rule:
-    """Reject where ``measure`` is above a cutoff; candidates go from loose to tight."""
+    """Reject where ``measure`` is above a cutoff; one cutoff per joint setting, never looser than the one before."""
 
     name: str
     measure: str
@@ -39,10 +42,10 @@ class Rule:
 #: Measures are SQL over the feature columns; a negated measure rejects low values.
 RULES = (
     Rule("symbols", "n_symbols / nullif(n_words, 0)", (1.0, 0.5, 0.3, 0.2, 0.1, 0.05, 0.02)),
-    Rule("repeated_lines", "n_dup_lines / nullif(n_words, 0)", (0.2, 0.1, 0.05, 0.02, 0.01)),
-    Rule("repeated_words", "n_repeat_words / nullif(n_words, 0)", (0.28, 0.24, 0.2, 0.15, 0.1, 0.05)),
+    Rule("repeated_lines", "n_dup_lines / nullif(n_words, 0)", (0.3, 0.2, 0.15, 0.1, 0.05, 0.02, 0.01)),
+    Rule("repeated_words", "n_repeat_words / nullif(n_words, 0)", (0.29, 0.28, 0.26, 0.24, 0.2, 0.15, 0.1)),
     Rule("long_words", "word_chars / nullif(n_words, 0)", (30.0, 20.0, 16.0, 13.0, 11.0, 10.0, 9.0)),
-    Rule("short_words", "-word_chars / nullif(n_words, 0)", (-1.5, -2.0, -2.5, -3.0, -3.5, -4.0)),
+    Rule("short_words", "-word_chars / nullif(n_words, 0)", (-1.0, -1.5, -2.0, -2.5, -3.0, -3.5, -4.0)),
 )
 
 
@@ -131,27 +134,24 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
 
 
 def safe_cutoffs(good: DataFrame, stratum: str, rules: tuple[Rule, ...] = RULES, risk: float = 0.02, level: float = 0.05) -> DataFrame:
-    """Per stratum, the tightest cutoff of each rule that provably rejects few good documents.
+    """Per stratum, the cutoffs of the tightest setting that provably rejects few good documents.
 
     ``good`` holds the measures of documents labelled good. ``risk`` is the allowed rate of false
-    rejections of all rules together, shared equally. Columns: the stratum and one per rule,
-    null where no cutoff is proven.
+    rejections of all rules together. Columns: the stratum and one per rule, null where no
+    setting is proven.
     """
-    measure = {rule.name: F.expr(rule.measure) for rule in rules}
-    counts = good.groupBy(stratum).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count(F.when(measure[r.name] > c, 1)).alias(f"{r.name}_{i}") for r in rules for i, c in enumerate(r.cutoffs)],
+    settings = list(zip(*[rule.cutoffs for rule in rules], strict=True))
+    rejected = [F.greatest(F.lit(False), *[F.expr(rule.measure) > cutoff for rule, cutoff in zip(rules, setting)]) for setting in settings]
+    counts = checkpointed(
+        good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(hit).alias(f"_{i}") for i, hit in enumerate(rejected)])
     )
-    counts = checkpointed(counts)
-    tests = max(1, counts.count()) * sum(len(rule.cutoffs) for rule in rules)
-    chosen = []
-    for rule in rules:
-        proven = [
-            F.when(binomial_tail(F.col(f"{rule.name}_{i}"), F.col("n"), risk / len(rules)) <= level / tests, F.lit(cutoff))
-            for i, cutoff in enumerate(rule.cutoffs)
-        ]
-        chosen.append(F.least(*proven).alias(rule.name))
-    return counts.select(stratum, *chosen)
+    strata = max(1, counts.count())
+    # Tighter settings reject no fewer documents, so the proven ones are the first ones.
+    proven = F.lit(0)
+    for i in range(len(settings)):
+        proven = proven + (binomial_tail(F.col(f"_{i}"), F.col("n"), risk) <= level / strata).cast("int")
+    chosen = counts.select(stratum, proven.alias("_proven"))
+    return chosen.select(stratum, *[F.get(F.array(*map(F.lit, rule.cutoffs)), F.col("_proven") - 1).alias(rule.name) for rule in rules])
 
 
 def apply_quality_rules(
