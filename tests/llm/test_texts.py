@@ -54,6 +54,36 @@ def test_transducers_mark_insults():
     assert read("negation", "word", "word", "word", "insult") == ["insult"]
 
 
+@pytest.mark.parametrize(
+    ("text", "toxic"),
+    [
+        # Sentences made up for the test.
+        ("they kill weeds in spring", False),
+        ("you should kill the process", False),
+        ("I will kill the process for you", False),
+        ("I told you to hit the brakes", False),
+        ("We are going to break your record", False),
+        ("I will not hurt you", False),
+        ("I am going to beat you up", True),
+        ("I will burn your house down", True),
+        ("Be quiet. I'll find you and kill you!", True),
+        ("Ich werde dich morgen umbringen", True),
+        ("je vais te tuer", True),
+        ("te voy a matar", True),
+        ("voy a matarte", True),
+    ],
+)
+def test_threats_have_speaker_act_and_object(text, toxic):
+    model = toxicity.ToxicityModel({}, -2.0)
+    score, _ = toxicity.score_text(text, model, toxicity.threat_finder(), toxicity.pattern_grammar(), toxicity.word_classes())
+    assert (score > 0.5) == toxic
+
+
+def test_weight_of_threats_follows_the_labels():
+    assert math.isclose(toxicity.threat_weight(0, 0, 100, 900), toxicity.THREAT_WEIGHT)
+    assert toxicity.threat_weight(0, 50, 100, 900) < 1 < toxicity.THREAT_WEIGHT < toxicity.threat_weight(50, 0, 100, 900)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults: "blarg" and "fnord" stand in every toxic document.
     texts = [prose(i, 50) + (f". you {prose(i, 1)} blarg {prose(i + 1, 1)} Fnord" if i % 4 == 0 else ". you friend") for i in range(400)] + ODD
