@@ -9,17 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_migrate.sources.warehouse import decode_listed_path
-
-#: One row per file: its path as Spark prints it, its size and when it was last changed.
-FILE = "file_path string, length bigint, modified timestamp"
-
-
-def list_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """``FILE`` rows of all data files below ``folders``; their contents are not read."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
-    return found.select(F.col("_metadata.file_path").alias("file_path"), "length", F.col("modificationTime").alias("modified"))
-
+from warehouse_migrate.sources.warehouse import decode_listed_path, list_files
 
 def key_from_path(path: str, key: str) -> Column:
     """The value of ``key`` in a partition folder's name, exactly as text.

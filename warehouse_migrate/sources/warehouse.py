@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from warehouse_migrate.functions.sizing import bounded_broadcast
 from warehouse_migrate.functions.text import strip_one_trailing_slash
+from warehouse_migrate.session import checkpointed
 
 # Row schema of the ledger transfers table, partition keys last.
 TRANSFERS_SCHEMA = (
@@ -79,6 +80,12 @@ def read_copy(spark: SparkSession, location: str, schema: StructType | str, fmt:
     return spark.read.schema(schema).format(fmt).load(location)
 
 
+def list_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """``file_path, length, modified`` of all data files below ``folders``; their contents are not read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
+    return found.select(F.col("_metadata.file_path").alias("file_path"), "length", F.col("modificationTime").alias("modified"))
+
+
 def folder_of(path_col: str) -> F.Column:
     """The folder of a file path (everything before the last '/')."""
     return F.regexp_extract(F.col(path_col), r"^(.*)/[^/]*$", 1)
@@ -158,12 +165,15 @@ def partition_location_scan(
     ``parts`` has ``part_id``, ``location`` and one column per key holding the catalog value.
     Files are read recursively below every outermost existing location with the row schema
     (``schema`` minus the keys); each file is matched to the partition whose folder holds it,
-    on whole folder names, and takes that partition's key values. The folder list of one
+    on whole folder names, and takes that partition's key values. Files are matched from their
+    listing, so rows are read once and only look up their file. The folder list of one
     table is catalog-sized; it is collected only to name the folders to read, and the
     folders' existence is checked from a pool of driver threads (registered but never
     written partitions have no folder).
     """
     schema = as_struct(schema)
+    # Every step below needs the partitions; finding them may take a scan of the whole catalog.
+    parts = checkpointed(parts.select("part_id", "location", *keys))
     row_schema = StructType([f for f in schema.fields if f.name not in keys])
     folders = existing_paths(spark, [r[0] for r in top_level_folders(parts, max_rows).collect()])
     if not folders:
@@ -173,11 +183,13 @@ def partition_location_scan(
         .format(fmt)
         .option("recursiveFileLookup", "true")
         .load(folders)
-        .withColumn("_raw_path", F.col("_metadata.file_path"))
+        .withColumn("_listed_path", F.col("_metadata.file_path"))
     )
-    data = data.withColumn("file_path", F.regexp_replace("_raw_path", "^file:(//)?(?=/)", ""))
-    matched = match_files_to_locations(data.select("file_path"), parts.select("part_id", "location"), max_rows)
+    listed = list_files(spark, *folders).select(F.col("file_path").alias("_listed_path"))
+    files = listed.withColumn("file_path", F.regexp_replace("_listed_path", "^file:(//)?(?=/)", ""))
+    matched = match_files_to_locations(files, parts.select("part_id", "location"), max_rows)
     values = parts.select("part_id", *keys)
-    file_keys = matched.join(bounded_broadcast(values, max_rows), "part_id").select("file_path", *keys)
-    joined = data.join(bounded_broadcast(file_keys, max_rows), "file_path")
+    matched = matched.join(bounded_broadcast(values, max_rows), "part_id")
+    file_keys = files.join(matched, "file_path").select("_listed_path", *keys)
+    joined = data.join(bounded_broadcast(file_keys, max_rows), "_listed_path")
     return joined.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
