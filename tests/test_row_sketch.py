@@ -38,3 +38,9 @@ def test_reports_a_summary_that_is_too_small(spark):
         differences(1)
     assert {r.status: r["count"] for r in differences(4).groupBy("status").count().collect()} == {"missing_in_target": 4000, "changed": 20}
     assert row_sketch.differing_rows(row_sketch.differing_items(*[row_sketch.summary(sides[0], 1)] * 2)).count() == 0
+
+
+def test_items_of_a_part_lie_in_one_partition(spark):
+    rows = spark.range(20_000).select(F.lit(1).cast("bigint").alias("t"), "id", F.lit("x").alias("note"))
+    parts = row_sketch.items(rows, "t", "id").select(row_sketch.part_of(row_sketch.GROUPS).alias("part"), F.spark_partition_id().alias("at"))
+    assert parts.distinct().groupBy("part").count().where("count > 1").count() == 0

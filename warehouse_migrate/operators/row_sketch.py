@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warehouse_migrate.operators.content import FINGERPRINT_COLUMNS, partition_fingerprints
+from warehouse_migrate.operators.content import row_fingerprint
 
 #: Cells in each third of a part; a part can be solved up to about 2,300 differing items.
 CELLS = 1024
+#: Items are stored in this many groups of whole parts, so that a task meets few parts and combines most of their cells.
+GROUPS = 512
 SEED = 42
 FIELDS = ["id", "sub_id", "content"]
 P1, P2, P3, P4, P5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
@@ -52,21 +54,33 @@ def hashed(fields: np.ndarray, salt: int) -> np.ndarray:
     return h.astype(np.int64)
 
 
+def salted(salt: int, *columns: str) -> Column:
+    return F.xxhash64(F.lit(salt).cast("bigint"), *columns)
+
+
+def part_of(parts: int) -> Column:
+    """The part of an item; if ``parts`` is a multiple of another number, its parts lie within the other's."""
+    return F.pmod(salted(3, "id", "sub_id"), F.lit(parts)).cast("int")
+
+
 def items(rows: DataFrame, id_: str, sub_id: str) -> DataFrame:
-    """One item per pair of ids: ``FIELDS``, the last a hash of the multiset of its rows."""
-    found = partition_fingerprints(rows, [id_, sub_id])
-    return found.select(F.col(id_).cast("bigint").alias("id"), F.col(sub_id).cast("bigint").alias("sub_id"), F.xxhash64("row_count", *FINGERPRINT_COLUMNS).alias("content"))
+    """One item per pair of ids: ``FIELDS``, the last a hash of the multiset of its rows.
+
+    Only ids and one hash of each row are shuffled, and each of the ``GROUPS`` stays in one partition.
+    """
+    missing = F.raise_error(F.lit("rows without an id can't be told apart")).cast("bigint")
+    ids = [F.coalesce(F.col(c).cast("bigint"), missing).alias(name) for c, name in ((id_, "id"), (sub_id, "sub_id"))]
+    hashed_rows = rows.select(*ids, row_fingerprint(rows, 17).alias("_h")).withColumn("_group", part_of(GROUPS))
+    # Sums of half hashes stay plain longs up to 2^31 rows of one id.
+    halves = F.sum(F.shiftrightunsigned("_h", 32)), F.sum(F.col("_h").bitwiseAND(F.lit((1 << 32) - 1)))
+    found = hashed_rows.repartition("_group").groupBy("_group", "id", "sub_id")
+    return found.agg(F.xxhash64(F.count(F.lit(1)), *halves).alias("content")).select(*FIELDS)
 
 
 def summary(found: DataFrame, parts: int) -> DataFrame:
     """``part, cell, n`` and the combined fields: at most ``3 * CELLS * parts`` rows, whatever the size of the side."""
-
-    def salted(salt: int, *columns: str) -> Column:
-        return F.xxhash64(F.lit(salt).cast("bigint"), *columns)
-
     cells = F.array(*[F.pmod(salted(k, *FIELDS), F.lit(CELLS)) + k * CELLS for k in range(3)])
-    part = F.pmod(salted(3, "id", "sub_id"), F.lit(parts)).cast("int").alias("part")
-    placed = found.select(part, F.explode(cells).alias("cell"), *FIELDS, salted(4, *FIELDS).alias("proof"))
+    placed = found.select(part_of(parts).alias("part"), F.explode(cells).alias("cell"), *FIELDS, salted(4, *FIELDS).alias("proof"))
     return placed.groupBy("part", "cell").agg(F.count(F.lit(1)).alias("n"), *[F.bit_xor(c).alias(c) for c in (*FIELDS, "proof")])
 
 
