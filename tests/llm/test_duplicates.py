@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import COLUMNS, ODD, documents, prose, with_clashes
 
-from warehouse_migrate.llm import substring_dedup
+from warehouse_migrate.llm import ngram_join, substring_dedup
 from warehouse_migrate.llm.components import connected_components
 from warehouse_migrate.llm.ngram_join import similar_documents
 from warehouse_migrate.llm.substring_dedup import BLOCK_BYTES, CROWD, blocks_of, contexts, merged_runs, remove_repeats, shard_runs
@@ -49,6 +49,15 @@ def test_components_match_all_pairs(spark):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_join_stores_no_rows_that_hold_many_documents(spark, monkeypatch):
+    """Parquet keeps at least a hundred rows of a column in memory, so each must stay small."""
+    stored = []
+    monkeypatch.setattr(ngram_join, "checkpointed", lambda df, store=ngram_join.checkpointed: stored.append(store(df)) or stored[-1])
+    similar_documents(documents(spark, [edited(prose(i % 150, 60), [i]) for i in range(300)])).count()
+    sizes = [df.agg(F.max(F.octet_length(name))).first()[0] or 0 for df in stored for name, kind in df.dtypes if kind == "binary"]
+    assert max(sizes, default=0) <= 8 * 60
+
+
 def test_join_of_no_rows_and_of_rows_without_key(spark):
     assert similar_documents(spark.createDataFrame([], COLUMNS)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f", "en", "x", 1), (None, "a b c d e f", "en", "x", 1), (5, "a b c d e f", "en", "x", 1)], COLUMNS)

@@ -18,12 +18,17 @@ def map_texts(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     """``rows.mapInArrow(work, schema)`` in batches of at most ``BATCH_TEXTS`` rows.
 
     Spark reads the batch size when the plan runs, so the session keeps the smaller size. Results
-    do not depend on it.
+    do not depend on it. Workers outlive their tasks, so each gives free memory back at the end.
     """
+
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
     conf = rows.sparkSession.conf
     if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_TEXTS:
         conf.set(BATCH_SETTING, BATCH_TEXTS)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(released, schema)
 
 
 def dealt_into(rows: DataFrame, partitions: int) -> DataFrame:
@@ -43,7 +48,10 @@ def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]
             if waiting and numbers[start] != current:
                 yield waiting
                 waiting = []
+                pa.default_memory_pool().release_unused()
             current = numbers[start]
             waiting.append(batch.slice(start, end - start))
     if waiting:
         yield waiting
+    del waiting
+    pa.default_memory_pool().release_unused()

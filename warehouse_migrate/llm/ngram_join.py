@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,10 +91,13 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
 
     ``frequent`` holds the frequent shingles, the rarest first. ``held`` is how many
     columns of the row are left.
+
+    Entries travel in rows of up to a megabyte. They are shuffled but never stored as Parquet,
+    which holds at least a hundred rows of a column in memory at once.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for turn, batch in enumerate(sliced(batches), TaskContext.get().partitionId()):
             rows, seen = [], set()
             for body in batch.column(0):
                 found = shingles(body.as_py())
@@ -110,8 +114,8 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
                 counts = [len(r[0]) for r in rows]
                 entries["shingle"] = np.concatenate([r[0] for r in rows])
                 entries["node"], entries["n"] = np.repeat([r[1] for r in rows], counts), np.repeat([r[2] for r in rows], counts)
-                # Frequent columns are known to be shared and need no block.
-                block = np.where(np.isin(entries["shingle"], frequent), -1, (entries["shingle"] >> np.uint64(40)).astype(np.int64) % blocks)
+                # Frequent columns are known to be shared; they may go anywhere and have negative blocks.
+                block = np.where(np.isin(entries["shingle"], frequent), -1 - turn % blocks, (entries["shingle"] >> np.uint64(40)).astype(np.int64) % blocks)
                 order = np.argsort(block, kind="stable")
                 kinds, starts = np.unique(block[order], return_index=True)
                 parts = np.split(entries[order], starts[1:])
@@ -119,28 +123,23 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in by_block(batches):
+            if block[0].column(0)[0].as_py() < 0:
+                yield from (table(np.frombuffer(part.as_buffer(), ENTRY)) for batch in block for part in batch.column(1))
+                continue
             entries = np.frombuffer(b"".join(part.as_py() for batch in block for part in batch.column(1)), ENTRY)
             entries = entries[np.argsort(entries["shingle"], kind="stable")]
             starts = np.flatnonzero(np.diff(entries["shingle"], prepend=~entries["shingle"][:1]))
             several = np.minimum.reduceat(entries["node"], starts) != np.maximum.reduceat(entries["node"], starts)
             yield table(entries[np.repeat(several, np.diff(np.append(starts, len(entries))))])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch.column(0):
-                yield table(np.frombuffer(part.as_py(), ENTRY))
-
     def table(entries: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(entries["shingle"].view(np.int64)), pa.array(entries["node"]), pa.array(entries["n"].astype(np.int64))], ["shingle", "node", "n"])
 
     place = np.argsort(frequent, kind="stable")
     # The last entry is larger than any other, so that a search never runs over the end.
     by_hash, place = np.append(frequent[place], np.uint64(2**64 - 1)), np.append(place, 0)
-    schema = "shingle bigint, node bigint, n bigint"
-    dealt = checkpointed(map_texts(docs.select("text"), deal, "block int, entries binary"))
-    rare = dealt_into(dealt.where("block >= 0"), blocks).mapInArrow(share, schema)
-    often = dealt.where("block < 0").select("entries").mapInArrow(unpack, schema)
-    matrix = checkpointed(rare.unionByName(often).distinct())
+    dealt = map_texts(docs.select("text"), deal, "block int, entries binary")
+    matrix = checkpointed(dealt_into(dealt, blocks).mapInArrow(share, "shingle bigint, node bigint, n bigint").distinct())
     return checkpointed(matrix.join(matrix.groupBy("node").agg(F.count(F.lit(1)).alias("held")), "node"))
 
 
