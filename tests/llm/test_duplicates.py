@@ -2,11 +2,13 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from rows import COLUMNS, ODD, documents, prose, with_clashes
 
 from warehouse_migrate.llm import ngram_join, substring_dedup
+from warehouse_migrate.llm.blocks import BATCH_BYTES, map_texts
 from warehouse_migrate.llm.components import connected_components
 from warehouse_migrate.llm.ngram_join import similar_documents
 from warehouse_migrate.llm.substring_dedup import BLOCK_BYTES, CROWD, blocks_of, contexts, merged_runs, remove_repeats, shard_runs
@@ -58,6 +60,17 @@ def test_join_stores_no_rows_that_hold_many_documents(spark, monkeypatch):
     assert max(sizes, default=0) <= 8 * 60
 
 
+def test_python_workers_get_large_rows_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    rows = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("a"), 500_000).alias("text"))
+    found = [r.size for r in map_texts(rows, sizes, "size bigint").collect()]
+    assert sum(found) >= 40 * 500_000
+    assert max(found) <= BATCH_BYTES + 600_000
+
+
 def test_join_of_no_rows_and_of_rows_without_key(spark):
     assert similar_documents(spark.createDataFrame([], COLUMNS)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f", "en", "x", 1), (None, "a b c d e f", "en", "x", 1), (5, "a b c d e f", "en", "x", 1)], COLUMNS)

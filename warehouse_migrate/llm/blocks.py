@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 #: Texts in one Arrow batch. Spark's default of 10,000 takes tens of megabytes on both sides of the pipe.
 BATCH_TEXTS = 1000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: A batch ends with the row that takes it over this size. Spark's default of 64 MB is held on both sides of the pipe, too.
+BATCH_BYTES = 4 << 20
+BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
-    """``rows.mapInArrow(work, schema)`` in batches of at most ``BATCH_TEXTS`` rows.
+    """``rows.mapInArrow(work, schema)`` in batches of at most ``BATCH_TEXTS`` rows and about ``BATCH_BYTES``.
 
-    Spark reads the batch size when the plan runs, so the session keeps the smaller size. Results
-    do not depend on it. Workers outlive their tasks, so each gives free memory back at the end.
+    Spark reads both sizes when the plan runs, so the session keeps them. Results do not depend
+    on them. Workers outlive their tasks, so each gives free memory back at the end.
     """
 
     def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,6 +31,7 @@ def map_texts(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     conf = rows.sparkSession.conf
     if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_TEXTS:
         conf.set(BATCH_SETTING, BATCH_TEXTS)
+    conf.set(BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(released, schema)
 
 

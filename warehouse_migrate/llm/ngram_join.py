@@ -43,6 +43,8 @@ MOST_FREQUENT = 1_000_000
 ROWS = 1000
 CHUNK = 1_000_000
 BLOCK_ENTRIES = 500_000
+#: Parts in which the columns of a block are sorted, one after another.
+PORTIONS = 8
 MAX_FETCHED = 2_000_000
 
 
@@ -75,8 +77,10 @@ def survey(docs: DataFrame) -> DataFrame:
         yield repeated(waiting)
 
     def repeated(found: list[np.ndarray]) -> pa.RecordBatch:
-        every, times = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-        return record(frequent=every[times > 1].view(np.int64), times=times[times > 1])
+        every = np.concatenate([*found, np.zeros(0, np.uint64)])
+        every.sort()
+        again, times = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        return record(frequent=again.view(np.int64), times=times + 1)
 
     def record(**columns: object) -> pa.RecordBatch:
         size = len(next(iter(columns.values())))
@@ -126,11 +130,15 @@ def shared_columns(docs: DataFrame, frequent: np.ndarray, blocks: int) -> DataFr
             if block[0].column(0)[0].as_py() < 0:
                 yield from (table(np.frombuffer(part.as_buffer(), ENTRY)) for batch in block for part in batch.column(1))
                 continue
-            entries = np.frombuffer(b"".join(part.as_py() for batch in block for part in batch.column(1)), ENTRY)
-            entries = entries[np.argsort(entries["shingle"], kind="stable")]
-            starts = np.flatnonzero(np.diff(entries["shingle"], prepend=~entries["shingle"][:1]))
-            several = np.minimum.reduceat(entries["node"], starts) != np.maximum.reduceat(entries["node"], starts)
-            yield table(entries[np.repeat(several, np.diff(np.append(starts, len(entries))))])
+            parts = [np.frombuffer(part.as_buffer(), ENTRY) for batch in block for part in batch.column(1)]
+            for portion in range(PORTIONS):
+                entries = np.concatenate([part[part["shingle"] % np.uint64(PORTIONS) == portion] for part in parts])
+                if not len(entries):
+                    continue
+                entries = entries[np.argsort(entries["shingle"], kind="stable")]
+                starts = np.flatnonzero(np.diff(entries["shingle"], prepend=~entries["shingle"][:1]))
+                several = np.minimum.reduceat(entries["node"], starts) != np.maximum.reduceat(entries["node"], starts)
+                yield table(entries[np.repeat(several, np.diff(np.append(starts, len(entries))))])
 
     def table(entries: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(entries["shingle"].view(np.int64)), pa.array(entries["node"]), pa.array(entries["n"].astype(np.int64))], ["shingle", "node", "n"])
